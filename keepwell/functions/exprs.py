@@ -117,19 +117,18 @@ def round_ratio(num: Column, den: Column, digits: int, scale: int = 1) -> Column
     decimal cut can move a value sitting on a half.  Null when ``den`` is 0
     or null.
     """
-    n = num.cast("decimal(38,2)") * F.lit(100)  # exact integer (hundredths)
-    n = n.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
+    n0 = (num.cast("decimal(38,2)") * F.lit(100)).cast("decimal(38,0)")  # exact integer (hundredths)
+    d0 = den.cast("decimal(38,0)")
+    negative = (n0 < 0) != (d0 < 0)
+    n = F.abs(n0)
+    d = F.abs(d0)
     factor = F.lit(10 ** digits * scale).cast("decimal(38,0)")
     # value * 10^digits = n * factor / (100 d); round half away from zero on |.|
-    top = (F.abs(n) * factor * F.lit(2) + d * F.lit(100)).cast("decimal(38,0)")
+    top = (n * factor * F.lit(2) + d * F.lit(100)).cast("decimal(38,0)")
     bottom = (d * F.lit(200)).cast("decimal(38,0)")
-    # Decimal division rounds at its result scale; fix the floor up by one either way.
-    q0 = F.floor(top / bottom).cast("decimal(38,0)")
-    q = (F.when(q0 * bottom > top, q0 - F.lit(1))
-         .when((q0 + F.lit(1)) * bottom <= top, q0 + F.lit(1))
-         .otherwise(q0))
-    signed = F.when(n < 0, -q).otherwise(q)
+    # exact floor division: subtract the remainder first, so the division has no fraction to round
+    q = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
+    signed = F.when(negative & (q != 0), -q).otherwise(q)
     return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(signed.cast("double") / F.lit(10.0 ** digits))
 
 

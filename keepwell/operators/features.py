@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepwell.functions.exprs import NO_DAYS, as_of_literal, days_ago, flag, ts_lit
@@ -316,63 +316,77 @@ def _per_holder(raw: RawTables, agg: DataFrame) -> DataFrame:
     return raw.holders.select("holder_id").join(agg, "holder_id", "left")
 
 
-def holder_profile(raw: RawTables, as_of=None) -> DataFrame:
+def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables(spark, raw_dir)
+
+
+def holder_profile(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return profile(raw.holders, raw.branches, a).select(
         "holder_id", "customer_id", "age", "gender", "segment", "branch", "tenure_years")
 
 
-def holder_txn_activity(raw: RawTables, as_of=None) -> DataFrame:
+def holder_txn_activity(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     return finish_txn_activity(_per_holder(raw, txn_activity_agg(daily))).select(
         "holder_id", "days_since_txn", "num_txn_3m", "num_txn_6m", "num_txn_12m", "last_branch_visit_days")
 
 
-def holder_cash_flows(raw: RawTables, as_of=None) -> DataFrame:
+def holder_cash_flows(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     return finish_cash_flows(_per_holder(raw, cash_flow_agg(daily))).select(
         "holder_id", "avg_monthly_credits", "avg_monthly_debits")
 
 
-def holder_deposits(raw: RawTables, as_of=None) -> DataFrame:
+def holder_deposits(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return finish_deposits(_per_holder(raw, deposits_agg(raw.deposit_accounts, a))).select(
         "holder_id", "account_type", "balance", "num_accounts", "account_closed", "fd_maturing")
 
 
-def holder_products(raw: RawTables, as_of=None) -> DataFrame:
+def holder_products(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return finish_products(_per_holder(raw, products_agg(raw.holdings, a))).select(
         "holder_id", "has_loan", "loan_outstanding", "has_investment", "has_credit_card", "num_products")
 
 
-def holder_open_complaints(raw: RawTables, as_of=None) -> DataFrame:
+def holder_open_complaints(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return finish_complaints(_per_holder(raw, complaints_agg(raw.complaints, a))).select(
         "holder_id", "complaint_count")
 
 
-def holder_digital_engagement(raw: RawTables, as_of=None) -> DataFrame:
+def holder_digital_engagement(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return finish_login(_per_holder(raw, login_agg(raw.logins, a))).select(
         "holder_id", "days_since_login", "digital_banking_active")
 
 
-def holder_latest_nps(raw: RawTables, as_of=None) -> DataFrame:
+def holder_latest_nps(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     return _per_holder(raw, nps_agg(raw.surveys, a)).select("holder_id", "nps_score")
 
 
-def holder_salary_diversion(raw: RawTables, as_of=None) -> DataFrame:
+def holder_salary_diversion(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     dep = finish_deposits(_per_holder(raw, deposits_agg(raw.deposit_accounts, a)))
     return finish_salary(dep.join(salary_agg(daily), "holder_id", "left")).select("holder_id", "salary_diverted")
 
 
-def account_low_balance_days(raw: RawTables, as_of=None) -> DataFrame:
+def account_low_balance_days(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
+    raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     return account_low_balance(daily, raw.deposit_accounts, a)

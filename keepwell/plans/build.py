@@ -58,15 +58,54 @@ def staged_daily(spark: SparkSession, raw: RawTables, as_of: dt.datetime) -> Dat
     return store.stage(spark, ft.daily_activity(ft.valid_txns(raw, as_of), as_of), "daily-activity")
 
 
-def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str, as_of=None,
-                          with_csv: bool = True) -> DataFrame:
+def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | None = None, as_of=None,
+                          with_csv: bool = True, report: bool = True) -> DataFrame:
     """Build R, store it as a new version (partitioned by status, with a CSV copy)
-    and return the stored rows."""
+    and return the stored rows.
+
+    ``table_dir`` defaults to a folder under the checkpoint folder.  With
+    ``report`` the build prints its profile (status, live risk levels, exit
+    reasons, signal shares), a few dozen aggregated rows.
+    """
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
+    table_dir = table_dir or default_table_dir(spark, raw_dir)
     r = retention_frame(raw, a, daily=staged_daily(spark, raw, a))
     paths = store.write_retention(spark, r, table_dir, with_csv=with_csv)
-    return store.read_retention_parquet(spark, paths["parquet"])
+    stored = store.read_retention_parquet(spark, paths["parquet"])
+    if report:
+        from keepwell.plans.profile import data_profile_report
+        for row in data_profile_report(spark, stored).collect():
+            print(f"{row.section:<11} {row.label:<24} {row.customers if row.customers is not None else '':>8} "
+                  f"{row.pct if row.pct is not None else '':>6}")
+    return stored
+
+
+def load_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | None = None,
+                         as_of=None) -> DataFrame:
+    """Open the stored retention table (CSV copy as fallback) for the reports.
+
+    When ``table_dir`` holds no build yet, one is made from ``raw_dir`` first.
+    The rows are registered as the ``customers`` view.
+    """
+    table_dir = table_dir or default_table_dir(spark, raw_dir)
+    if (store.latest_version(spark, f"{table_dir}/{store.PARQUET}") is None
+            and store.latest_version(spark, f"{table_dir}/{store.CSV}") is None):
+        build_retention_table(spark, raw_dir, table_dir, as_of, report=False)
+    return store.load_retention(spark, table_dir)
+
+
+def export_retention_csv(spark: SparkSession, source, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Write R as a CSV folder with a header, read it back with the declared schema
+    and confirm both hold the same rows; returns the rows read back."""
+    r = retention(spark, source, as_of)
+    out_dir = out_dir or f"{store.work_root(spark)}/keepwell-exports"
+    path = f"{out_dir}/{store.new_version_name()}"
+    store.write_csv(r, path)
+    back = store.read_retention_csv(spark, path)
+    if not back.exceptAll(r).isEmpty() or not r.exceptAll(back).isEmpty():
+        raise AssertionError(f"CSV export at {path} does not read back to the same rows")
+    return back
 
 
 # Built tables of this process, keyed by application, source folder and as-of.
@@ -92,5 +131,6 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
     key = (spark.sparkContext.applicationId, os.path.abspath(source), a)
     if key not in _BUILT:
-        _BUILT[key] = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False)
+        _BUILT[key] = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
+                                             report=False)
     return _BUILT[key]
