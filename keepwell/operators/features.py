@@ -390,3 +390,21 @@ def account_low_balance_days(spark: SparkSession, raw_dir: str, as_of=None) -> D
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     return account_low_balance(daily, raw.deposit_accounts, a)
+
+
+# Reference SQL (DuckDB) of each feature table: a tail over the CTEs of the
+# retention table's reference SQL (``customers`` and, per account, ``low_acct``).
+HOLDER_PROFILE_SQL = "SELECT holder_id, customer_id, age, gender, segment, branch, tenure_years FROM customers"
+HOLDER_DEPOSITS_SQL = ("SELECT holder_id, account_type, balance, num_accounts, account_closed, fd_maturing "
+                       "FROM customers")
+HOLDER_PRODUCTS_SQL = ("SELECT holder_id, has_loan, loan_outstanding, has_investment, has_credit_card, num_products "
+                       "FROM customers")
+HOLDER_CASH_FLOWS_SQL = "SELECT holder_id, avg_monthly_credits, avg_monthly_debits FROM customers"
+HOLDER_TXN_ACTIVITY_SQL = ("SELECT holder_id, days_since_txn, num_txn_3m, num_txn_6m, num_txn_12m, "
+                           "last_branch_visit_days FROM customers")
+HOLDER_DIGITAL_ENGAGEMENT_SQL = "SELECT holder_id, days_since_login, digital_banking_active FROM customers"
+HOLDER_LATEST_NPS_SQL = "SELECT holder_id, nps_score FROM customers"
+HOLDER_OPEN_COMPLAINTS_SQL = "SELECT holder_id, complaint_count FROM customers"
+HOLDER_SALARY_DIVERSION_SQL = "SELECT holder_id, salary_diverted FROM customers"
+ACCOUNT_LOW_BALANCE_DAYS_SQL = ("SELECT account_id, holder_id, CAST(low_days AS BIGINT) AS low_balance_days "
+                                "FROM low_acct")

@@ -88,5 +88,6 @@ def non_renewal_score() -> Column:
     """
     thousandths = F.lit(200) - F.col("tenure_years") * 10 - F.col("nps_score")
     clipped = F.least(F.lit(350), F.greatest(F.lit(50), thousandths)) / F.lit(1000.0)
-    eligible = F.col("account_type").isin("FD", "RD") & (F.col("num_products") == 1)
+    eligible = (F.col("account_type").isin("FD", "RD") & (F.col("num_products") == 1)
+                & F.col("tenure_years").isNotNull() & F.col("nps_score").isNotNull())
     return F.when(eligible, clipped).cast("double")

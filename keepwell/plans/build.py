@@ -134,3 +134,14 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
         _BUILT[key] = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
                                              report=False)
     return _BUILT[key]
+
+
+# Reference SQL (DuckDB) of the retention table over the raw tables; ends in a
+# ``customers`` CTE that report reference queries select from.
+RETENTION_TABLE_SQL = open(os.path.join(os.path.dirname(__file__), "retention_table.sql"), encoding="utf-8").read()
+RETENTION_COLUMNS_SQL = RETENTION_TABLE_SQL + "\nSELECT " + ", ".join(RETENTION_NAMES) + " FROM customers"
+
+
+def reference_sql(tail: str) -> str:
+    """A report's reference SQL: the retention table CTEs followed by ``tail``."""
+    return RETENTION_TABLE_SQL + "\n" + tail

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import AT_RISK_LEVELS, is_live, risk_rank, round_money
 from keepwell.plans.build import retention
 from keepwell.sources import store
@@ -148,3 +149,33 @@ def call_list_export(spark: SparkSession, source, out_dir: str | None = None, br
     path = store.export_single_csv(spark, table, target_dir, export_file_name(branch))
     print(f"Call list written to {path}")
     return table
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE) at the default filters (all branches, High and Medium).
+CALL_LIST_SQL = f"""
+SELECT {", ".join(CALL_LIST_COLUMNS)} FROM (
+    SELECT * REPLACE ({S.round0('balance')} AS balance) FROM customers
+    WHERE {S.LIVE} AND risk_level IN ('High', 'Medium')) q
+ORDER BY {S.RISK_RANK}, balance DESC, customer_id, holder_id LIMIT 500"""
+
+_SIGNALS_TEXT_SQL = ("coalesce(nullif(concat_ws(', ', "
+                     + ", ".join(f"CASE WHEN {c} = 1 THEN '{label}' END" for c, label in SIGNAL_TEXT)
+                     + f"), ''), '{NO_SIGNALS}')")
+_TOP_ACTION_SQL = ("CASE " + " ".join(f"WHEN {c} = 1 THEN '{text}'" for c, text in ACTIONS)
+                   + f" ELSE '{MONITOR}' END")
+
+CALL_LIST_SIGNAL_TEXT_SQL = f"SELECT holder_id, customer_id, {_SIGNALS_TEXT_SQL} AS signals FROM customers"
+CALL_LIST_TOP_ACTION_SQL = f"SELECT holder_id, customer_id, {_TOP_ACTION_SQL} AS action FROM customers"
+
+CALL_LIST_SUMMARY_SQL = f"""
+SELECT count(*) AS listed, count(*) FILTER (WHERE risk_level = 'High') AS high,
+       count(*) FILTER (WHERE risk_level = 'Medium') AS medium,
+       CAST(sum({S.money('balance')}) FILTER (WHERE risk_level IN ('High', 'Medium')) AS DOUBLE) AS deposits_exposed
+FROM ({CALL_LIST_SQL}) l"""
+
+CALL_LIST_EXPORT_SQL = f"""
+SELECT customer_id, branch, segment, account_type AS account, customer_status AS status,
+       CASE risk_level {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in RISK_BADGES.items())} END AS risk,
+       format('{{:,}}', CAST(balance AS BIGINT)) AS balance, days_since_txn,
+       {_SIGNALS_TEXT_SQL} AS signals, {_TOP_ACTION_SQL} AS recommended_action
+FROM ({CALL_LIST_SQL}) l"""

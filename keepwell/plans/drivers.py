@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import (LOW_RISK_LEVELS, SIGNAL_LABELS, is_at_risk, is_live, mean_rounded, pct_of,
                                       risk_rank, round_money)
 from keepwell.plans.build import retention
@@ -160,3 +161,61 @@ def driver_drill(spark: SparkSession, source, segment: str = ALL, branch: str =
         rows = rows.filter(pred)
     return (rows.orderBy(risk_rank(), F.col("balance").desc(), "customer_id", "holder_id").limit(limit)
             .withColumn("balance", round_money("balance")).select(DRIVER_DRILL_COLUMNS))
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE) of each query for segment and branch 'All'.
+BRANCH_LIST_SQL = """
+SELECT * FROM (
+    SELECT CAST(1 AS BIGINT) AS position, 'All' AS branch
+    UNION ALL
+    SELECT CAST(row_number() OVER (ORDER BY branch) + 1 AS BIGINT), branch
+    FROM (SELECT DISTINCT branch FROM customers WHERE branch IS NOT NULL) b) u
+ORDER BY position"""
+
+SIGNAL_RISK_RATES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{SIGNAL_LABELS[c]}' AS signal, "
+    f"{S.pct(f'count(*) FILTER (WHERE {c} = 1 AND {S.AT_RISK})', f'count(*) FILTER (WHERE {c} = 1)')} "
+    f"AS at_risk_pct FROM customers WHERE {S.LIVE}" for c in SIGNAL_COLUMNS) + \
+    "\n) u ORDER BY at_risk_pct ASC NULLS LAST, signal"
+
+NPS_BAND_RISK_SQL = f"""
+SELECT nps_band, {S.pct('ar', 'customers')} AS at_risk_pct, customers FROM (
+    SELECT CASE WHEN nps_score IS NULL THEN 'Unknown' WHEN nps_score <= 30 THEN '{NPS_BANDS[0]}'
+                WHEN nps_score <= 70 THEN '{NPS_BANDS[1]}' ELSE '{NPS_BANDS[2]}' END AS nps_band,
+           count(*) FILTER (WHERE {S.AT_RISK}) AS ar, count(*) AS customers, min(nps_score) AS lo
+    FROM customers WHERE {S.LIVE} GROUP BY 1) g
+ORDER BY lo ASC NULLS LAST"""
+
+COMPLAINT_BAND_RISK_SQL = f"""
+SELECT complaints, {S.pct('ar', 'customers')} AS at_risk_pct, customers FROM (
+    SELECT CASE WHEN complaint_count >= 3 THEN '3+' ELSE CAST(complaint_count AS VARCHAR) END AS complaints,
+           count(*) FILTER (WHERE {S.AT_RISK}) AS ar, count(*) AS customers, min(complaint_count) AS lo
+    FROM customers WHERE {S.LIVE} GROUP BY 1) g
+ORDER BY lo"""
+
+
+def _profile_sql(col: str, out: str, digits: int, is_money: bool) -> str:
+    safe = "risk_level IN ('Low', 'Safe')"
+    if is_money:
+        ar = S.mean_money(f"sum({S.money(col)}) FILTER (WHERE {S.AT_RISK})", f"count(*) FILTER (WHERE {S.AT_RISK})")
+        sf = S.mean_money(f"sum({S.money(col)}) FILTER (WHERE {safe})", f"count(*) FILTER (WHERE {safe})")
+    else:
+        ar = S.mean_int(f"sum({col}) FILTER (WHERE {S.AT_RISK})", f"count(*) FILTER (WHERE {S.AT_RISK})", digits)
+        sf = S.mean_int(f"sum({col}) FILTER (WHERE {safe})", f"count(*) FILTER (WHERE {safe})", digits)
+    return f"""
+SELECT * FROM (
+    SELECT segment, 'At-Risk' AS status, {ar} AS {out} FROM customers WHERE {S.LIVE} GROUP BY segment
+    UNION ALL
+    SELECT segment, 'Safe' AS status, {sf} AS {out} FROM customers WHERE {S.LIVE} GROUP BY segment) u
+ORDER BY segment ASC NULLS LAST, status"""
+
+
+SEGMENT_BALANCE_PROFILE_SQL = _profile_sql("balance", "avg_balance", 0, True)
+SEGMENT_ACTIVITY_PROFILE_SQL = _profile_sql("days_since_txn", "avg_days", 0, False)
+SEGMENT_PRODUCTS_PROFILE_SQL = _profile_sql("num_products", "avg_products", 2, False)
+
+DRIVER_DRILL_SQL = f"""
+SELECT customer_id, customer_status, risk_level, segment, account_type, {S.round0('raw_balance')} AS balance,
+       tenure_years, days_since_txn, nps_score, complaint_count, risk_signal_count
+FROM (SELECT *, balance AS raw_balance FROM customers WHERE {S.LIVE} AND sig_low_nps = 1) q
+ORDER BY {S.RISK_RANK}, raw_balance DESC, customer_id, holder_id LIMIT 200"""

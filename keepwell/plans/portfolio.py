@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import (SIGNAL_LABELS, is_at_risk, is_live, pct_of, risk_order_rank,
                                       risk_rank, round_money)
 from keepwell.plans.build import retention
@@ -190,3 +191,69 @@ def customer_drill(spark: SparkSession, source, branch: str | None = None, segme
         rows = rows.filter(is_at_risk())
     return (rows.orderBy(risk_rank(), F.col("balance").desc(), "customer_id", "holder_id").limit(limit)
             .withColumn("balance", round_money("balance")).select(DRILL_COLUMNS))
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE) of each query at its default parameters.
+PORTFOLIO_SUMMARY_SQL = f"""
+SELECT count(*) AS total_active,
+       count(*) FILTER (WHERE {S.AT_RISK}) AS at_risk_count,
+       CAST(round(sum(CASE WHEN {S.AT_RISK} THEN {S.money('balance')} ELSE 0 END), 0) AS DOUBLE) AS deposits_exposed,
+       CAST(round(sum({S.money('balance')}), 0) AS DOUBLE) AS total_balance,
+       CAST(round(sum(CASE WHEN {S.AT_RISK} THEN {S.money('loan_outstanding')} ELSE 0 END), 0) AS DOUBLE)
+           AS loan_exposed,
+       CAST(round(sum({S.money('loan_outstanding')}), 0) AS DOUBLE) AS total_loan
+FROM customers WHERE {S.LIVE}"""
+
+PORTFOLIO_RATIOS_SQL = f"""
+SELECT coalesce({S.pct('at_risk_count', 'total_active')}, 0) AS at_risk_share,
+       coalesce({S.pct('deposits_exposed', 'total_balance')}, 0) AS deposit_share,
+       coalesce({S.pct('loan_exposed', 'total_loan')}, 0) AS loan_share
+FROM ({PORTFOLIO_SUMMARY_SQL}) s"""
+
+RISK_LEVEL_COUNTS_SQL = f"""
+SELECT risk_level, count(*) AS customers FROM customers WHERE {S.LIVE}
+GROUP BY risk_level ORDER BY {S.RISK_ORDER}"""
+
+
+def _at_risk_by_sql(key: str, by_count: bool) -> str:
+    first = "at_risk DESC" if by_count else "risk_pct DESC"
+    return f"""
+SELECT {key}, at_risk, total, {S.pct('at_risk', 'total')} AS risk_pct FROM (
+    SELECT {key}, count(*) FILTER (WHERE {S.AT_RISK}) AS at_risk, count(*) AS total
+    FROM customers WHERE {S.LIVE} GROUP BY {key}) g
+ORDER BY {first}, {key} ASC NULLS LAST"""
+
+
+AT_RISK_BY_SEGMENT_SQL = _at_risk_by_sql("segment", False)
+AT_RISK_BY_ACCOUNT_TYPE_SQL = _at_risk_by_sql("account_type", False)
+AT_RISK_BY_BRANCH_SQL = _at_risk_by_sql("branch", True)
+
+SIGNAL_FREQUENCY_SQL = "SELECT " + ",\n       ".join(
+    f"{S.pct(f'sum({c})', 'count(*)')} AS {SIGNAL_PCT_NAMES[c]}" for c in SIGNAL_COLUMNS) + \
+    f"\nFROM customers WHERE {S.LIVE}"
+
+SIGNAL_FREQUENCY_LONG_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{SIGNAL_LABELS[c]}' AS signal, {SIGNAL_PCT_NAMES[c]} AS pct_customers FROM ({SIGNAL_FREQUENCY_SQL}) f"
+    for c in SIGNAL_COLUMNS) + "\n) u ORDER BY pct_customers ASC NULLS LAST, signal"
+
+TOP_HIGH_RISK_BALANCES_SQL = f"""
+SELECT customer_id, segment, balance FROM (
+    SELECT customer_id, holder_id, segment, {S.round0('balance')} AS balance
+    FROM customers WHERE {S.LIVE} AND risk_level = 'High') q
+ORDER BY balance DESC, customer_id, holder_id LIMIT 5"""
+
+KPI_DRILL_BY_BRANCH_SQL = f"""
+SELECT branch, CAST(count(*) FILTER (WHERE {S.AT_RISK}) AS DOUBLE) AS value
+FROM customers WHERE {S.LIVE} GROUP BY branch ORDER BY value DESC, branch ASC NULLS LAST"""
+
+CHART_DRILL_BY_BRANCH_SQL = f"""
+SELECT branch, count(*) FILTER (WHERE {S.AT_RISK}) AS value
+FROM customers WHERE {S.LIVE} AND segment = 'Retail' GROUP BY branch ORDER BY value DESC, branch ASC NULLS LAST"""
+
+BRANCH_RISK_BREAKDOWN_SQL = RISK_LEVEL_COUNTS_SQL
+
+CUSTOMER_DRILL_SQL = f"""
+SELECT customer_id, customer_status, risk_level, segment, account_type, {S.round0('raw_balance')} AS balance,
+       tenure_years, days_since_txn, risk_signal_count, nps_score, complaint_count
+FROM (SELECT *, balance AS raw_balance FROM customers WHERE {S.LIVE}) q
+ORDER BY {S.RISK_RANK}, raw_balance DESC, customer_id, holder_id LIMIT 200"""

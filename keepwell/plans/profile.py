@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import pct_of, status_rank
 from keepwell.plans.build import retention
 from keepwell.plans.portfolio import signal_shares, signals_long
@@ -52,3 +53,17 @@ def data_profile_report(spark: SparkSession, source, as_of=None) -> DataFrame:
         F.lit("signal").alias("section"), F.col("signal").alias("label"),
         F.lit(None).cast("long").alias("customers"), F.col("pct_customers").alias("pct"))
     return st.unionByName(rl).unionByName(ex).unionByName(sg)
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE).
+STATUS_BREAKDOWN_SQL = f"""
+SELECT customer_status, customers, {S.pct('customers', 'total')} AS pct FROM (
+    SELECT customer_status, count(*) AS customers, sum(count(*)) OVER () AS total
+    FROM customers GROUP BY customer_status) g
+ORDER BY CASE customer_status WHEN 'Active' THEN 1 WHEN 'Inactive' THEN 2 WHEN 'Churned' THEN 3 ELSE 4 END"""
+RISK_LEVEL_BREAKDOWN_SQL = """
+SELECT risk_level, count(*) AS customers FROM customers WHERE customer_status <> 'Churned'
+GROUP BY risk_level ORDER BY customers DESC, risk_level"""
+EXIT_TYPE_BREAKDOWN_SQL = """
+SELECT exit_type, count(*) AS customers FROM customers WHERE customer_status = 'Churned'
+GROUP BY exit_type ORDER BY customers DESC, exit_type"""

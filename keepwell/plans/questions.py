@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import (in_churn_window, is_at_risk, is_live, mean_rounded, pct_of, risk_order_rank,
                                       round_money)
 from keepwell.plans.build import retention
@@ -164,3 +165,79 @@ def branch_most_recent_diversions(spark: SparkSession, source, as_of=None) -> Da
     rows = _r(spark, source, as_of).filter(in_churn_window(4) & (F.col("exit_type") == "Salary Diversion"))
     return (rows.groupBy("branch").agg(F.count(F.lit(1)).alias("exits"))
             .orderBy(F.col("exits").desc(), F.col("branch").asc_nulls_last()).limit(1))
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE) of each question at its default parameters.
+HIGH_RISK_IN_BRANCH_SQL = f"""
+SELECT customer_id, branch, segment, account_type, {S.round0('raw_balance')} AS balance, risk_signal_count
+FROM (SELECT *, balance AS raw_balance FROM customers WHERE {S.LIVE} AND risk_level = 'High') q
+ORDER BY raw_balance DESC, customer_id, holder_id LIMIT 200"""
+BRANCH_MOST_AT_RISK_SQL = f"""
+SELECT branch, count(*) FILTER (WHERE {S.AT_RISK}) AS at_risk FROM customers WHERE {S.LIVE}
+GROUP BY branch ORDER BY at_risk DESC, branch ASC NULLS LAST LIMIT 1"""
+HNI_BALANCE_BY_RISK_SQL = f"""
+SELECT risk_level, {S.mean_money(f"sum({S.money('balance')})", 'count(*)')} AS avg_balance, count(*) AS customers
+FROM customers WHERE segment = 'HNI' GROUP BY risk_level ORDER BY {S.RISK_ORDER}"""
+CHURNED_WITH_LOAN_SQL = f"""
+SELECT customer_id, branch, segment, exit_type, exit_week, {S.round0('raw_loan')} AS loan_outstanding
+FROM (SELECT *, loan_outstanding AS raw_loan FROM customers WHERE customer_status = 'Churned' AND has_loan = 1) q
+ORDER BY raw_loan DESC, customer_id, holder_id LIMIT 200"""
+INACTIVE_PER_SEGMENT_SQL = """
+SELECT segment, count(*) AS customers FROM customers WHERE customer_status = 'Inactive'
+GROUP BY segment ORDER BY customers DESC, segment ASC NULLS LAST"""
+TOP_HIGH_RISK_LOANS_SQL = f"""
+SELECT customer_id, branch, segment, {S.round0('raw_loan')} AS loan_outstanding, {S.round0('balance')} AS balance
+FROM (SELECT *, loan_outstanding AS raw_loan FROM customers WHERE risk_level = 'High') q
+ORDER BY raw_loan DESC, customer_id, holder_id LIMIT 10"""
+ATTRITION_RATE_BY_ACCOUNT_TYPE_SQL = f"""
+SELECT account_type, count(*) AS customers, {S.pct('sum(attrition_flag)', 'count(*)')} AS attrition_rate
+FROM customers GROUP BY account_type ORDER BY attrition_rate DESC, account_type ASC NULLS LAST"""
+ACTIVE_WITH_MANY_COMPLAINTS_SQL = f"""
+SELECT customer_id, branch, segment, complaint_count, nps_score, risk_level, {S.round0('balance')} AS balance
+FROM customers WHERE customer_status = 'Active' AND complaint_count >= 4
+ORDER BY complaint_count DESC, customer_id, holder_id LIMIT 200"""
+HIGH_RISK_LARGE_LOANS_IN_BRANCH_SQL = f"""
+SELECT customer_id, branch, segment, {S.round0('balance')} AS balance, {S.round0('raw_loan')} AS loan_outstanding,
+       risk_level
+FROM (SELECT *, loan_outstanding AS raw_loan FROM customers
+      WHERE {S.LIVE} AND risk_level = 'High' AND loan_outstanding > 10000) q
+ORDER BY raw_loan DESC, customer_id, holder_id LIMIT 200"""
+INACTIVE_SME_HIGH_BALANCE_SQL = f"""
+SELECT customer_id, branch, {S.round0('raw_balance')} AS balance, days_since_txn, risk_level
+FROM (SELECT *, balance AS raw_balance FROM customers
+      WHERE customer_status = 'Inactive' AND segment = 'SME' AND balance > 50000) q
+ORDER BY raw_balance DESC, customer_id, holder_id LIMIT 200"""
+TOP_AT_RISK_HNI_LOANS_SQL = f"""
+SELECT customer_id, branch, segment, {S.round0('balance')} AS balance, {S.round0('raw_loan')} AS loan_outstanding,
+       risk_level
+FROM (SELECT *, loan_outstanding AS raw_loan FROM customers WHERE segment = 'HNI' AND {S.AT_RISK}) q
+ORDER BY raw_loan DESC, customer_id, holder_id LIMIT 10"""
+BRANCH_HIGHEST_RISK_RATE_SQL = f"""
+SELECT branch, at_risk, total, {S.pct('at_risk', 'total')} AS risk_pct FROM (
+    SELECT branch, count(*) FILTER (WHERE {S.AT_RISK}) AS at_risk, count(*) AS total
+    FROM customers WHERE {S.LIVE} GROUP BY branch) g
+ORDER BY risk_pct DESC, at_risk DESC, branch ASC NULLS LAST LIMIT 1"""
+HIGH_RISK_PER_BRANCH_SQL = """
+SELECT branch, count(*) AS high_risk FROM customers WHERE risk_level = 'High'
+GROUP BY branch ORDER BY high_risk DESC, branch ASC NULLS LAST"""
+BALANCE_BY_RISK_AND_SEGMENT_SQL = f"""
+SELECT risk_level, segment, {S.mean_money(f"sum({S.money('balance')})", 'count(*)')} AS avg_balance,
+       count(*) AS customers
+FROM customers GROUP BY risk_level, segment ORDER BY {S.RISK_ORDER}, segment ASC NULLS LAST"""
+ACTIVE_SALARY_DIVERTED_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE salary_diverted = 1 AND customer_status = 'Active') AS customers FROM customers"""
+INACTIVE_FD_MATURING_SHARE_SQL = f"""
+SELECT count(*) AS inactive, {S.pct('sum(sig_fd_maturing)', 'count(*)')} AS fd_maturing_pct
+FROM customers WHERE customer_status = 'Inactive'"""
+RECENT_SALARY_DIVERSION_EXITS_SQL = """
+SELECT customer_id, branch, segment, account_type, exit_week FROM customers
+WHERE customer_status = 'Churned' AND exit_week >= 27 AND exit_type = 'Salary Diversion'
+ORDER BY exit_week DESC, customer_id, holder_id LIMIT 200"""
+EXITS_WITH_MANY_SIGNALS_SQL = """
+SELECT customer_id, branch, exit_type, exit_week, risk_signal_count FROM customers
+WHERE customer_status = 'Churned' AND risk_signal_count >= 3
+ORDER BY risk_signal_count DESC, customer_id, holder_id LIMIT 200"""
+BRANCH_MOST_RECENT_DIVERSIONS_SQL = """
+SELECT branch, count(*) AS exits FROM customers
+WHERE customer_status = 'Churned' AND exit_week >= 49 AND exit_type = 'Salary Diversion'
+GROUP BY branch ORDER BY exits DESC, branch ASC NULLS LAST LIMIT 1"""

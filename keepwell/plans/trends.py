@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepwell.functions import sqltext as S
 from keepwell.functions.exprs import in_churn_window, mean_rounded, pct_of
 from keepwell.plans.build import retention
 
@@ -84,3 +85,31 @@ def churned_customer_drill(spark: SparkSession, source, weeks: int = 13, dim: st
         rows = rows.filter(F.col(col) == v)
     return (rows.orderBy(F.col("tenure_years").desc_nulls_last(), "customer_id", "holder_id").limit(limit)
             .select(DRILL_COLUMNS))
+
+
+# Reference SQL (DuckDB, over the ``customers`` CTE) of each query at its default window of 13 weeks.
+_CH13 = "customer_status = 'Churned' AND exit_week >= 40"
+WEEKLY_CHURN_SQL = f"""
+SELECT exit_week, count(*) AS churned FROM customers WHERE {_CH13} GROUP BY exit_week ORDER BY exit_week"""
+WEEKLY_CHURN_BY_EXIT_TYPE_SQL = f"""
+SELECT exit_week, exit_type, count(*) AS churned FROM customers WHERE {_CH13}
+GROUP BY exit_week, exit_type ORDER BY exit_week, exit_type ASC NULLS LAST"""
+WEEKLY_CHURN_BY_SEGMENT_SQL = f"""
+SELECT exit_week, segment, count(*) AS churned FROM customers WHERE {_CH13}
+GROUP BY exit_week, segment ORDER BY exit_week, segment ASC NULLS LAST"""
+CHURN_BY_BRANCH_SQL = f"""
+SELECT branch, count(*) AS churned FROM customers WHERE {_CH13}
+GROUP BY branch ORDER BY churned DESC, branch ASC NULLS LAST"""
+CHURN_BY_EXIT_TYPE_SQL = f"""
+SELECT exit_type, count(*) AS churned FROM customers WHERE {_CH13}
+GROUP BY exit_type ORDER BY churned DESC, exit_type ASC NULLS LAST"""
+CHURN_SUMMARY_KPIS_SQL = f"""
+SELECT count(*) AS total_churned,
+       {S.pct('sum(has_loan)', 'count(*)')} AS pct_with_loans,
+       {S.mean_int('sum(risk_signal_count)', 'count(*)', 1)} AS avg_signal_count,
+       {S.mean_int('count(*)', '13', 1)} AS avg_per_week
+FROM customers WHERE {_CH13}"""
+CHURNED_CUSTOMER_DRILL_SQL = f"""
+SELECT customer_id, segment, account_type, branch, exit_type, exit_week, tenure_years, risk_signal_count,
+       has_loan, nps_score
+FROM customers WHERE {_CH13} ORDER BY tenure_years DESC NULLS LAST, customer_id, holder_id LIMIT 200"""
