@@ -175,4 +175,8 @@ def export_single_csv(spark: SparkSession, df: DataFrame, out_dir: str, file_nam
         raise FileExistsError(f"{target} already exists")
     rename(spark, f"{scratch}/{parts[0]}", target)
     delete_own(spark, scratch)
+    # a checksumming local file system moves the part file's .crc side file along with it
+    side = f"{out_dir}/.{file_name}.crc"
+    if path_exists(spark, side):
+        delete_own(spark, side)
     return target
