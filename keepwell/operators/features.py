@@ -111,6 +111,25 @@ def salary_agg(daily: DataFrame) -> DataFrame:
     )
 
 
+def holder_txn_agg(daily: DataFrame) -> DataFrame:
+    """Activity, cash-flow and salary aggregates in one pass (one shuffle) over the daily grain."""
+    ago = F.col("ago")
+    own = F.col("own_n")
+    in_year = ago <= 365
+    sal = F.col("salary_n") > 0
+    return daily.groupBy("holder_id").agg(
+        F.min(F.when(own > 0, ago)).alias("days_since_txn"),
+        F.sum(F.when(ago <= 91, own).otherwise(0)).alias("num_txn_3m"),
+        F.sum(F.when(ago <= 182, own).otherwise(0)).alias("num_txn_6m"),
+        F.sum(F.when(in_year, own).otherwise(0)).alias("num_txn_12m"),
+        F.min(F.when(F.col("branch_n") > 0, ago)).alias("last_branch_visit_days"),
+        F.sum(F.when(in_year, F.col("credit"))).alias("credit_12m"),
+        F.sum(F.when(in_year, F.col("debit"))).alias("debit_12m"),
+        F.max(flag(sal & (ago >= 91) & in_year)).alias("salary_before"),
+        F.max(flag(sal & (ago <= 90))).alias("salary_recent"),
+    )
+
+
 def finish_salary(df: DataFrame) -> DataFrame:
     """salary_diverted needs ``account_type`` (the primary account) on the frame."""
     diverted = (F.col("account_type").isin("Savings", "Current")

@@ -38,9 +38,7 @@ def retention_frame(raw: RawTables, as_of=None, daily: DataFrame | None = None,
     df = (ft.profile(raw.holders, raw.branches, a)
           .join(ft.deposits_agg(raw.deposit_accounts, a), "holder_id", "left")
           .join(ft.products_agg(raw.holdings, a), "holder_id", "left")
-          .join(ft.cash_flow_agg(daily), "holder_id", "left")
-          .join(ft.txn_activity_agg(daily), "holder_id", "left")
-          .join(ft.salary_agg(daily), "holder_id", "left")
+          .join(ft.holder_txn_agg(daily), "holder_id", "left")
           .join(ft.login_agg(raw.logins, a), "holder_id", "left")
           .join(ft.holder_low_balance_agg(per_account_low), "holder_id", "left")
           .join(ft.nps_agg(raw.surveys, a), "holder_id", "left")
