@@ -68,8 +68,9 @@ def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | No
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
     table_dir = table_dir or default_table_dir(spark, raw_dir)
-    r = retention_frame(raw, a, daily=staged_daily(spark, raw, a))
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv)
+    daily = staged_daily(spark, raw, a)
+    r = retention_frame(raw, a, daily=daily)
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily)
     stored = store.read_retention_parquet(spark, paths["parquet"])
     if report:
         from keepwell.plans.profile import data_profile_report

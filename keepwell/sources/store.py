@@ -109,12 +109,25 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv: bool = True) -> dict:
-    """Store R as a new version partitioned by status, plus a CSV copy with a header."""
+STATE = "state"
+
+
+def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv: bool = True,
+                    state: DataFrame | None = None) -> dict:
+    """Store R as a new version partitioned by status, plus a CSV copy with a header.
+
+    ``state`` (the daily transaction grain R was derived from) is stored first
+    under the same version name, so an incremental refresh can start from it;
+    the table version is written last and is what makes the build visible.
+    """
     version = new_version_name()
+    out = {}
+    if state is not None:
+        out["state"] = f"{table_dir}/{STATE}/{version}"
+        state.write.mode("errorifexists").parquet(out["state"])
     pq = f"{table_dir}/{PARQUET}/{version}"
     r.select(RETENTION_NAMES).write.mode("errorifexists").partitionBy("customer_status").parquet(pq)
-    out = {"parquet": pq}
+    out["parquet"] = pq
     if with_csv:
         stored = read_retention_parquet(spark, pq)
         cp = f"{table_dir}/{CSV}/{version}"
