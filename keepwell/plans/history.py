@@ -85,6 +85,22 @@ def weekly_status_history(spark: SparkSession, raw_dir: str, as_of=None) -> Data
     return j.select("holder_id", "week", status.alias("customer_status"))
 
 
+def weekly_status_transitions(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Holders moving between statuses per week: (week, from_status, to_status, holders).
+
+    A move is a change from a holder's status at the end of the previous week;
+    a holder's first week has no move.  The window runs over one holder's at
+    most 52 history rows.
+    """
+    hist = weekly_status_history(spark, raw_dir, as_of)
+    prev = F.lag("customer_status").over(Window.partitionBy("holder_id").orderBy("week"))
+    moves = (hist.withColumn("from_status", prev)
+             .filter(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("customer_status"))))
+    return (moves.groupBy("week", "from_status", F.col("customer_status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("holders"))
+            .orderBy("week", "from_status", "to_status"))
+
+
 def approx_weekly_active_holders(spark: SparkSession, raw_dir: str, as_of=None, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct holders with an own transaction per (home branch, week) of the last 52.
 
@@ -138,3 +154,14 @@ WITH own AS (
 SELECT b.branch_name AS branch, CAST(own.week AS BIGINT) AS week, count(DISTINCT own.holder_id) AS active_holders
 FROM own JOIN holders h ON h.holder_id = own.holder_id LEFT JOIN branches b ON b.branch_id = h.home_branch_id
 GROUP BY 1, 2"""
+
+# Reference SQL (DuckDB) of the weekly status transitions, over the brute-force history.
+WEEKLY_STATUS_TRANSITIONS_SQL = f"""
+WITH hist AS ({WEEKLY_STATUS_HISTORY_SQL}),
+moves AS (
+    SELECT week, lag(customer_status) OVER (PARTITION BY holder_id ORDER BY week) AS from_status,
+           customer_status AS to_status
+    FROM hist)
+SELECT week, from_status, to_status, count(*) AS holders FROM moves
+WHERE from_status IS NOT NULL AND from_status <> to_status
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from keepwell.plans import build
 from keepwell.plans.history import (EXACT_WEEKLY_ACTIVE_HOLDERS_SQL, WEEKLY_STATUS_HISTORY_SQL,
-                                    approx_weekly_active_holders, weekly_status_history)
+                                    WEEKLY_STATUS_TRANSITIONS_SQL, approx_weekly_active_holders,
+                                    weekly_status_history, weekly_status_transitions)
 
 from .conftest import duck
 from .helpers import same_rows
@@ -35,3 +36,10 @@ def test_weekly_active_within_three_percent(spark, source):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.03 * n
+
+
+def test_transitions_match_brute_force(spark, source):
+    expected = duck(source).execute(WEEKLY_STATUS_TRANSITIONS_SQL).fetchall()
+    got = weekly_status_transitions(spark, source).collect()
+    assert len(got) > 0
+    assert same_rows(expected, got, ordered=True)
