@@ -57,20 +57,22 @@ def staged_daily(spark: SparkSession, raw: RawTables, as_of: dt.datetime) -> Dat
 
 
 def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | None = None, as_of=None,
-                          with_csv: bool = True, report: bool = True) -> DataFrame:
+                          with_csv: bool = True, report: bool = True, with_state: bool = True) -> DataFrame:
     """Build R, store it as a new version (partitioned by status, with a CSV copy)
     and return the stored rows.
 
     ``table_dir`` defaults to a folder under the checkpoint folder.  With
     ``report`` the build prints its profile (status, live risk levels, exit
-    reasons, signal shares), a few dozen aggregated rows.
+    reasons, signal shares), a few dozen aggregated rows.  With ``with_state``
+    the daily transaction grain is stored beside the table for incremental
+    refreshes.
     """
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
     table_dir = table_dir or default_table_dir(spark, raw_dir)
     daily = staged_daily(spark, raw, a)
     r = retention_frame(raw, a, daily=daily)
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily)
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily if with_state else None)
     stored = store.read_retention_parquet(spark, paths["parquet"])
     if report:
         from keepwell.plans.profile import data_profile_report
@@ -131,7 +133,7 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
     key = (spark.sparkContext.applicationId, os.path.abspath(source), a)
     if key not in _BUILT:
         _BUILT[key] = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
-                                             report=False)
+                                             report=False, with_state=False)
     return _BUILT[key]
 
 
