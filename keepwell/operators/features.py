@@ -9,7 +9,7 @@ Each feature comes in two halves:
 * a *finish* step applied after a left join to ``holders`` that fills the
   defaults for holders without rows (9999 days, 0 counts, 0 amounts).
 
-The transaction features share one deduplicated pass over ``account_txns``,
+The transaction features share one pass over ``account_txns``,
 reduced to a daily grain per (holder, account, posting date) by
 :func:`daily_activity`.  The retention build materialises that grain once and
 derives holder activity, cash flows, salary diversion and low-balance days from
@@ -24,32 +24,46 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepwell.functions.exprs import NO_DAYS, as_of_literal, days_ago, flag, ts_lit
-from keepwell.sources.raw import RawTables, one_copy
+from keepwell.sources.raw import RawTables
 
 # ---------------------------------------------------------------------------
 # transactions
 
 
 def valid_txns(raw: RawTables, as_of: dt.datetime) -> DataFrame:
-    """Transactions that count at ``as_of``: amount present, posted before the
-    as-of moment, one copy per ``txn_id``.  Only the columns the features use
-    are kept, so the narrative text never leaves the scan."""
+    """Transactions that count at ``as_of``: amount present and posted before the
+    as-of moment.  Only the columns the features use are kept, so the narrative
+    text never leaves the scan.  Repeated deliveries are still present; the
+    daily grain keeps one copy of each."""
     t = raw.account_txns
-    v = (t.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(as_of)))
-         .select("txn_id", "account_id", "holder_id", "posted_at", "direction", "txn_code",
-                 "channel", "initiated_by", "amount"))
-    return one_copy(v, "txn_id")
+    return (t.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(as_of)))
+            .select("txn_id", "account_id", "holder_id", "posted_at", "direction", "txn_code",
+                    "channel", "initiated_by", "amount"))
+
+
+DAY_KEY = ["holder_id", "account_id", "posted_date"]
 
 
 def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Daily grain of the valid transactions per (holder, account, posting date).
+    """Daily grain of the valid transactions per (holder, account, posting date), one copy per txn_id.
+
+    Copies of a transaction are identical rows, so they share (holder,
+    account, posting date).  The feed is shuffled once by that key; keeping
+    one copy per txn_id and summing the day then both run inside the same
+    partitions with no second exchange.  The key includes the day, so even the
+    busiest account spreads over hundreds of keys.
 
-    Columns: holder_id, account_id, ago (days before the as-of date), own_n
-    (customer-initiated rows), branch_n (branch-channel rows), credit, debit
-    (exact decimal sums) and salary_n (salary credits).
+    Columns: holder_id, account_id, posted_date, ago (days before the as-of
+    date), own_n (customer-initiated rows), branch_n (branch-channel rows),
+    credit, debit (exact decimal sums) and salary_n (salary credits).
     """
     d = F.col("direction")
-    return (v.groupBy("holder_id", "account_id", F.to_date("posted_at").alias("posted_date"))
+    by_day = v.withColumn("posted_date", F.to_date("posted_at")).repartition(*DAY_KEY)
+    once = by_day.groupBy(*DAY_KEY, "txn_id").agg(
+        F.first("direction").alias("direction"), F.first("txn_code").alias("txn_code"),
+        F.first("channel").alias("channel"), F.first("initiated_by").alias("initiated_by"),
+        F.first("amount").alias("amount"))
+    return (once.groupBy(*DAY_KEY)
             .agg(F.count(F.when(F.col("initiated_by") == "CUSTOMER", 1)).alias("own_n"),
                  F.count(F.when(F.col("channel") == "BRANCH", 1)).alias("branch_n"),
                  F.sum(F.when(d == "CR", F.col("amount"))).alias("credit"),

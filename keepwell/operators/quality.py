@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keepwell.sources import store
-from keepwell.sources.raw import RawTables
+from keepwell.sources.raw import RawTables, one_copy
 from keepwell.sources.schemas import ACCOUNT_TXNS, RAW_TABLES
 
 TXN_COLUMNS = [f.name for f in ACCOUNT_TXNS.fields]
@@ -26,7 +26,7 @@ def label_txns(raw: RawTables) -> DataFrame:
     before the join; the join on account_id relies on adaptive execution to
     split the partition of a very busy account.
     """
-    t = raw.account_txns.dropDuplicates(["txn_id"])
+    t = one_copy(raw.account_txns, "txn_id")
     acc = raw.deposit_accounts.select("account_id", F.col("holder_id").alias("_owner"), F.lit(True).alias("_known"))
     j = t.join(acc, "account_id", "left")
     reason = (F.when(F.col("amount").isNull(), "null_amount")
