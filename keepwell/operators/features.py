@@ -169,14 +169,17 @@ def account_low_balance(daily: DataFrame, accounts: DataFrame, as_of: dt.datetim
     day0 = as_of.date()
     start = day0 - dt.timedelta(days=365)
     # only postings after the first day of the year move any end-of-day balance in it
+    # (several holders may post to one account on one day: the range frame below sums a
+    # whole day at once, and all but the last row of a day get an empty segment)
     nets = (daily.filter(F.col("posted_date") > F.lit(start))
-            .groupBy("account_id", "posted_date")
-            .agg(F.sum(F.coalesce("credit", F.lit(0)) - F.coalesce("debit", F.lit(0))).alias("net")))
+            .select("account_id", "posted_date",
+                    (F.coalesce("credit", F.lit(0)) - F.coalesce("debit", F.lit(0))).cast("decimal(38,2)")
+                    .alias("net")))
     sentinel = accounts.select("account_id", F.lit(start).alias("posted_date"),
                                F.lit(0).cast("decimal(38,2)").alias("net"))
-    pts = nets.select("account_id", "posted_date", F.col("net").cast("decimal(38,2)").alias("net")).unionByName(sentinel)
+    pts = nets.unionByName(sentinel)
     w = Window.partitionBy("account_id").orderBy("posted_date")
-    seg = (pts.withColumn("upto", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    seg = (pts.withColumn("upto", F.sum("net").over(w.rangeBetween(Window.unboundedPreceding, 0)))
            .withColumn("total", F.sum("net").over(Window.partitionBy("account_id")))
            .withColumn("seg_end", F.coalesce(F.date_sub(F.lead("posted_date").over(w), 1),
                                              F.lit(day0 - dt.timedelta(days=1)))))

@@ -46,7 +46,8 @@ def model_inputs(df: DataFrame) -> DataFrame:
 def training_set(spark: SparkSession, raw_dir: str, train_as_of, as_of) -> DataFrame:
     """Holders live at ``train_as_of`` with their features then and label = Churned at ``as_of``."""
     raw = RawTables(spark, raw_dir)
-    then = build.retention_frame(raw, train_as_of).filter(is_live())
+    t = as_of_literal(train_as_of)
+    then = build.retention_frame(raw, t, daily=build.staged_daily(spark, raw, t)).filter(is_live())
     now = build.retention(spark, raw_dir, as_of).select(
         "holder_id", (F.col("customer_status") == "Churned").cast("double").alias("label"))
     return model_inputs(then).join(now, "holder_id")
