@@ -83,6 +83,32 @@ def at_risk_by_branch(spark: SparkSession, source, as_of=None) -> DataFrame:
     return at_risk_by(spark, source, "branch", order_by_count=True, as_of=as_of)
 
 
+BREAKDOWN_KEYS = ["segment", "account_type", "branch"]
+
+
+def at_risk_breakdowns(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """The segment, account-type and branch breakdowns in one pass over the table.
+
+    One ``GROUPING SETS`` aggregate replaces three scans; ``dimension`` names
+    the breakdown and ``value`` its group (a null group stays null).
+    """
+    gid = F.grouping_id(*BREAKDOWN_KEYS)
+    g = (live(spark, source, as_of)
+         .groupingSets([[k] for k in BREAKDOWN_KEYS], *BREAKDOWN_KEYS)
+         .agg(F.count(F.when(is_at_risk(), 1)).alias("at_risk"), F.count(F.lit(1)).alias("total"), gid.alias("gid")))
+    # grouping_id has a 1 bit for every key that is aggregated away; the set's own key is the 0 bit
+    bits = {k: (1 << (len(BREAKDOWN_KEYS) - 1 - i)) for i, k in enumerate(BREAKDOWN_KEYS)}
+    full = (1 << len(BREAKDOWN_KEYS)) - 1
+    dim = F.lit(None).cast("string")
+    val = F.lit(None).cast("string")
+    for k in BREAKDOWN_KEYS:
+        own = F.col("gid") == (full - bits[k])
+        dim = F.when(own, F.lit(k)).otherwise(dim)
+        val = F.when(own, F.col(k)).otherwise(val)
+    return g.select(dim.alias("dimension"), val.alias("value"), "at_risk", "total",
+                    pct_of(F.col("at_risk"), F.col("total")).alias("risk_pct"))
+
+
 SIGNAL_PCT_NAMES = {
     "sig_salary_diverted": "salary_diverted_pct",
     "sig_txn_inactive": "txn_inactive_pct",
@@ -174,6 +200,26 @@ def branch_risk_breakdown(spark: SparkSession, source, branch: str | None = None
             .orderBy(risk_order_rank()).select("risk_level", "customers"))
 
 
+def drill_filters(chart: str | None = None, value: str | None = None, kpi: str | None = None,
+                  branch: str | None = None) -> dict:
+    """Filters of the customer list behind a click on the overview.
+
+    A segment or account-type bar lists that group's at-risk holders; a
+    risk-level bar lists that level; a bar of the per-branch risk breakdown
+    lists the branch's holders of the clicked level; otherwise the at-risk and
+    exposed-deposit figures list at-risk holders, and the loan figure lists
+    every live holder.
+    """
+    f: dict = {"branch": branch}
+    if chart in ("segment", "account_type"):
+        f.update({chart: value, "at_risk_only": True})
+    elif chart == "risk_level" or chart == "branch_risk":
+        f["risk_level"] = value
+    elif kpi in ("at_risk_count", "deposits_exposed"):
+        f["at_risk_only"] = True
+    return f
+
+
 DRILL_COLUMNS = ["customer_id", "customer_status", "risk_level", "segment", "account_type", "balance",
                  "tenure_years", "days_since_txn", "risk_signal_count", "nps_score", "complaint_count"]
 

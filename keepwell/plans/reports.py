@@ -36,11 +36,7 @@ def overview_report(spark: SparkSession, source, as_of=None) -> DataFrame:
         _long("portfolio_summary", portfolio.portfolio_summary(spark, r), [],
               ["total_active", "at_risk_count", "deposits_exposed", "total_balance", "loan_exposed", "total_loan"]),
         _long("risk_level_counts", portfolio.risk_level_counts(spark, r), ["risk_level"], ["customers"]),
-        _long("at_risk_by_segment", portfolio.at_risk_by_segment(spark, r), ["segment"],
-              ["at_risk", "total", "risk_pct"]),
-        _long("at_risk_by_account_type", portfolio.at_risk_by_account_type(spark, r), ["account_type"],
-              ["at_risk", "total", "risk_pct"]),
-        _long("at_risk_by_branch", portfolio.at_risk_by_branch(spark, r), ["branch"],
+        _long("at_risk_breakdowns", portfolio.at_risk_breakdowns(spark, r), ["dimension", "value"],
               ["at_risk", "total", "risk_pct"]),
         _long("signal_frequency", portfolio.signal_frequency_long(spark, r), ["signal"], ["pct_customers"]),
         _long("top_high_risk_balances", portfolio.top_high_risk_balances(spark, r), ["customer_id", "segment"],

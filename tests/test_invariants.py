@@ -57,3 +57,20 @@ def test_null_profile_cell_survives(spark, r):
     no_risk = r.filter(~F.col("risk_level").isin("High", "Medium"))
     rows = segment_balance_profile(spark, no_risk).collect()
     assert rows and all(x.avg_balance is None for x in rows if x.status == "At-Risk")
+
+
+def test_drill_filters_follow_the_click(spark, r):
+    f = portfolio.drill_filters(chart="segment", value="Retail", branch=None)
+    rows = portfolio.customer_drill(spark, r, **f).collect()
+    assert all(x.segment == "Retail" and x.risk_level in ("High", "Medium") for x in rows)
+    assert portfolio.drill_filters(kpi="loan_exposed") == {"branch": None}
+    assert portfolio.drill_filters(kpi="deposits_exposed")["at_risk_only"] is True
+
+
+def test_fused_breakdowns_equal_single_ones(spark, r):
+    fused = portfolio.at_risk_breakdowns(spark, r)
+    for key, single in (("segment", portfolio.at_risk_by_segment), ("account_type", portfolio.at_risk_by_account_type),
+                        ("branch", portfolio.at_risk_by_branch)):
+        part = fused.filter(F.col("dimension") == key).select(F.col("value").alias(key), "at_risk", "total", "risk_pct")
+        one = single(spark, r)
+        assert part.exceptAll(one).isEmpty() and one.exceptAll(part).isEmpty()
