@@ -73,35 +73,54 @@ _REFERENCES = {
 }
 
 
-def _row(table: str, check: str, bad: DataFrame, total: DataFrame) -> DataFrame:
-    return bad.crossJoin(total).select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
-                                       F.coalesce(F.col("bad"), F.lit(0)).cast("long").alias("bad_rows"),
-                                       F.col("total").cast("long").alias("total_rows"))
+def _table_checks(raw: RawTables, name: str) -> DataFrame:
+    """All checks of one table from a single scan.
+
+    One ``GROUPING SETS`` count over the id column and each referenced key
+    column gives, in one shuffle, the rows per id (null ids, repeats, total)
+    and the rows per referenced key; the per-key counts, a few rows per
+    holder or account after partial aggregation, are then compared with the
+    referenced table by an anti join.
+    """
+    df = raw.table(name)
+    key = df.columns[0]
+    refs = _REFERENCES.get(name, [])
+    ref_cols = list(dict.fromkeys(col for _, col, _, _ in refs))
+    cols = [key] + [c for c in ref_cols if c != key]
+    gid = F.grouping_id(*cols)
+    counts = (df.groupingSets([[c] for c in cols], *cols)
+              .agg(F.count(F.lit(1)).alias("n"), gid.alias("gid")))
+    full = (1 << len(cols)) - 1
+
+    def of(col: str) -> DataFrame:
+        bit = 1 << (len(cols) - 1 - cols.index(col))
+        return counts.filter(F.col("gid") == full - bit).select(col, "n")
+
+    ids = of(key)
+    per_table = ids.agg(
+        F.sum("n").alias("total"),
+        F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null_id"),
+        F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))).alias("repeated_id"))
+    rows = [per_table.select(F.lit("null_id").alias("check"), F.col("null_id").alias("bad"), "total"),
+            per_table.select(F.lit("repeated_id").alias("check"), F.col("repeated_id").alias("bad"), "total")]
+    for check, col, ref_table, ref_col in refs:
+        ref = raw.table(ref_table).select(F.col(ref_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
+        bad = (of(col).filter(F.col(col).isNotNull()).join(ref, col, "left_anti")
+               .agg(F.sum("n").alias("bad")))
+        rows.append(bad.crossJoin(per_table.select("total")).select(F.lit(check).alias("check"), "bad", "total"))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.select(F.lit(name).alias("table_name"), "check",
+                      F.coalesce(F.col("bad"), F.lit(0)).cast("long").alias("bad_rows"),
+                      F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total_rows"))
 
 
 def validate_raw_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per table and check, how many rows break it (null_id, repeated_id, unknown_*).
-
-    Every check is an aggregate that ends in one row; the one-row results are
-    joined to the one-row total, so the cross joins are 1 x 1.
-    """
+    """Per table and check, how many rows break it (null_id, repeated_id, unknown_*)."""
     raw = RawTables(spark, raw_dir)
     out = None
     for name in RAW_TABLES:
-        df = raw.table(name)
-        key = df.columns[0]
-        total = df.agg(F.count(F.lit(1)).alias("total"))
-        parts = [
-            _row(name, "null_id", df.agg(F.count(F.when(F.col(key).isNull(), 1)).alias("bad")), total),
-            _row(name, "repeated_id",
-                 df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                 .agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("bad")), total),
-        ]
-        for check, col, ref_table, ref_col in _REFERENCES.get(name, []):
-            per_id = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            ref = raw.table(ref_table).select(F.col(ref_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-            bad = per_id.join(ref, col, "left_anti").agg(F.sum("n").alias("bad"))
-            parts.append(_row(name, check, bad, total))
-        for p in parts:
-            out = p if out is None else out.unionByName(p)
+        part = _table_checks(raw, name)
+        out = part if out is None else out.unionByName(part)
     return out
