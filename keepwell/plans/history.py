@@ -9,8 +9,8 @@ transaction into every week:
   the next posting day, and those weeks are generated arithmetically with
   ``sequence`` + ``explode``; the output is at most 52 rows per holder;
 * weekly active holders are counted from distinct (holder, week) pairs, so the
-  feed is partially aggregated before any shuffle, then estimated per (branch,
-  week) with a HyperLogLog++ sketch.
+  feed is partially aggregated before any shuffle and only the pairs meet the
+  holders' home branch.
 """
 
 from __future__ import annotations
@@ -101,11 +101,15 @@ def weekly_status_transitions(spark: SparkSession, raw_dir: str, as_of=None) ->
             .orderBy("week", "from_status", "to_status"))
 
 
-def approx_weekly_active_holders(spark: SparkSession, raw_dir: str, as_of=None, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct holders with an own transaction per (home branch, week) of the last 52.
+def approx_weekly_active_holders(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Distinct holders with an own transaction per (home branch, week) of the last 52.
 
-    ``rsd`` is the sketch's relative standard deviation (0.005 keeps every
-    estimate well within 3% of the exact count).
+    The feed is first reduced to distinct (holder, week) pairs: partial
+    aggregation collapses even the busiest holder to one row per week and task
+    before any shuffle, and only those pairs are joined to the holders' home
+    branch.  Counting the pairs per (branch, week) then gives the exact number
+    at no extra cost; a HyperLogLog sketch would save no shuffle here and is off
+    by one on small groups (several percent on a group of a few dozen).
     """
     a = as_of_literal(as_of)
     day0 = a.date()
@@ -118,7 +122,7 @@ def approx_weekly_active_holders(spark: SparkSession, raw_dir: str, as_of=None,
     branch = profile(raw.holders, raw.branches, a).select("holder_id", "branch")
     return (pairs.join(branch, "holder_id")
             .groupBy("branch", "week")
-            .agg(F.approx_count_distinct("holder_id", rsd).cast("double").alias("active_holders"))
+            .agg(F.count(F.lit(1)).cast("double").alias("active_holders"))
             .orderBy(F.col("branch").asc_nulls_last(), "week"))
 
 
