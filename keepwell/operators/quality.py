@@ -101,19 +101,25 @@ def _table_checks(raw: RawTables, name: str) -> DataFrame:
         F.sum("n").alias("total"),
         F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null_id"),
         F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))).alias("repeated_id"))
-    rows = [per_table.select(F.lit("null_id").alias("check"), F.col("null_id").alias("bad"), "total"),
-            per_table.select(F.lit("repeated_id").alias("check"), F.col("repeated_id").alias("bad"), "total")]
+    none = F.lit(None).cast("long")
+    checks = ["null_id", "repeated_id"] + [check for check, *_ in refs]
+    # one-row results are stacked as (check, bad, total) parts and folded per check
+    parts = [per_table.select(F.lit(c).alias("check"), none.alias("bad"), F.col("total")) for c in checks]
+    parts += [per_table.select(F.lit("null_id").alias("check"), F.col("null_id").alias("bad"), none.alias("total")),
+              per_table.select(F.lit("repeated_id").alias("check"), F.col("repeated_id").alias("bad"),
+                               none.alias("total"))]
     for check, col, ref_table, ref_col in refs:
         ref = raw.table(ref_table).select(F.col(ref_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
         bad = (of(col).filter(F.col(col).isNotNull()).join(ref, col, "left_anti")
                .agg(F.sum("n").alias("bad")))
-        rows.append(bad.crossJoin(per_table.select("total")).select(F.lit(check).alias("check"), "bad", "total"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(F.lit(name).alias("table_name"), "check",
-                      F.coalesce(F.col("bad"), F.lit(0)).cast("long").alias("bad_rows"),
-                      F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total_rows"))
+        parts.append(bad.select(F.lit(check).alias("check"), F.col("bad").cast("long"), none.alias("total")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    folded = out.groupBy("check").agg(F.max("bad").alias("bad"), F.max("total").alias("total"))
+    return folded.select(F.lit(name).alias("table_name"), "check",
+                         F.coalesce(F.col("bad"), F.lit(0)).cast("long").alias("bad_rows"),
+                         F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total_rows"))
 
 
 def validate_raw_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -27,13 +27,6 @@ from keepwell.sources.raw import RawTables
 WEEKS = 52
 
 
-def week_ends(spark: SparkSession, as_of: dt.datetime) -> DataFrame:
-    """(week, week_end): week 52 ends at the as-of moment, each earlier one 7 days before."""
-    return spark.range(1, WEEKS + 1).select(
-        F.col("id").cast("long").alias("week"),
-        (ts_lit(as_of) - F.make_dt_interval(days=(F.lit(WEEKS) - F.col("id")) * 7)).alias("week_end"))
-
-
 def _last_own_posting_per_week(raw: RawTables, as_of: dt.datetime) -> DataFrame:
     """(holder_id, week, days_since_txn) for weeks that follow at least one own posting."""
     day0 = as_of.date()
@@ -68,7 +61,10 @@ def weekly_status_history(spark: SparkSession, raw_dir: str, as_of=None) -> Data
     """
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
-    grid = (raw.holders.select("holder_id", "joined_at").crossJoin(F.broadcast(week_ends(spark, a)))
+    week = F.explode(F.sequence(F.lit(1), F.lit(WEEKS))).alias("week")
+    grid = (raw.holders.select("holder_id", "joined_at", week)
+            .withColumn("week", F.col("week").cast("long"))
+            .withColumn("week_end", ts_lit(a) - F.make_dt_interval(days=(F.lit(WEEKS) - F.col("week")) * 7))
             .filter(F.col("joined_at") < F.col("week_end")))
     recency = _last_own_posting_per_week(raw, a)
     acc = raw.deposit_accounts.select("holder_id", "opened_at", "closed_at")
