@@ -16,7 +16,8 @@ Each job is a Structured Streaming query over a folder the feed lands in:
   still count.
 * Each micro-batch appends the changed holders' current values to an upsert
   log, one folder per batch (a replayed batch writes identical rows again);
-  :func:`current_rows` reads the newest value per holder.
+  :func:`current_rows` reads the newest value per holder, starting from the
+  newest snapshot that :func:`compact` folded the earlier batches into.
 """
 
 from __future__ import annotations
@@ -41,10 +42,20 @@ def _upsert_log(out_dir: str):
     return write
 
 
+def _complete(spark: SparkSession, out_dir: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of the complete folders of one kind (``b`` batches, ``s`` snapshots)."""
+    found = []
+    for d in store.list_dirs(spark, out_dir):
+        if d.startswith(prefix) and store.path_exists(spark, f"{out_dir}/{d}/_SUCCESS"):
+            found.append((int(d[1:13]), f"{out_dir}/{d}"))
+    return sorted(found)
+
+
 def current_rows(spark: SparkSession, out_dir: str, value_cols: list[str]) -> DataFrame | None:
-    """Newest row per holder over all complete batch folders of an upsert log."""
-    paths = [f"{out_dir}/{d}" for d in store.list_dirs(spark, out_dir)
-             if d.startswith("b") and store.path_exists(spark, f"{out_dir}/{d}/_SUCCESS")]
+    """Newest row per holder: the newest complete snapshot plus every complete batch after it."""
+    snaps = _complete(spark, out_dir, "s")
+    upto = snaps[-1][0] if snaps else -1
+    paths = ([snaps[-1][1]] if snaps else []) + [p for b, p in _complete(spark, out_dir, "b") if b > upto]
     if not paths:
         return None
     log = spark.read.parquet(*paths)
@@ -52,6 +63,21 @@ def current_rows(spark: SparkSession, out_dir: str, value_cols: list[str]) -> Da
     return log.groupBy("holder_id").agg(latest).select("holder_id", "v.*")
 
 
+def compact(spark: SparkSession, out_dir: str, value_cols: list[str]) -> str | None:
+    """Fold the log into a snapshot folder so readers skip the batches before it.
+
+    Nothing is deleted: the snapshot is a new folder named after the last
+    batch it covers, and older folders are simply no longer read.
+    """
+    batches = _complete(spark, out_dir, "b")
+    cur = current_rows(spark, out_dir, value_cols + ["batch_id"])
+    if cur is None or not batches:
+        return None
+    path = f"{out_dir}/s{batches[-1][0]:012d}-{uuid.uuid4().hex[:8]}"
+    cur.write.parquet(path)
+    return path
+
+
 def txn_activity_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkpoint_dir: str, as_of=None,
                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the transaction-activity stream (recency, 3/6/12-month counts, branch recency)."""

@@ -43,3 +43,17 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path, table, start, re
 def test_nothing_arrived_gives_defaults(spark, odd, tmp_path):
     got = recency.current_txn_activity(spark, odd, str(tmp_path / "empty"))
     assert got.filter((F.col("days_since_txn") != 9999) | (F.col("num_txn_12m") != 0)).count() == 0
+
+
+def test_compaction_keeps_the_result(spark, odd, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    logins = spark.read.parquet(raw_path(odd, "logins")).withColumn("k", F.monotonically_increasing_id())
+    cut = logins.approxQuantile("k", [0.5], 0.0)[0]
+    _land(spark, logins.filter(F.col("k") <= cut).drop("k"), feed, "a")
+    recency.login_recency_stream(spark, feed, out, ckpt).awaitTermination()
+    assert recency.compact(spark, out, ["days_since_login"]) is not None
+    _land(spark, logins.filter(F.col("k") > cut).drop("k"), feed, "b")
+    recency.login_recency_stream(spark, feed, out, ckpt).awaitTermination()
+    got, expected = recency.current_login_recency(spark, odd, out), features.holder_digital_engagement(spark, odd)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
