@@ -151,7 +151,8 @@ WITH own AS (
     FROM account_txns t
     WHERE t.amount IS NOT NULL AND t.initiated_by = 'CUSTOMER' AND t.posted_at < TIMESTAMP '2026-01-01 00:00:00'
       AND date_diff('day', CAST(t.posted_at AS DATE), DATE '2026-01-01') BETWEEN 1 AND 364)
-SELECT b.branch_name AS branch, CAST(own.week AS BIGINT) AS week, count(DISTINCT own.holder_id) AS active_holders
+SELECT b.branch_name AS branch, CAST(own.week AS BIGINT) AS week,
+       CAST(count(DISTINCT own.holder_id) AS DOUBLE) AS active_holders
 FROM own JOIN holders h ON h.holder_id = own.holder_id LEFT JOIN branches b ON b.branch_id = h.home_branch_id
 GROUP BY 1, 2"""
 
