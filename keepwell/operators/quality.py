@@ -130,3 +130,29 @@ def validate_raw_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
         part = _table_checks(raw, name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, over the raw tables).
+CLEAN_ACCOUNT_TXNS_SQL = """
+SELECT DISTINCT t.* FROM account_txns t JOIN deposit_accounts a ON a.account_id = t.account_id
+WHERE t.amount IS NOT NULL AND t.holder_id = a.holder_id AND t.booked_at >= t.posted_at"""
+
+
+def _checks_sql() -> str:
+    parts = []
+    for name, schema in RAW_TABLES.items():
+        key = schema.fields[0].name
+        parts.append(f"SELECT '{name}' AS table_name, 'null_id' AS \"check\", "
+                     f"CAST(count(*) FILTER (WHERE {key} IS NULL) AS BIGINT) AS bad_rows, "
+                     f"CAST(count(*) AS BIGINT) AS total_rows FROM {name}")
+        parts.append(f"SELECT '{name}', 'repeated_id', CAST(coalesce((SELECT sum(c) FROM (SELECT count(*) AS c "
+                     f"FROM {name} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1) r), 0) AS BIGINT), "
+                     f"CAST(count(*) AS BIGINT) FROM {name}")
+        for check, col, ref_table, ref_col in _REFERENCES.get(name, []):
+            parts.append(f"SELECT '{name}', '{check}', CAST(count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN "
+                         f"(SELECT {ref_col} FROM {ref_table} WHERE {ref_col} IS NOT NULL)) AS BIGINT), "
+                         f"CAST(count(*) AS BIGINT) FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_RAW_INPUTS_SQL = _checks_sql()

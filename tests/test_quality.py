@@ -33,3 +33,12 @@ def test_validate_raw_inputs(spark, odd):
     assert got[("account_txns", "unknown_holder")] == (unknown, n)
     assert got[("branches", "null_id")] == (0, 24)
     assert len(got) == 8 * 2 + 6 + 2 + 2
+
+
+def test_matches_reference_sql(spark, odd, tmp_path):
+    from .helpers import same_rows
+    con = duck(odd)
+    assert same_rows(con.execute(quality.VALIDATE_RAW_INPUTS_SQL).fetchall(),
+                     quality.validate_raw_inputs(spark, odd).collect(), ordered=False)
+    clean = quality.clean_account_txns(spark, odd, str(tmp_path / "clean"))
+    assert same_rows(con.execute(quality.CLEAN_ACCOUNT_TXNS_SQL).fetchall(), clean.collect(), ordered=False)
