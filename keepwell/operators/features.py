@@ -47,22 +47,22 @@ DAY_KEY = ["holder_id", "account_id", "posted_date"]
 def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Daily grain of the valid transactions per (holder, account, posting date), one copy per txn_id.
 
-    Copies of a transaction are identical rows, so they share (holder,
-    account, posting date).  The feed is shuffled once by that key; keeping
-    one copy per txn_id and summing the day then both run inside the same
-    partitions with no second exchange.  The key includes the day, so even the
-    busiest account spreads over hundreds of keys.
+    Two aggregates, each with partial aggregation before its shuffle: the
+    first keeps one copy per txn_id (copies are identical rows, so they share
+    the day key too), the second sums the day.  Map-side combining collapses a
+    transaction delivered any number of times, and a holder or day with a
+    huge share of the feed, to one row per map task before anything moves.
 
     Columns: holder_id, account_id, posted_date, ago (days before the as-of
     date), own_n (customer-initiated rows), branch_n (branch-channel rows),
     credit, debit (exact decimal sums) and salary_n (salary credits).
     """
     d = F.col("direction")
-    by_day = v.withColumn("posted_date", F.to_date("posted_at")).repartition(*DAY_KEY)
-    once = by_day.groupBy(*DAY_KEY, "txn_id").agg(
-        F.first("direction").alias("direction"), F.first("txn_code").alias("txn_code"),
-        F.first("channel").alias("channel"), F.first("initiated_by").alias("initiated_by"),
-        F.first("amount").alias("amount"))
+    once = (v.withColumn("posted_date", F.to_date("posted_at"))
+            .groupBy(*DAY_KEY, "txn_id")
+            .agg(F.first("direction").alias("direction"), F.first("txn_code").alias("txn_code"),
+                 F.first("channel").alias("channel"), F.first("initiated_by").alias("initiated_by"),
+                 F.first("amount").alias("amount")))
     return (once.groupBy(*DAY_KEY)
             .agg(F.count(F.when(F.col("initiated_by") == "CUSTOMER", 1)).alias("own_n"),
                  F.count(F.when(F.col("channel") == "BRANCH", 1)).alias("branch_n"),

@@ -53,6 +53,30 @@ def _last_own_posting_per_week(raw: RawTables, as_of: dt.datetime) -> DataFrame:
                         F.datediff(week_day, F.col("last_date")).cast("long").alias("days_since_txn"))
 
 
+def _accounts_per_week(raw: RawTables, as_of: dt.datetime) -> DataFrame:
+    """(holder_id, week, n_opened, n_open): accounts opened by, and open at, each week end.
+
+    Each account spells out the weeks it counts for (at most 52 rows), and the
+    rows are summed per (holder, week) with partial aggregation, so a holder
+    with a very large number of accounts never meets the week grid in a join.
+    """
+    week_us = 7 * 86400 * 1_000_000
+    a_us = F.unix_micros(ts_lit(as_of).cast("timestamp"))
+    since_open = a_us - F.unix_micros(F.col("opened_at").cast("timestamp"))
+    since_close = a_us - F.unix_micros(F.col("closed_at").cast("timestamp"))
+    # first week whose end is at or after the opening; last week whose end is before the closing
+    first = F.lit(WEEKS) - F.floor(since_open / week_us)
+    last = F.when(F.col("closed_at").isNull(), F.lit(WEEKS)).otherwise(
+        F.lit(WEEKS) - F.floor(since_close / week_us) - 1)
+    first = F.greatest(first, F.lit(1)).cast("int")
+    acc = (raw.deposit_accounts.filter(F.col("opened_at") <= ts_lit(as_of))
+           .select("holder_id", first.alias("first"), F.least(last, F.lit(WEEKS)).cast("int").alias("last")))
+    weeks = acc.select("holder_id", "last", F.explode(F.sequence(F.col("first"), F.lit(WEEKS))).alias("week"))
+    return (weeks.groupBy("holder_id", F.col("week").cast("long").alias("week"))
+            .agg(F.count(F.lit(1)).alias("n_opened"),
+                 F.count(F.when(F.col("week") <= F.col("last"), 1)).alias("n_open")))
+
+
 def weekly_status_history(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
     """Each holder's status at the end of each of the last 52 weeks (holders who had joined by then).
 
@@ -67,14 +91,8 @@ def weekly_status_history(spark: SparkSession, raw_dir: str, as_of=None) -> Data
             .withColumn("week_end", ts_lit(a) - F.make_dt_interval(days=(F.lit(WEEKS) - F.col("week")) * 7))
             .filter(F.col("joined_at") < F.col("week_end")))
     recency = _last_own_posting_per_week(raw, a)
-    acc = raw.deposit_accounts.select("holder_id", "opened_at", "closed_at")
-    closed = (grid.select("holder_id", "week", "week_end").join(acc, "holder_id")
-              .groupBy("holder_id", "week")
-              .agg(F.count(F.when(F.col("opened_at") <= F.col("week_end"), 1)).alias("n_opened"),
-                   F.count(F.when((F.col("opened_at") <= F.col("week_end"))
-                                  & (F.col("closed_at").isNull() | (F.col("closed_at") > F.col("week_end"))),
-                                  1)).alias("n_open")))
-    j = (grid.join(recency, ["holder_id", "week"], "left").join(closed, ["holder_id", "week"], "left"))
+    j = (grid.join(recency, ["holder_id", "week"], "left")
+         .join(_accounts_per_week(raw, a), ["holder_id", "week"], "left"))
     dst = F.coalesce(F.col("days_since_txn"), F.lit(NO_DAYS))
     is_closed = (F.coalesce(F.col("n_opened"), F.lit(0)) > 0) & (F.coalesce(F.col("n_open"), F.lit(0)) == 0)
     status = F.when(is_closed | (dst >= 366), "Churned").when(dst >= 180, "Inactive").otherwise("Active")
