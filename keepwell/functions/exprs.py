@@ -7,7 +7,6 @@ codegen; nothing runs as Python per row.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 # Risk levels in report order; Churned holders carry their own level.
 RISK_ORDER = ["High", "Medium", "Low", "Safe", "Churned"]
-STATUS_ORDER = ["Active", "Inactive", "Churned"]
 LIVE_STATUSES = ["Active", "Inactive"]
 AT_RISK_LEVELS = ["High", "Medium"]
 LOW_RISK_LEVELS = ["Low", "Safe"]
@@ -62,11 +60,6 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def all_of(preds: list[Column]) -> Column:
-    """Conjunction of a list of predicates (true for an empty list)."""
-    return reduce(lambda a, b: a & b, preds, F.lit(True))
-
-
 def is_live() -> Column:
     """Active or Inactive holder (still with the bank)."""
     return F.col("customer_status").isin(*LIVE_STATUSES)
