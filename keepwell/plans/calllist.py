@@ -7,7 +7,7 @@ with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepwell.functions import sqltext as S
@@ -111,9 +111,9 @@ def call_list_summary(spark: SparkSession, source, branch: str = ALL, segment: s
     )
 
 
-def display_table(lst: DataFrame) -> DataFrame:
+def display_table(lst: DataFrame, extra: list | None = None) -> DataFrame:
     """The call list as shown to branch staff: badges, formatted balance, signals and action."""
-    return lst.select(
+    return lst.select(*(extra or []),
         "customer_id", "branch", "segment",
         F.col("account_type").alias("account"),
         F.col("customer_status").alias("status"),
@@ -179,3 +179,44 @@ SELECT customer_id, branch, segment, account_type AS account, customer_status AS
        format('{{:,}}', CAST(balance AS BIGINT)) AS balance, days_since_txn,
        {_SIGNALS_TEXT_SQL} AS signals, {_TOP_ACTION_SQL} AS recommended_action
 FROM ({CALL_LIST_SQL}) l"""
+
+
+def call_lists_by_branch(spark: SparkSession, source, out_dir: str | None = None, levels=tuple(AT_RISK_LEVELS),
+                         limit: int = 500, as_of=None) -> DataFrame:
+    """Every branch's call list in one pass, written as one CSV folder per branch.
+
+    Rank within a branch follows the single-branch list (riskiest, then richest
+    rounded balance, then customer id).  ``row_number() <= limit`` over a
+    branch window lets Spark keep only each branch's top rows on the map side
+    before the shuffle, so a branch with a huge share of holders is no hot
+    task.  Holders without a home branch form their own list.  Returns the
+    display rows with ``branch`` and ``position``.
+    """
+    rows = retention(spark, source, as_of).filter(is_live())
+    levels = list(levels or [])
+    if levels:
+        rows = rows.filter(F.col("risk_level").isin(*levels))
+    ranked = rows.withColumn("balance", round_money("balance")).withColumn(
+        "position", F.row_number().over(Window.partitionBy("branch").orderBy(
+            risk_rank(), F.col("balance").desc(), "customer_id", "holder_id")))
+    top = ranked.filter(F.col("position") <= limit)
+    table = display_table(top, extra=[F.col("position").cast("long").alias("position")])
+    staged = store.stage(spark, table, "branch-call-lists")
+    target = out_dir or f"{store.work_root(spark)}/keepwell-exports/{store.new_version_name()}"
+    (staged.repartition("branch").sortWithinPartitions("branch", "position").write
+     .partitionBy("branch").option("header", True).option("encoding", "UTF-8").csv(target))
+    return staged.orderBy(F.col("branch").asc_nulls_last(), "position")
+
+CALL_LISTS_BY_BRANCH_SQL = f"""
+SELECT CAST(position AS BIGINT) AS position, customer_id, branch, segment, account_type AS account,
+       customer_status AS status,
+       CASE risk_level {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in RISK_BADGES.items())} END AS risk,
+       format('{{:,}}', CAST(balance AS BIGINT)) AS balance, days_since_txn,
+       {_SIGNALS_TEXT_SQL} AS signals, {_TOP_ACTION_SQL} AS recommended_action
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY branch ORDER BY {S.RISK_RANK}, balance DESC, customer_id, holder_id)
+           AS position
+    FROM (SELECT * REPLACE ({S.round0('balance')} AS balance) FROM customers
+          WHERE {S.LIVE} AND risk_level IN ('High', 'Medium')) q) r
+WHERE position <= 500
+ORDER BY branch ASC NULLS LAST, position"""

@@ -51,3 +51,15 @@ def test_summary_counts_the_capped_list(spark, sf01):
     s = calllist.call_list_summary(spark, sf01, levels=[]).first()
     assert s.listed == lst.count() <= 500
     assert s.high == lst.filter(F.col("risk_level") == "High").count()
+
+
+def test_lists_by_branch_match_single_branch_lists(spark, sf01, tmp_path):
+    out = str(tmp_path / "branches")
+    allb = calllist.call_lists_by_branch(spark, sf01, out, limit=5)
+    counts = {r.branch: r.n for r in allb.groupBy("branch").agg(F.count("*").alias("n")).collect()}
+    assert counts and max(counts.values()) <= 5
+    for branch in sorted(b for b in counts if b is not None)[:3]:
+        single = calllist.display_table(calllist.call_list(spark, sf01, branch=branch, limit=5)).collect()
+        mine = allb.filter(F.col("branch") == branch).orderBy("position").drop("position").collect()
+        assert [tuple(r) for r in mine] == [tuple(r) for r in single]
+        assert any(d.startswith("branch=") for d in os.listdir(out))

@@ -56,6 +56,7 @@ PAIRS = [
     (calllist.call_list_signal_text, calllist.CALL_LIST_SIGNAL_TEXT_SQL, False),
     (calllist.call_list_top_action, calllist.CALL_LIST_TOP_ACTION_SQL, False),
     (calllist.call_list_summary, calllist.CALL_LIST_SUMMARY_SQL, True),
+    (calllist.call_lists_by_branch, calllist.CALL_LISTS_BY_BRANCH_SQL, True),
     (questions.high_risk_in_branch, questions.HIGH_RISK_IN_BRANCH_SQL, True),
     (questions.branch_most_at_risk, questions.BRANCH_MOST_AT_RISK_SQL, True),
     (questions.hni_balance_by_risk, questions.HNI_BALANCE_BY_RISK_SQL, True),
