@@ -72,3 +72,33 @@ def churn_classifier(spark: SparkSession, raw_dir: str, as_of=None, train_as_of=
                           vector_to_array("probability")[1].alias("churn_probability"))
             .join(live_now.select("holder_id", "risk_level"), "holder_id")
             .orderBy(F.col("churn_probability").desc(), "holder_id"))
+
+
+def churn_model_evaluation(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Out-of-time check of the churn model: one row of held-out quality figures.
+
+    The model is trained at ``as_of`` - 364 days on labels observed at
+    ``as_of`` - 182 days, then scores the holders live at ``as_of`` - 182 days,
+    whose labels at ``as_of`` it never saw.  AUC comes from MLlib's evaluator;
+    the top-decile lift uses an approximate 90th-percentile score cut-off
+    (distributed quantile sketch), not a global sort.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    a = as_of_literal(as_of)
+    mid = a - dt.timedelta(days=HORIZON_DAYS)
+    start = a - dt.timedelta(days=2 * HORIZON_DAYS)
+    model = fit(training_set(spark, raw_dir, start, mid))
+    test = training_set(spark, raw_dir, mid, a)
+    scored = model.transform(test).withColumn("p", vector_to_array("probability")[1]).select("label", "p",
+                                                                                              "rawPrediction")
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    cut = scored.approxQuantile("p", [0.9], 0.001)[0]
+    return scored.agg(
+        F.lit(start.isoformat(sep=" ")).alias("train_as_of"),
+        F.lit(mid.isoformat(sep=" ")).alias("test_as_of"),
+        F.count(F.lit(1)).alias("test_holders"),
+        F.avg("label").alias("churn_rate"),
+        F.lit(float(auc)).alias("auc"),
+        (F.avg(F.when(F.col("p") >= F.lit(cut), F.col("label"))) / F.avg("label")).alias("top_decile_lift"),
+    )

@@ -25,3 +25,9 @@ def test_scores_every_live_holder(spark, sf01):
     live = build.retention(spark, sf01).filter(F.col("customer_status").isin("Active", "Inactive")).count()
     assert scored.count() == live
     assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_out_of_time_evaluation(spark, data_root):
+    row = churn_model.churn_model_evaluation(spark, f"{data_root}/sf0.1").first()
+    assert row.test_holders > 0 and 0 < row.churn_rate < 1
+    assert row.auc > 0.7 and row.top_decile_lift > 1.5
