@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keepwell.functions.exprs import as_of_literal
@@ -124,16 +125,18 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
 
     ``source`` is either a DataFrame already holding R (returned as is) or a
     folder of raw tables; a folder is built once per application and as-of
-    moment, stored under the checkpoint folder and read back partitioned by
-    status, so report filters on status prune whole partitions.
+    moment, stored under the checkpoint folder (partitioned by status) and
+    kept in executor memory for the session's reports.
     """
     if isinstance(source, DataFrame):
         return source
     a = as_of_literal(as_of)
     key = (spark.sparkContext.applicationId, os.path.abspath(source), a)
     if key not in _BUILT:
-        _BUILT[key] = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
-                                             report=False, with_state=False)
+        stored = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
+                                       report=False, with_state=False)
+        # one row per holder: pinned for the session's reports; a lost block is re-read from the stored files
+        _BUILT[key] = stored.persist(StorageLevel.MEMORY_AND_DISK)
     return _BUILT[key]
 
 
