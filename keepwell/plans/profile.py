@@ -36,23 +36,29 @@ def exit_type_breakdown(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def data_profile_report(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """The four profile parts in one long table (section, label, customers, pct).
+    """The four profile parts in one long table (section, label, customers, pct), in report order.
 
-    Signal shares are over live (not churned) holders.
+    Sections come in the order status, risk_level, exit_type, signal; rows
+    within a section keep that part's own order.  Signal shares are over live
+    (not churned) holders.
     """
     r = retention(spark, source, as_of)
+    none_l, none_d = F.lit(None).cast("long"), F.lit(None).cast("double")
     st = status_breakdown(spark, r).select(
-        F.lit("status").alias("section"), F.col("customer_status").alias("label"), "customers", "pct")
+        F.lit(1).alias("s"), status_rank().alias("o"), F.lit("status").alias("section"),
+        F.col("customer_status").alias("label"), "customers", "pct")
     rl = risk_level_breakdown(spark, r).select(
-        F.lit("risk_level").alias("section"), F.col("risk_level").alias("label"), "customers",
-        F.lit(None).cast("double").alias("pct"))
+        F.lit(2).alias("s"), (-F.col("customers")).alias("o"), F.lit("risk_level").alias("section"),
+        F.col("risk_level").alias("label"), "customers", none_d.alias("pct"))
     ex = exit_type_breakdown(spark, r).select(
-        F.lit("exit_type").alias("section"), F.col("exit_type").alias("label"), "customers",
-        F.lit(None).cast("double").alias("pct"))
+        F.lit(3).alias("s"), (-F.col("customers")).alias("o"), F.lit("exit_type").alias("section"),
+        F.col("exit_type").alias("label"), "customers", none_d.alias("pct"))
     sg = signals_long(signal_shares(r.filter(F.col("customer_status") != "Churned"))).select(
-        F.lit("signal").alias("section"), F.col("signal").alias("label"),
-        F.lit(None).cast("long").alias("customers"), F.col("pct_customers").alias("pct"))
-    return st.unionByName(rl).unionByName(ex).unionByName(sg)
+        F.lit(4).alias("s"), F.col("pct_customers").alias("o"), F.lit("signal").alias("section"),
+        F.col("signal").alias("label"), none_l.alias("customers"), F.col("pct_customers").alias("pct"))
+    parts = [p.withColumn("o", F.col("o").cast("double")) for p in (st, rl, ex, sg)]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return out.orderBy("s", F.col("o").asc_nulls_last(), "label").drop("s", "o")
 
 
 # Reference SQL (DuckDB, over the ``customers`` CTE).
