@@ -22,6 +22,7 @@ from keepwell.session import configure
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job name and arguments and run the job."""
     p = argparse.ArgumentParser(prog="keepwell")
     sub = p.add_subparsers(dest="job", required=True)
     b = sub.add_parser("build")

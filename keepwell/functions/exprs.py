@@ -91,6 +91,7 @@ def risk_order_rank() -> Column:
 
 
 def status_rank() -> Column:
+    """Sort rank of the status: Active, Inactive, Churned."""
     s = F.col("customer_status")
     return F.when(s == "Active", 1).when(s == "Inactive", 2).when(s == "Churned", 3).otherwise(4)
 

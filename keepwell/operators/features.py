@@ -86,6 +86,7 @@ def txn_activity_agg(daily: DataFrame) -> DataFrame:
 
 
 def finish_txn_activity(df: DataFrame) -> DataFrame:
+    """Defaults for holders without own transactions: 9999 days, 0 counts."""
     return df.withColumns({
         "days_since_txn": F.coalesce("days_since_txn", F.lit(NO_DAYS)).cast("long"),
         "num_txn_3m": F.coalesce("num_txn_3m", F.lit(0)).cast("long"),
@@ -110,6 +111,7 @@ def _monthly(total: str) -> Column:
 
 
 def finish_cash_flows(df: DataFrame) -> DataFrame:
+    """Monthly averages from the twelve-month totals (0 without transactions)."""
     return (df.withColumn("avg_monthly_credits", _monthly("credit_12m"))
             .withColumn("avg_monthly_debits", _monthly("debit_12m"))
             .drop("credit_12m", "debit_12m"))
@@ -202,10 +204,12 @@ def account_low_balance(daily: DataFrame, accounts: DataFrame, as_of: dt.datetim
 
 
 def holder_low_balance_agg(per_account: DataFrame) -> DataFrame:
+    """Per holder, the largest low-balance day count over its accounts."""
     return per_account.groupBy("holder_id").agg(F.max("low_balance_days").alias("low_balance_days"))
 
 
 def finish_low_balance(df: DataFrame) -> DataFrame:
+    """0 low-balance days for holders without accounts."""
     return df.withColumn("low_balance_days", F.coalesce("low_balance_days", F.lit(0)).cast("long"))
 
 
@@ -236,6 +240,7 @@ def deposits_agg(accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def finish_deposits(df: DataFrame) -> DataFrame:
+    """Primary account type, balance, open count, closure and maturing flags from the deposit aggregate."""
     acct_type = F.coalesce(F.col("open_pick.t"), F.col("closed_pick.t"))
     n_all = F.coalesce("n_all", F.lit(0))
     n_open = F.coalesce("num_accounts", F.lit(0))
@@ -253,6 +258,7 @@ def finish_deposits(df: DataFrame) -> DataFrame:
 
 
 def products_agg(holdings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Open loan total and investment / card presence per holder."""
     a = ts_lit(as_of)
     is_open = (F.col("opened_at") <= a) & (F.col("closed_at").isNull() | (F.col("closed_at") > a))
     p = F.col("product")
@@ -264,6 +270,7 @@ def products_agg(holdings: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def finish_products(df: DataFrame) -> DataFrame:
+    """Loan amount and flags with defaults, and the product count (the deposit counts as one)."""
     loan = F.coalesce(F.col("loan_sum"), F.lit(0))
     return (df.withColumn("loan_outstanding", loan.cast("double"))
             .withColumn("has_loan", flag(loan > 0))
@@ -286,6 +293,7 @@ def login_agg(logins: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def finish_login(df: DataFrame) -> DataFrame:
+    """9999 days for holders without a successful login, and the digital-activity flag."""
     d = F.coalesce(F.col("days_since_login"), F.lit(NO_DAYS)).cast("long")
     return df.withColumn("days_since_login", d).withColumn("digital_banking_active", flag(d < 60))
 
@@ -299,6 +307,7 @@ def nps_agg(surveys: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def complaints_agg(complaints: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Complaints open at the as-of moment per holder."""
     a = ts_lit(as_of)
     unresolved = (F.col("opened_at") <= a) & (F.col("resolved_at").isNull() | (F.col("resolved_at") > a))
     return (complaints.filter(unresolved).groupBy("holder_id")
@@ -306,6 +315,7 @@ def complaints_agg(complaints: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def finish_complaints(df: DataFrame) -> DataFrame:
+    """0 complaints for holders without any."""
     return df.withColumn("complaint_count", F.coalesce("complaint_count", F.lit(0)).cast("long"))
 
 
@@ -357,6 +367,7 @@ def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
 
 
 def holder_profile(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: display id, age, gender, segment, home branch name and tenure."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return profile(raw.holders, raw.branches, a).select(
@@ -364,6 +375,7 @@ def holder_profile(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
 
 
 def holder_txn_activity(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: own-transaction recency, 3/6/12-month counts and days since a branch transaction."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
@@ -372,6 +384,7 @@ def holder_txn_activity(spark: SparkSession, raw_dir: str, as_of=None) -> DataFr
 
 
 def holder_cash_flows(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: average monthly credits and debits over the last twelve months."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
@@ -380,6 +393,7 @@ def holder_cash_flows(spark: SparkSession, raw_dir: str, as_of=None) -> DataFram
 
 
 def holder_deposits(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: primary account type, open balance and count, closure and maturing-deposit flags."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return finish_deposits(_per_holder(raw, deposits_agg(raw.deposit_accounts, a))).select(
@@ -387,6 +401,7 @@ def holder_deposits(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
 
 
 def holder_products(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: loan, investment and card holdings, loan outstanding and product count."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return finish_products(_per_holder(raw, products_agg(raw.holdings, a))).select(
@@ -394,6 +409,7 @@ def holder_products(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
 
 
 def holder_open_complaints(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: complaints still unresolved at the as-of moment."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return finish_complaints(_per_holder(raw, complaints_agg(raw.complaints, a))).select(
@@ -401,6 +417,7 @@ def holder_open_complaints(spark: SparkSession, raw_dir: str, as_of=None) -> Dat
 
 
 def holder_digital_engagement(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: days since the last successful login and the digital-activity flag."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return finish_login(_per_holder(raw, login_agg(raw.logins, a))).select(
@@ -408,12 +425,14 @@ def holder_digital_engagement(spark: SparkSession, raw_dir: str, as_of=None) ->
 
 
 def holder_latest_nps(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: the most recent recommend score."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     return _per_holder(raw, nps_agg(raw.surveys, a)).select("holder_id", "nps_score")
 
 
 def holder_salary_diversion(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per holder: whether salary credits that used to arrive have stopped (Savings/Current only)."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
@@ -422,6 +441,7 @@ def holder_salary_diversion(spark: SparkSession, raw_dir: str, as_of=None) -> Da
 
 
 def account_low_balance_days(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Per deposit account: days of the last year whose rebuilt end-of-day balance was under the minimum."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)

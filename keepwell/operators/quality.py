@@ -54,6 +54,7 @@ def clean_account_txns(spark: SparkSession, raw_dir: str, out_dir: str | None =
 
 
 def quarantined_txns(spark: SparkSession, path: str) -> DataFrame:
+    """Read a quarantine folder written by :func:`clean_account_txns`."""
     schema = T.StructType(list(ACCOUNT_TXNS.fields) + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 

@@ -16,6 +16,7 @@ from keepwell.sources.schemas import SIGNAL_COLUMNS
 
 
 def churned() -> Column:
+    """A holder has left: every deposit account closed, or no own transaction for 366 days or more."""
     return (F.col("account_closed") == 1) | (F.col("days_since_txn") >= 366)
 
 

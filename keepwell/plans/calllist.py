@@ -62,6 +62,7 @@ def top_action() -> Column:
 
 
 def risk_badge() -> Column:
+    """Display badge of the risk level."""
     r = F.col("risk_level")
     expr = F.lit(None).cast("string")
     for level, badge in reversed(list(RISK_BADGES.items())):
@@ -126,6 +127,7 @@ def display_table(lst: DataFrame, extra: list | None = None) -> DataFrame:
 
 
 def export_file_name(branch: str) -> str:
+    """File name of a branch's call-list export (blanks become '_')."""
     return f"action_list_{branch.replace(' ', '_')}.csv"
 
 

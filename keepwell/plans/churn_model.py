@@ -54,6 +54,7 @@ def training_set(spark: SparkSession, raw_dir: str, train_as_of, as_of) -> DataF
 
 
 def fit(train: DataFrame) -> PipelineModel:
+    """Fit the scaling + logistic-regression pipeline on a training set with a ``label`` column."""
     cols = FEATURES + ["nps", "nps_missing", "txn_recency"]
     stages = [VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
               StandardScaler(inputCol="raw_features", outputCol="features"),

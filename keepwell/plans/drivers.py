@@ -19,6 +19,7 @@ ALL = "All"
 
 
 def scope(spark: SparkSession, source, segment: str = ALL, branch: str = ALL, as_of=None) -> DataFrame:
+    """Live holders, narrowed to one segment and one branch unless 'All'."""
     rows = retention(spark, source, as_of).filter(is_live())
     if segment != ALL:
         rows = rows.filter(F.col("segment") == F.lit(segment))
@@ -60,6 +61,7 @@ NPS_BANDS = ["Detractor (≤30)", "Passive (31–70)", "Promoter (>70)", "Unknow
 
 
 def nps_band() -> Column:
+    """Recommend-score band label of a holder ('Unknown' without a score)."""
     s = F.col("nps_score")
     return (F.when(s.isNull(), NPS_BANDS[3]).when(s <= 30, NPS_BANDS[0])
             .when(s <= 70, NPS_BANDS[1]).otherwise(NPS_BANDS[2]))
@@ -88,6 +90,7 @@ COMPLAINT_BANDS = ["0", "1", "2", "3+"]
 
 
 def complaint_band() -> Column:
+    """Open-complaint band label: '0', '1', '2' or '3+'."""
     c = F.col("complaint_count")
     return F.when(c >= 3, "3+").otherwise(c.cast("string"))
 

@@ -24,6 +24,7 @@ MONEY = "decimal(38,2)"
 
 
 def live(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Active and Inactive holders of the retention table."""
     return retention(spark, source, as_of).filter(is_live())
 
 
@@ -71,10 +72,12 @@ def at_risk_by(spark: SparkSession, source, key: str, order_by_count: bool = Fal
 
 
 def at_risk_by_segment(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """At-risk count, total and at-risk % of live holders per segment, highest share first."""
     return at_risk_by(spark, source, "segment", as_of=as_of)
 
 
 def at_risk_by_account_type(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """At-risk count, total and at-risk % of live holders per primary account type."""
     return at_risk_by(spark, source, "account_type", as_of=as_of)
 
 
@@ -140,6 +143,7 @@ def signal_frequency(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def signal_frequency_long(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """The seven signal shares as (signal, pct_customers) rows, ascending."""
     return signals_long(signal_frequency(spark, source, as_of))
 
 

@@ -24,12 +24,14 @@ def status_breakdown(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def risk_level_breakdown(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Live holders per risk level after a build, most frequent first."""
     return (retention(spark, source, as_of).filter(F.col("customer_status") != "Churned")
             .groupBy("risk_level").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(F.col("customers").desc(), "risk_level"))
 
 
 def exit_type_breakdown(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Churned holders per exit reason after a build, most frequent first."""
     return (retention(spark, source, as_of).filter(F.col("customer_status") == "Churned")
             .groupBy("exit_type").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(F.col("customers").desc(), "exit_type"))

@@ -53,6 +53,7 @@ def hni_balance_by_risk(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def churned_with_loan(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Churned holders who still owe on a loan, largest loan first (capped at 200)."""
     rows = _r(spark, source, as_of).filter((F.col("customer_status") == "Churned") & (F.col("has_loan") == 1))
     return (rows.orderBy(F.col("loan_outstanding").desc(), "customer_id", "holder_id").limit(CAP)
             .select("customer_id", "branch", "segment", "exit_type", "exit_week",
@@ -60,12 +61,14 @@ def churned_with_loan(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def inactive_per_segment(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Inactive holders per segment, most first."""
     return (_r(spark, source, as_of).filter(F.col("customer_status") == "Inactive").groupBy("segment")
             .agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(F.col("customers").desc(), F.col("segment").asc_nulls_last()))
 
 
 def top_high_risk_loans(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` High-risk holders with the largest loan outstanding."""
     rows = _r(spark, source, as_of).filter(F.col("risk_level") == "High")
     return (rows.orderBy(F.col("loan_outstanding").desc(), "customer_id", "holder_id").limit(k)
             .select("customer_id", "branch", "segment", round_money("loan_outstanding").alias("loan_outstanding"),
@@ -73,6 +76,7 @@ def top_high_risk_loans(spark: SparkSession, source, k: int = 10, as_of=None) ->
 
 
 def attrition_rate_by_account_type(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Share of churned holders per primary account type, over every holder."""
     n = F.count(F.lit(1))
     return (_r(spark, source, as_of).groupBy("account_type")
             .agg(n.alias("customers"), pct_of(F.sum("attrition_flag"), n).alias("attrition_rate"))
@@ -89,6 +93,7 @@ def active_with_many_complaints(spark: SparkSession, source, n: int = 4, as_of=N
 
 def high_risk_large_loans_in_branch(spark: SparkSession, source, branch: str | None = None, x: float = 10000,
                                     as_of=None) -> DataFrame:
+    """Live High-risk holders of a branch (every branch when None) owing more than ``x`` on loans."""
     rows = _r(spark, source, as_of).filter(is_live() & (F.col("risk_level") == "High")
                                            & (F.col("loan_outstanding") > F.lit(x)))
     rows = _in_branch(rows, branch)
@@ -98,6 +103,7 @@ def high_risk_large_loans_in_branch(spark: SparkSession, source, branch: str | N
 
 
 def inactive_sme_high_balance(spark: SparkSession, source, x: float = 50000, as_of=None) -> DataFrame:
+    """Inactive SME holders with more than ``x`` on deposit, largest first."""
     rows = _r(spark, source, as_of).filter((F.col("customer_status") == "Inactive") & (F.col("segment") == "SME")
                                            & (F.col("balance") > F.lit(x)))
     return (rows.orderBy(F.col("balance").desc(), "customer_id", "holder_id").limit(CAP)
@@ -106,6 +112,7 @@ def inactive_sme_high_balance(spark: SparkSession, source, x: float = 50000, as_
 
 
 def top_at_risk_hni_loans(spark: SparkSession, source, k: int = 10, as_of=None) -> DataFrame:
+    """The ``k`` at-risk HNI holders with the largest loan outstanding."""
     rows = _r(spark, source, as_of).filter((F.col("segment") == "HNI") & is_at_risk())
     return (rows.orderBy(F.col("loan_outstanding").desc(), "customer_id", "holder_id").limit(k)
             .select("customer_id", "branch", "segment", round_money("balance").alias("balance"),
@@ -113,6 +120,7 @@ def top_at_risk_hni_loans(spark: SparkSession, source, k: int = 10, as_of=None)
 
 
 def branch_highest_risk_rate(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """The branch with the highest at-risk share of its live holders."""
     g = (_r(spark, source, as_of).filter(is_live()).groupBy("branch")
          .agg(F.count(F.when(is_at_risk(), 1)).alias("at_risk"), F.count(F.lit(1)).alias("total"))
          .withColumn("risk_pct", pct_of(F.col("at_risk"), F.col("total"))))
@@ -121,12 +129,14 @@ def branch_highest_risk_rate(spark: SparkSession, source, as_of=None) -> DataFra
 
 
 def high_risk_per_branch(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """High-risk holders per branch, most first."""
     return (_r(spark, source, as_of).filter(F.col("risk_level") == "High").groupBy("branch")
             .agg(F.count(F.lit(1)).alias("high_risk"))
             .orderBy(F.col("high_risk").desc(), F.col("branch").asc_nulls_last()))
 
 
 def balance_by_risk_and_segment(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Mean balance and holder count per (risk level, segment), churned holders included."""
     n = F.count(F.lit(1))
     return (_r(spark, source, as_of).groupBy("risk_level", "segment")
             .agg(mean_rounded(F.sum(F.col("balance").cast("decimal(38,2)")), n, 0).alias("avg_balance"),
@@ -135,12 +145,14 @@ def balance_by_risk_and_segment(spark: SparkSession, source, as_of=None) -> Data
 
 
 def active_salary_diverted_count(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """How many Active holders have their salary diverted."""
     return _r(spark, source, as_of).agg(
         F.count(F.when((F.col("salary_diverted") == 1) & (F.col("customer_status") == "Active"), 1))
         .alias("customers"))
 
 
 def inactive_fd_maturing_share(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Inactive holders and the share of them with a fixed deposit maturing within 30 days."""
     n = F.count(F.lit(1))
     return (_r(spark, source, as_of).filter(F.col("customer_status") == "Inactive")
             .agg(n.alias("inactive"), pct_of(F.sum("sig_fd_maturing"), n).alias("fd_maturing_pct")))
@@ -154,6 +166,7 @@ def recent_salary_diversion_exits(spark: SparkSession, source, as_of=None) -> Da
 
 
 def exits_with_many_signals(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Churned holders who carried three or more warning signals, most signals first."""
     rows = _r(spark, source, as_of).filter((F.col("customer_status") == "Churned")
                                            & (F.col("risk_signal_count") >= 3))
     return (rows.orderBy(F.col("risk_signal_count").desc(), "customer_id", "holder_id").limit(CAP)

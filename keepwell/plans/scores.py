@@ -17,15 +17,18 @@ def retention_rules(spark: SparkSession, source, as_of=None) -> DataFrame:
 
 
 def holder_exit_week(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Per holder, the week of the trailing year in which a churned holder left (0 otherwise)."""
     return retention(spark, source, as_of).select("holder_id", "exit_week")
 
 
 def closure_propensity_score(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Per holder, the rule-based propensity to close the account."""
     return retention(spark, source, as_of).select("holder_id", "customer_id",
                                                   closure_score().alias("closure_score"))
 
 
 def non_renewal_propensity(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Per holder, the propensity that a single-product FD/RD is not renewed (null otherwise)."""
     return retention(spark, source, as_of).select("holder_id", "customer_id",
                                                   non_renewal_score().alias("non_renewal_score"))
 

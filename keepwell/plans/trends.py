@@ -18,6 +18,7 @@ WINDOWS = (4, 8, 13, 26, 52)
 
 
 def churned_in(spark: SparkSession, source, weeks: int = 13, as_of=None) -> DataFrame:
+    """Churned holders whose exit week falls in the trailing ``weeks``."""
     if int(weeks) not in WINDOWS:
         raise ValueError(f"weeks must be one of {WINDOWS}, got {weeks}")
     return retention(spark, source, as_of).filter(in_churn_window(int(weeks)))
@@ -33,21 +34,25 @@ def weekly_churn(spark: SparkSession, source, weeks: int = 13, as_of=None) -> Da
 
 
 def weekly_churn_by_exit_type(spark: SparkSession, source, weeks: int = 13, as_of=None) -> DataFrame:
+    """Churned holders per exit week and exit reason; missing pairs are absent."""
     return (_count(churned_in(spark, source, weeks, as_of), "exit_week", "exit_type")
             .orderBy("exit_week", F.col("exit_type").asc_nulls_last()))
 
 
 def weekly_churn_by_segment(spark: SparkSession, source, weeks: int = 13, as_of=None) -> DataFrame:
+    """Churned holders per exit week and segment; missing pairs are absent."""
     return (_count(churned_in(spark, source, weeks, as_of), "exit_week", "segment")
             .orderBy("exit_week", F.col("segment").asc_nulls_last()))
 
 
 def churn_by_branch(spark: SparkSession, source, weeks: int = 13, as_of=None) -> DataFrame:
+    """Churned holders per branch over the window, most first."""
     return (_count(churned_in(spark, source, weeks, as_of), "branch")
             .orderBy(F.col("churned").desc(), F.col("branch").asc_nulls_last()))
 
 
 def churn_by_exit_type(spark: SparkSession, source, weeks: int = 13, as_of=None) -> DataFrame:
+    """Churned holders per exit reason over the window, most first."""
     return (_count(churned_in(spark, source, weeks, as_of), "exit_type")
             .orderBy(F.col("churned").desc(), F.col("exit_type").asc_nulls_last()))
 

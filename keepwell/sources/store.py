@@ -34,11 +34,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -46,6 +48,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder within one file system."""
     fs, ps = _fs(spark, src)
     _, pd = _fs(spark, dst)
     if not fs.rename(ps, pd):
@@ -59,6 +62,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def files_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``."""
     fs, p = _fs(spark, path)
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile())
 
@@ -79,6 +83,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_version_name() -> str:
+    """A fresh, time-ordered version folder name."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"build-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -137,6 +142,7 @@ def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv:
 
 
 def read_retention_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored retention table version with its declared schema."""
     return spark.read.schema(RETENTION).parquet(path).select(RETENTION_NAMES)
 
 

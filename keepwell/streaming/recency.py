@@ -143,6 +143,7 @@ def login_recency_stream(spark: SparkSession, feed_dir: str, out_dir: str, check
 
 
 def current_login_recency(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+    """The login stream's result for every holder (9999 days and inactive without a login)."""
     holders = RawTables(spark, raw_dir).holders.select("holder_id")
     cur = current_rows(spark, out_dir, ["days_since_login"])
     d = F.coalesce(F.col("days_since_login") if cur is not None else F.lit(None), F.lit(NO_DAYS)).cast("long")
