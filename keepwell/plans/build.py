@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -114,9 +115,14 @@ def export_retention_csv(spark: SparkSession, source, out_dir: str | None = None
 _BUILT: dict[tuple, DataFrame] = {}
 
 
+def _source_key(raw_dir: str) -> str:
+    """A stable name for a source folder; URIs (hdfs://, s3a://) are kept as they are."""
+    return raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
+
+
 def default_table_dir(spark: SparkSession, raw_dir: str) -> str:
     """Per-source folder for stored retention tables under the checkpoint folder."""
-    tag = os.path.abspath(raw_dir).strip("/").replace("/", "_").replace(".", "_")
+    tag = re.sub(r"[^A-Za-z0-9]+", "_", _source_key(raw_dir)).strip("_")
     return f"{store.work_root(spark)}/keepwell-retention/{tag}"
 
 
@@ -131,7 +137,7 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     a = as_of_literal(as_of)
-    key = (spark.sparkContext.applicationId, os.path.abspath(source), a)
+    key = (spark.sparkContext.applicationId, _source_key(source), a)
     if key not in _BUILT:
         stored = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
                                        report=False, with_state=False)
