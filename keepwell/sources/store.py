@@ -55,6 +55,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this process created itself in this run."""
     fs, p = _fs(spark, path)
