@@ -36,3 +36,29 @@ def test_round_money(spark):
     row = spark.range(1).select(round_money(F.lit(2.5)).alias("a"), round_money(F.lit(-12000.5)).alias("b"),
                                 round_money(F.lit(1234567.49)).alias("c")).first()
     assert (row.a, row.b, row.c) == (3.0, -12001.0, 1234567.0)
+
+
+def test_round_ratio_matches_decimal_half_up(spark):
+    """Random exact ratios, including many that sit exactly on a half, against Python's Decimal."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from keepwell.functions.exprs import round_ratio
+
+    cases = []
+
+    @settings(max_examples=300, derandomize=True)
+    @given(st.integers(-10**9, 10**9), st.integers(1, 10**6), st.integers(0, 2), st.sampled_from([1, 100]))
+    def collect(num, den, digits, scale):
+        cases.append((num, den, digits, scale))
+
+    collect()
+    cases += [(2 * k + 1, 2, d, 1) for k in range(-5, 5) for d in (0, 1)]  # exact halves
+    df = spark.createDataFrame([(i, n, d) for i, (n, d, _, _) in enumerate(cases)], "i long, n long, d long")
+    cols = [round_ratio(F.col("n"), F.col("d"), dg, sc).alias(f"r{dg}_{sc}") for dg in (0, 1, 2) for sc in (1, 100)]
+    got = {r.i: r for r in df.select("i", *cols).collect()}
+    for i, (n, d, dg, sc) in enumerate(cases):
+        exact = (Decimal(n) * sc / Decimal(d)).quantize(Decimal(1).scaleb(-dg), rounding=ROUND_HALF_UP)
+        assert got[i][f"r{dg}_{sc}"] == float(exact), (n, d, dg, sc)
