@@ -72,19 +72,6 @@ def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
             .withColumn("ago", days_ago("posted_date", as_of)))
 
 
-def txn_activity_agg(daily: DataFrame) -> DataFrame:
-    """Recency and windowed counts of own transactions, and branch recency."""
-    ago = F.col("ago")
-    own = F.col("own_n")
-    return daily.groupBy("holder_id").agg(
-        F.min(F.when(own > 0, ago)).alias("days_since_txn"),
-        F.sum(F.when(ago <= 91, own).otherwise(0)).alias("num_txn_3m"),
-        F.sum(F.when(ago <= 182, own).otherwise(0)).alias("num_txn_6m"),
-        F.sum(F.when(ago <= 365, own).otherwise(0)).alias("num_txn_12m"),
-        F.min(F.when(F.col("branch_n") > 0, ago)).alias("last_branch_visit_days"),
-    )
-
-
 def finish_txn_activity(df: DataFrame) -> DataFrame:
     """Defaults for holders without own transactions: 9999 days, 0 counts."""
     return df.withColumns({
@@ -96,15 +83,6 @@ def finish_txn_activity(df: DataFrame) -> DataFrame:
     })
 
 
-def cash_flow_agg(daily: DataFrame) -> DataFrame:
-    """Exact twelve-month credit and debit totals per holder."""
-    in_year = F.col("ago") <= 365
-    return daily.groupBy("holder_id").agg(
-        F.sum(F.when(in_year, F.col("credit"))).alias("credit_12m"),
-        F.sum(F.when(in_year, F.col("debit"))).alias("debit_12m"),
-    )
-
-
 def _monthly(total: str) -> Column:
     # exact decimal sum / 12, rounded half up at two decimals (decimal round is HALF_UP)
     return F.round(F.coalesce(F.col(total), F.lit(0)).cast("decimal(38,2)") / F.lit(12), 2).cast("double")
@@ -117,18 +95,14 @@ def finish_cash_flows(df: DataFrame) -> DataFrame:
             .drop("credit_12m", "debit_12m"))
 
 
-def salary_agg(daily: DataFrame) -> DataFrame:
-    """Whether salary credits arrived 91-365 days back and within the last 90 days."""
-    ago = F.col("ago")
-    sal = F.col("salary_n") > 0
-    return daily.groupBy("holder_id").agg(
-        F.max(flag(sal & (ago >= 91) & (ago <= 365))).alias("salary_before"),
-        F.max(flag(sal & (ago <= 90))).alias("salary_recent"),
-    )
-
-
 def holder_txn_agg(daily: DataFrame) -> DataFrame:
-    """Activity, cash-flow and salary aggregates in one pass (one shuffle) over the daily grain."""
+    """Activity, cash-flow and salary aggregates in one pass (one shuffle) over the daily grain.
+
+    Own-transaction recency and 3/6/12-month counts, branch recency, exact
+    twelve-month credit and debit totals, and whether salary credits arrived
+    91-365 days back and within the last 90 days.  A caller that needs only
+    some of them gets the others pruned from the plan.
+    """
     ago = F.col("ago")
     own = F.col("own_n")
     in_year = ago <= 365
@@ -379,7 +353,7 @@ def holder_txn_activity(spark: SparkSession, raw_dir: str, as_of=None) -> DataFr
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
-    return finish_txn_activity(_per_holder(raw, txn_activity_agg(daily))).select(
+    return finish_txn_activity(_per_holder(raw, holder_txn_agg(daily))).select(
         "holder_id", "days_since_txn", "num_txn_3m", "num_txn_6m", "num_txn_12m", "last_branch_visit_days")
 
 
@@ -388,7 +362,7 @@ def holder_cash_flows(spark: SparkSession, raw_dir: str, as_of=None) -> DataFram
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
-    return finish_cash_flows(_per_holder(raw, cash_flow_agg(daily))).select(
+    return finish_cash_flows(_per_holder(raw, holder_txn_agg(daily))).select(
         "holder_id", "avg_monthly_credits", "avg_monthly_debits")
 
 
@@ -437,7 +411,7 @@ def holder_salary_diversion(spark: SparkSession, raw_dir: str, as_of=None) -> Da
     raw = _raw(spark, raw_dir)
     daily = daily_activity(valid_txns(raw, a), a)
     dep = finish_deposits(_per_holder(raw, deposits_agg(raw.deposit_accounts, a)))
-    return finish_salary(dep.join(salary_agg(daily), "holder_id", "left")).select("holder_id", "salary_diverted")
+    return finish_salary(dep.join(holder_txn_agg(daily), "holder_id", "left")).select("holder_id", "salary_diverted")
 
 
 def account_low_balance_days(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
