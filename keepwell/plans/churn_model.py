@@ -58,7 +58,8 @@ def fit(train: DataFrame) -> PipelineModel:
     cols = FEATURES + ["nps", "nps_missing", "txn_recency"]
     stages = [VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
               StandardScaler(inputCol="raw_features", outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+                                 family="binomial")]
     return Pipeline(stages=stages).fit(train)
 
 
