@@ -88,13 +88,16 @@ def load_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | Non
                          as_of=None) -> DataFrame:
     """Open the stored retention table (CSV copy as fallback) for the reports.
 
-    When ``table_dir`` holds no build yet, one is made from ``raw_dir`` first.
-    The rows are registered as the ``customers`` view.
+    A named ``table_dir`` without a stored build fails with ``FileNotFoundError``
+    naming the paths looked at.  Without ``table_dir`` the per-source default
+    folder is used, and built from ``raw_dir`` the first time.  The rows are
+    registered as the ``customers`` view.
     """
-    table_dir = table_dir or default_table_dir(spark, raw_dir)
-    if (store.latest_version(spark, f"{table_dir}/{store.PARQUET}") is None
-            and store.latest_version(spark, f"{table_dir}/{store.CSV}") is None):
-        build_retention_table(spark, raw_dir, table_dir, as_of, report=False)
+    if table_dir is None:
+        table_dir = default_table_dir(spark, raw_dir)
+        if (store.latest_version(spark, f"{table_dir}/{store.PARQUET}") is None
+                and store.latest_version(spark, f"{table_dir}/{store.CSV}") is None):
+            build_retention_table(spark, raw_dir, table_dir, as_of, report=False)
     return store.load_retention(spark, table_dir)
 
 

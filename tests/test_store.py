@@ -68,3 +68,9 @@ def test_build_writes_partitioned_table_and_csv(spark, sf001, tmp_path):
 def test_export_reads_back_equal(spark, odd, tmp_path):
     back = build.export_retention_csv(spark, odd, str(tmp_path / "export"))
     assert back.count() == build.retention(spark, odd).count()
+
+
+def test_named_empty_table_folder_fails_clearly(spark, sf001, tmp_path):
+    missing = str(tmp_path / "nothing-here")
+    with pytest.raises(FileNotFoundError, match="nothing-here"):
+        build.load_retention_table(spark, sf001, missing)
