@@ -25,8 +25,13 @@ def _long(panel: str, df: DataFrame, key_cols: list[str], value_cols: list[str])
 
 
 def cached(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """The retention table pinned in executor memory (spilling to disk) for one report run."""
-    return retention(spark, source, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    """The retention table pinned in executor memory (spilling to disk) for the report run.
+
+    A table built in this session is pinned already; a table passed in is
+    pinned here and stays pinned until the caller unpersists it.
+    """
+    r = retention(spark, source, as_of)
+    return r if r.is_cached else r.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def overview_report(spark: SparkSession, source, as_of=None) -> DataFrame:
