@@ -14,6 +14,9 @@ Each job is a Structured Streaming query over a folder the feed lands in:
   one-year window instead of growing with the whole feed.
 * No watermark drops late rows: postings booked up to months after posting
   still count.
+* Streaming deduplication has no map-side combine: within one micro-batch,
+  all copies of one transaction meet in one task.  ``max_files_per_trigger``
+  bounds a batch, and with it that task.
 * Each micro-batch appends the changed holders' current values to an upsert
   log, one folder per batch (a replayed batch writes identical rows again);
   :func:`current_rows` reads the newest value per holder, starting from the
