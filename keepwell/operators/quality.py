@@ -1,8 +1,9 @@
 """Data-quality jobs run before a build: feed cleaning with quarantine, and key checks.
 
-Both avoid joining the transaction feed on a skewed key where they can: key
-checks aggregate the feed per referenced id first (a hot holder becomes one
-partial row per task) and only then compare the id list with the dimension.
+Neither sends a hot key to one task: key checks aggregate the feed per
+referenced id first (a hot holder becomes one partial row per task) and only
+then compare the id list with the dimension; feed cleaning joins the accounts
+that carry a large share of the feed through a broadcast.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keepwell.functions.skew import split_join
 from keepwell.sources import store
 from keepwell.sources.raw import RawTables, one_copy
 from keepwell.sources.schemas import ACCOUNT_TXNS, RAW_TABLES
@@ -23,12 +25,13 @@ def label_txns(raw: RawTables) -> DataFrame:
 
     Checks in order: null_amount, unknown_account, owner_mismatch,
     booked_before_posted.  Copies of a txn_id are identical, so one is kept
-    before the join; the join on account_id relies on adaptive execution to
-    split the partition of a very busy account.
+    before the join (combining on the map side).  Accounts that carry a large
+    share of the feed are joined through a broadcast of their few account
+    rows, so a very busy account never lands in one task.
     """
     t = one_copy(raw.account_txns, "txn_id")
     acc = raw.deposit_accounts.select("account_id", F.col("holder_id").alias("_owner"), F.lit(True).alias("_known"))
-    j = t.join(acc, "account_id", "left")
+    j = split_join(raw.spark, t, acc, "account_id", "left", key_source=raw.account_txns)
     reason = (F.when(F.col("amount").isNull(), "null_amount")
               .when(F.col("_known").isNull(), "unknown_account")
               .when(F.col("holder_id") != F.col("_owner"), "owner_mismatch")
