@@ -6,8 +6,9 @@ derived from (per holder, account and posting day).  A refresh from A0 to A:
 1. finds the holders whose transactions changed: postings in [A0, A) and rows
    booked at or after A0 (late deliveries, copies included);
 2. re-aggregates the daily grain of those holders only, from their raw rows
-   (a semi-join on the changed-holder list before the deduplication shuffle),
-   and merges it into the stored grain by holder;
+   (a semi-join on the changed-holder list before the deduplication shuffle,
+   with holders that own a large share of the feed joined through a
+   broadcast), and merges it into the stored grain by holder;
 3. re-derives every holder's row from the merged grain and the small
    dimension tables.  Every row must be re-derived: day counts, windows and
    anniversaries move with A for all holders, not just those with new rows;
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwell.functions.exprs import as_of_literal, days_ago, ts_lit
+from keepwell.functions.skew import split_join
 from keepwell.operators import features as ft
 from keepwell.plans import build
 from keepwell.sources import store
@@ -42,7 +44,9 @@ def changed_holders(raw: RawTables, previous_as_of, as_of) -> DataFrame:
 def refreshed_daily(spark: SparkSession, raw: RawTables, state: DataFrame, previous_as_of, as_of) -> DataFrame:
     """The stored daily grain with the changed holders' days re-aggregated at ``as_of``."""
     changed = changed_holders(raw, previous_as_of, as_of)
-    v = ft.valid_txns(raw, as_of).join(changed, "holder_id", "left_semi")
+    # a holder owning a large share of the feed is kept through a broadcast, not a hot task
+    v = split_join(spark, ft.valid_txns(raw, as_of), changed, "holder_id", "left_semi",
+                   key_source=raw.account_txns)
     fresh = ft.daily_activity(v, as_of)
     kept = state.join(changed, "holder_id", "left_anti")
     cols = ["holder_id", "account_id", "posted_date", "own_n", "branch_n", "credit", "debit", "salary_n"]
