@@ -17,3 +17,11 @@ def test_build_then_reports_and_exports(spark, sf001, tmp_path, capsys):
     assert os.listdir(tmp_path / "out") == ["action_list_All.csv"]
     main(["refresh", sf001, table, "--from", "2026-01-01 00:00:00", "--as-of", "2026-01-15 00:00:00"])
     assert store.load_retention(spark, table).count() == store.load_retention(spark, table).select("holder_id").distinct().count()
+
+
+def test_validate_and_clean_jobs(spark, odd, tmp_path, capsys):
+    main(["validate", odd])
+    out = capsys.readouterr().out
+    assert "repeated_id" in out and "account_txns" in out
+    main(["clean", odd, str(tmp_path / "clean")])
+    assert sorted(os.listdir(tmp_path / "clean")) == ["clean_txns", "quarantine_txns"]
