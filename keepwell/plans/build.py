@@ -1,11 +1,12 @@
 """Build the wide per-holder retention table from the raw tables.
 
-Plan shape: one scan of each raw table; one shuffle of the transaction feed by
-``txn_id`` to keep one copy of each transaction, reduced to a daily grain per
-(holder, account, date) that is staged once and shared by the activity, cash
-flow, salary and low-balance features; per-holder aggregates that are all
-hash-partitioned by ``holder_id`` and joined to ``holders``; then the rules as
-column expressions.  The only broadcast is the fixed 24-row branch list.
+Plan shape: one scan of each raw table; the transaction feed is reduced, with
+map-side combining before each of its two shuffles, to one copy per
+transaction and then to a daily grain per (holder, account, date), which is
+staged once and shared by the activity, cash flow, salary and low-balance
+features; per-holder aggregates, all hash-partitioned by ``holder_id``, are
+joined to ``holders``; then the rules as column expressions.  The only
+broadcast is the fixed 24-row branch list.
 """
 
 from __future__ import annotations
