@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,13 @@ def hot_keys(spark: SparkSession, df: DataFrame, key: str, share: float = 1e-3)
     construction, whatever the data.  The counts read only the key column and
     combine on the map side before their shuffle.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = df.count()
+    # per-key counts over the key column alone, pinned while the total and the hot list are read from them
+    counts = (df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     limit = max(1, int(total * share))
-    ids = [r[0] for r in counts.filter(F.col("n") > limit).select(key).collect()]
+    ids = [r[0] for r in counts.filter(F.col(key).isNotNull() & (F.col("n") > limit)).select(key).collect()]
+    counts.unpersist()
     field = df.schema[key]
     return spark.createDataFrame([(i,) for i in ids], f"{key} {field.dataType.simpleString()}")
 
