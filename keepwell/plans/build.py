@@ -159,3 +159,16 @@ RETENTION_COLUMNS_SQL = RETENTION_TABLE_SQL + "\nSELECT " + ", ".join(RETENTION_
 def reference_sql(tail: str) -> str:
     """A report's reference SQL: the retention table CTEs followed by ``tail``."""
     return RETENTION_TABLE_SQL + "\n" + tail
+
+
+def forget(spark: SparkSession, source: str, as_of=None) -> bool:
+    """Release the session's pinned table for ``source`` (it is rebuilt on next use).
+
+    Returns whether a table was held.  The stored files stay where they are.
+    """
+    key = (spark.sparkContext.applicationId, _source_key(source), as_of_literal(as_of))
+    df = _BUILT.pop(key, None)
+    if df is None:
+        return False
+    df.unpersist()
+    return True

@@ -74,3 +74,12 @@ def test_named_empty_table_folder_fails_clearly(spark, sf001, tmp_path):
     missing = str(tmp_path / "nothing-here")
     with pytest.raises(FileNotFoundError, match="nothing-here"):
         build.load_retention_table(spark, sf001, missing)
+
+
+def test_forget_releases_the_session_table(spark, sf001):
+    r = build.retention(spark, sf001)
+    assert r.is_cached
+    assert build.forget(spark, sf001) is True
+    assert not r.is_cached
+    assert build.forget(spark, sf001) is False
+    assert build.retention(spark, sf001).count() == r.count()
