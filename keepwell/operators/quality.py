@@ -133,7 +133,8 @@ def validate_raw_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
     for name in RAW_TABLES:
         part = _table_checks(raw, name)
         out = part if out is None else out.unionByName(part)
-    return out
+    table_order = F.array_position(F.array(*[F.lit(t) for t in RAW_TABLES]), F.col("table_name"))
+    return out.orderBy(table_order, "check")
 
 
 # Reference SQL (DuckDB, over the raw tables).
