@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from keepwell.sources.store import stage
 
-BLANKS = " \t\n\x0b\x0c\r"
+BLANKS, NO_BLANK = "[\\x20\\x09-\\x0D]", "[^\\x20\\x09-\\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 KEEP_FROM = 0.5
 ROUNDS = 15
-#: Marks at the end of words that running text has now and then.
-STOPS = ".,;:?"
-
 
 def _bound(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once per row, also where ``use`` reads it for every element."""
@@ -56,17 +53,14 @@ def _repeated_words(words: Column) -> Column:
 
 def measures(text: Column) -> dict[str, Column]:
     """Counts that the rules look at, for a text that is not null."""
-    plain = F.translate(text, BLANKS[1:], " " * (len(BLANKS) - 1))
-    words = F.filter(F.split(plain, " "), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
-    solid = F.translate(text, BLANKS, "")
+    solid = F.regexp_replace(text, f"{BLANKS}+", "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NO_BLANK))
     return {
-        "words": words,
+        "words": F.array_remove(F.split(text, f"{BLANKS}+"), ""),
         "word_chars": F.length(solid).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_marks": (F.length(text) - F.length(F.translate(text, "!", ""))).cast("long"),
-        "n_stops": (F.length(text) - F.length(F.translate(text, STOPS, ""))).cast("long"),
+        "n_marks": F.length(F.regexp_replace(solid, r"[\p{L}\p{N}]+", "")).cast("long"),
         "n_capitals": F.length(F.regexp_replace(solid, r"\P{Lu}+", "")).cast("long"),
     }
 
@@ -84,15 +78,14 @@ def votes() -> dict[str, Column]:
         "repeats": _vote(F.col("n_repeat_words") * 20 <= n, F.col("n_repeat_words") * 5 >= n),
         "lines": _vote(F.col("n_dup_lines") == 0, F.col("n_dup_lines") >= 3),
         "shouting": _vote(F.col("n_capitals") * 10 <= chars, F.col("n_capitals") * 3 >= chars),
-        "marks": _vote(F.col("n_marks") * 50 <= n, F.col("n_marks") * 5 >= n),
+        "marks": _vote(F.col("n_marks") * 10 <= 3 * n, F.col("n_marks") * 5 >= 2 * n),
         "length": _vote(F.col("n_words") >= 30, F.col("n_words") < 10),
         "word_length": _vote((chars >= 3 * n) & (chars <= 9 * n), (chars < 2 * n) | (chars > 14 * n)),
-        "stops": _vote((F.col("n_stops") * 40 >= n) & (F.col("n_stops") * 2 <= n), F.col("n_stops") > n),
     }
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_MORE = ["n_marks", "n_stops", "n_capitals"]
+_MORE = ["n_marks", "n_capitals"]
 
 
 def _measured(docs: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
@@ -113,8 +106,8 @@ def estimate(patterns: DataFrame, rounds: int = ROUNDS) -> tuple[float, dict[str
     Counts are smoothed by one text in a thousand, so unanimous votes stay finite.
     """
     rules = list(votes())
-    tally = reduce(lambda a, b: a + b, [F.col(f"votes.{r}") for r in rules])
-    good = F.when(tally >= len(rules) - 3, 0.95).when(tally >= 2, 0.6).otherwise(0.05)  # first guess: a clear majority
+    against = reduce(lambda a, b: a + b, [F.when(F.col(f"votes.{r}") == -1, 1).otherwise(0) for r in rules])
+    good = F.when(against == 0, 0.95).when(against == 1, 0.3).otherwise(0.05)  # first guess: good texts have no vote against them
     share, rates = 0.5, {}
     for _ in range(rounds):
         n = F.col("n").cast("double")
