@@ -186,14 +186,19 @@ class Tokenizer:
         return text(ids)
 
 
+def with_token_ids(spark: SparkSession, docs: DataFrame, text_col: str = "text", ranks_file: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` (see ``Tokenizer.encode``) and ``n_tokens``; columns of these names are replaced."""
+    return (docs.withColumn("token_ids", Tokenizer(spark, ranks_file).encode(F.col(text_col)))
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, text_col: str = "text", ranks_file: str | None = None) -> DataFrame:
     """``docs`` with the ids of every text (``token_ids``), their number (``n_tokens``) and the text decoded from them (``decoded``).
 
     Columns of these names are replaced, all others stay.
     """
-    tokenizer = Tokenizer(spark, ranks_file)
-    return (docs.withColumn("token_ids", tokenizer.encode(F.col(text_col)))
-            .withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "decoded": tokenizer.decode(F.col("token_ids"))}))
+    return (with_token_ids(spark, docs, text_col, ranks_file)
+            .withColumn("decoded", Tokenizer(spark, ranks_file).decode(F.col("token_ids"))))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
