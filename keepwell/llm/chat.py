@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What control strings look like after their first character and any backslashes.
-CONTROL = r"\||/?s>|/?INST\]|/?<?/?SYS>>"
+CONTROL = r"\||/?s>|/?INST\]|/?SYS>>"
 LEARNED_ROLE = "assistant"
 OPEN, DELTA, EDIT, REGENERATE = "open", "delta", "edit", "regenerate"
 

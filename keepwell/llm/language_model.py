@@ -245,9 +245,10 @@ def _seated(spark: SparkSession, docs: DataFrame, model: Model) -> Model:
     seen = stage(spark, _counts(docs, "pair", pairs), "word_pairs").withColumn("context", F.shiftright("pair", 32))
     dishes = DISHES + 2
     # base of the parent: every known word alike, and the share of all words without a dish for theirs
-    base = np.full(dishes, 1.0 / model.types)
-    base[DISHES] = max(model.types - DISHES - 1, 1) / model.types
+    base = np.full(dishes, 1.0 / max(model.types, 1))
+    base[DISHES] = max(model.types - DISHES - 1, 1) / max(model.types, 1)
     base /= base.sum()
+    pairs_seen = np.zeros(0, np.int64)
     parent, kept = base, {"backoff": [], "parent": [], "direct": []}
     for sweep in range(BURN_IN + SWEEPS):
         above = spark.sparkContext.broadcast(parent)
