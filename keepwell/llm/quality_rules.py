@@ -23,6 +23,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 KEEP_FROM = 0.5
 ROUNDS = 15
+SETTLED = 1e-3  # rounds end when no rate moves further than this
 
 def _bound(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once per row, also where ``use`` reads it for every element."""
@@ -119,10 +120,13 @@ def estimate(patterns: DataFrame, rounds: int = ROUNDS) -> tuple[float, dict[str
         s = patterns.agg(*sums).first().asDict()
         total, ok = s["all"] or 0.0, s["good"] or 0.0
         few = 1e-3 * total + 1e-3
-        share = (ok + few) / (total + 2 * few)
+        share, last = (ok + few) / (total + 2 * few), (share, rates)
         rates = {r: {v: (((s[f"{r}{v}good"] or 0.0) + few) / (ok + 3 * few),
                          ((s[f"{r}{v}all"] or 0.0) - (s[f"{r}{v}good"] or 0.0) + few) / (total - ok + 3 * few)) for v in (-1, 0, 1)}
                  for r in rules}
+        if last[1] and max(abs(share - last[0]), *[abs(a - b) for r in rules for v in (-1, 0, 1)
+                                                   for a, b in zip(rates[r][v], last[1][r][v])]) < SETTLED:
+            break
         good = posterior(share, rates)
     return share, rates
 
