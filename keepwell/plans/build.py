@@ -18,7 +18,7 @@ import re
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from keepwell.functions.exprs import as_of_literal
+from keepwell.functions.exprs import as_of_literal, ts_lit
 from keepwell.operators import features as ft
 from keepwell.operators.rules import apply_exit_week, apply_rules
 from keepwell.sources import store
@@ -72,10 +72,11 @@ def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | No
     """
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
-    table_dir = table_dir or default_table_dir(spark, raw_dir)
+    table_dir = table_dir or default_table_dir(spark, raw_dir, a)
     daily = staged_daily(spark, raw, a)
     r = retention_frame(raw, a, daily=daily)
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily if with_state else None)
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, 
+                                  state=daily.withColumn("as_of", ts_lit(a)) if with_state else None)
     stored = store.read_retention_parquet(spark, paths["parquet"])
     if report:
         from keepwell.plans.profile import data_profile_report
@@ -95,7 +96,7 @@ def load_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | Non
     registered as the ``customers`` view.
     """
     if table_dir is None:
-        table_dir = default_table_dir(spark, raw_dir)
+        table_dir = default_table_dir(spark, raw_dir, as_of)
         if (store.latest_version(spark, f"{table_dir}/{store.PARQUET}") is None
                 and store.latest_version(spark, f"{table_dir}/{store.CSV}") is None):
             build_retention_table(spark, raw_dir, table_dir, as_of, report=False)
@@ -124,10 +125,25 @@ def _source_key(raw_dir: str) -> str:
     return raw_dir.rstrip("/") if "://" in raw_dir else os.path.abspath(raw_dir)
 
 
-def default_table_dir(spark: SparkSession, raw_dir: str) -> str:
-    """Per-source folder for stored retention tables under the checkpoint folder."""
+def default_table_dir(spark: SparkSession, raw_dir: str, as_of=None, root: str | None = None) -> str:
+    """Folder for stored retention tables of one source and one as-of moment, under ``root`` or the checkpoint folder."""
     tag = re.sub(r"[^A-Za-z0-9]+", "_", _source_key(raw_dir)).strip("_")
-    return f"{store.work_root(spark)}/keepwell-retention/{tag}"
+    moment = re.sub(r"[^0-9]+", "", str(as_of_literal(as_of)))
+    return f"{(root or store.work_root(spark)).rstrip('/')}/keepwell-retention/{tag}/{moment}"
+
+
+def retention_table_as_of(spark: SparkSession, raw_dir: str, as_of="2025-12-01 00:00:00", root: str | None = None) -> DataFrame:
+    """The stored retention table of one as-of moment, also in a later session; it is built and stored the first time.
+
+    Tables lie under ``root``, by default the folder that ``spark.checkpoint.dir``
+    names, which all sessions with that setting share.  Each moment has a folder of
+    its own, so other builds never change the result.  A source folder whose tables
+    change needs a new ``root``.
+    """
+    table_dir = default_table_dir(spark, raw_dir, as_of, root or spark.conf.get("spark.checkpoint.dir", None))
+    if store.latest_version(spark, f"{table_dir}/{store.PARQUET}") is None:
+        build_retention_table(spark, raw_dir, table_dir, as_of, with_csv=False, report=False, with_state=False)
+    return store.load_retention(spark, table_dir, view_name=None)
 
 
 def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -143,7 +159,7 @@ def retention(spark: SparkSession, source, as_of=None) -> DataFrame:
     a = as_of_literal(as_of)
     key = (spark.sparkContext.applicationId, _source_key(source), a)
     if key not in _BUILT:
-        stored = build_retention_table(spark, source, default_table_dir(spark, source), a, with_csv=False,
+        stored = build_retention_table(spark, source, default_table_dir(spark, source, a), a, with_csv=False,
                                        report=False, with_state=False)
         # one row per holder: pinned for the session's reports; a lost block is re-read from the stored files
         _BUILT[key] = stored.persist(StorageLevel.MEMORY_AND_DISK)

@@ -26,11 +26,10 @@ from keepwell.functions.exprs import as_of_literal, is_live
 from keepwell.plans import build
 from keepwell.sources.raw import RawTables
 
-FEATURES = ["tenure_years", "num_products", "has_loan", "has_investment", "has_credit_card",
+FEATURES = ["tenure_years", "has_investment", "has_credit_card",
             "num_txn_3m", "num_txn_6m", "num_txn_12m", "days_since_txn", "days_since_login",
-            "complaint_count", "digital_banking_active", "last_branch_visit_days", "salary_diverted",
-            "sig_salary_diverted", "sig_txn_inactive", "sig_complaints", "sig_digital_inactive",
-            "sig_fd_maturing", "sig_low_nps", "avg_monthly_credits", "avg_monthly_debits"]
+            "complaint_count", "digital_banking_active", "last_branch_visit_days", "sig_txn_inactive", "sig_complaints", "sig_digital_inactive",
+            "sig_low_nps", "avg_monthly_credits", "avg_monthly_debits"]
 HORIZON_DAYS = 182
 
 
@@ -39,7 +38,7 @@ def model_inputs(df: DataFrame) -> DataFrame:
     out = df.select("holder_id", "customer_id", *[F.col(c).cast("double").alias(c) for c in FEATURES],
                     F.coalesce(F.col("nps_score").cast("double"), F.lit(50.0)).alias("nps"),
                     F.col("nps_score").isNull().cast("double").alias("nps_missing"),
-                    F.least(F.col("days_since_txn"), F.lit(800)).cast("double").alias("txn_recency"))
+                    (F.col("days_since_txn") >= 9999).cast("double").alias("never_transacted"))
     return out
 
 
@@ -55,7 +54,7 @@ def training_set(spark: SparkSession, raw_dir: str, train_as_of, as_of) -> DataF
 
 def fit(train: DataFrame) -> PipelineModel:
     """Fit the scaling + logistic-regression pipeline on a training set with a ``label`` column."""
-    cols = FEATURES + ["nps", "nps_missing", "txn_recency"]
+    cols = FEATURES + ["nps", "nps_missing", "never_transacted"]
     stages = [VectorAssembler(inputCols=cols, outputCol="raw_features", handleInvalid="keep"),
               StandardScaler(inputCol="raw_features", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,

@@ -54,20 +54,35 @@ def refreshed_daily(spark: SparkSession, raw: RawTables, state: DataFrame, previ
     return merged.withColumn("ago", days_ago("posted_date", as_of))
 
 
-def refresh_retention_table(spark: SparkSession, raw_dir: str, table_dir: str, previous_as_of, as_of=None,
+def refresh_retention_table(spark: SparkSession, raw_dir: str, table_dir: str, previous_as_of=None, as_of=None,
                             with_csv: bool = False) -> DataFrame:
-    """Move the stored table built at ``previous_as_of`` to ``as_of``; returns the new stored rows."""
-    a0, a = as_of_literal(previous_as_of), as_of_literal(as_of)
-    if a <= a0:
-        raise ValueError(f"new as-of {a} must be after the previous one {a0}")
-    state_dir = store.latest_version(spark, f"{table_dir}/{store.STATE}")
-    if state_dir is None:
-        raise FileNotFoundError(f"no stored transaction state under {table_dir}/{store.STATE}; run a full build")
+    """Move the stored table to ``as_of``; returns the new stored rows.
+
+    Starts from the newest stored state of ``previous_as_of``, or without it from the
+    newest one of a moment before ``as_of``; fails when there is none.
+    """
+    a = as_of_literal(as_of)
+    wanted = as_of_literal(previous_as_of) if previous_as_of is not None else None
+    if wanted is not None and a <= wanted:
+        raise ValueError(f"new as-of {a} must be after the previous one {wanted}")
+    root, seen = f"{table_dir}/{store.STATE}", []
+    for name in reversed(store.list_dirs(spark, root)):
+        if not store.path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            continue
+        state = spark.read.parquet(f"{root}/{name}")
+        first = state.select("as_of").first()
+        a0 = as_of_literal(str(first["as_of"])) if first else wanted  # a state without rows fits any moment
+        if a0 is not None and (a0 == wanted if wanted is not None else a0 < a):
+            break
+        seen.append(str(a0))
+    else:
+        if seen:
+            raise ValueError(f"no stored state of {wanted or f'a moment before {a}'} under {root}, only of {', '.join(seen)}")
+        raise FileNotFoundError(f"no stored transaction state under {root}; run a full build")
     raw = RawTables(spark, raw_dir)
-    state = spark.read.parquet(state_dir)
     daily = store.stage(spark, refreshed_daily(spark, raw, state, a0, a), "refreshed-daily")
     r = build.retention_frame(raw, a, daily=daily)
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily)
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily.withColumn("as_of", ts_lit(a)))
     return store.read_retention_parquet(spark, paths["parquet"])
 
 
@@ -78,4 +93,5 @@ def incremental_retention_refresh(spark: SparkSession, raw_dir: str, table_dir:
         table_dir = f"{store.work_root(spark)}/keepwell-refresh/{store.new_version_name()}"
     if store.latest_version(spark, f"{table_dir}/{store.STATE}") is None:
         build.build_retention_table(spark, raw_dir, table_dir, previous_as_of, with_csv=False, report=False)
-    return refresh_retention_table(spark, raw_dir, table_dir, previous_as_of, as_of)
+        return refresh_retention_table(spark, raw_dir, table_dir, previous_as_of, as_of)
+    return refresh_retention_table(spark, raw_dir, table_dir, None, as_of)

@@ -16,11 +16,14 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepwell.sources.schemas import RETENTION, RETENTION_NAMES
 
 PARQUET = "parquet"
 CSV = "csv"
+EMPTY = "\x00empty"
+CSV_TEXT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 # ---------------------------------------------------------------------------
@@ -154,13 +157,20 @@ def read_retention_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_retention_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV copy with the declared schema; 'None' in exit_type stays text."""
-    return (spark.read.schema(RETENTION).option("header", True).option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").csv(path).select(RETENTION_NAMES))
+    return read_csv(spark, path, RETENTION).select(RETENTION_NAMES)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read what ``write_csv`` wrote: quotes, line breaks, outer blanks and empty texts are kept."""
+    df = (spark.read.schema(schema).options(**CSV_TEXT).option("multiLine", True).option("mode", "FAILFAST")
+          .option("emptyValue", EMPTY).csv(path))  # else Spark reads "" as null
+    return df.select([F.when(F.col(f"`{c}`") == EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if kind == "string" else F.col(f"`{c}`")
+                      for c, kind in df.dtypes])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with a header line, UTF-8, no index column."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    """CSV folder with a header line, UTF-8, no index column; texts keep their outer blanks."""
+    df.write.mode("errorifexists").options(**CSV_TEXT).csv(path)
 
 
 def load_retention(spark: SparkSession, table_dir: str, view_name: str | None = "customers") -> DataFrame:

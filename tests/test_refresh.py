@@ -24,3 +24,18 @@ def test_rerun_gives_same_table(spark, sf001, tmp_path):
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
     full = retention_frame(RawTables(spark, sf001), "2025-12-15 00:00:00")
     assert first.exceptAll(full).isEmpty() and full.exceptAll(first).isEmpty()
+
+
+def test_stored_tables_keep_their_moment(spark, sf001, tmp_path):
+    import pytest
+    from keepwell.plans import build, refresh
+    root, early = str(tmp_path / "tables"), "2025-07-01 00:00:00"
+    first = build.retention_table_as_of(spark, sf001, early, root).collect()
+    build.retention_table_as_of(spark, sf001, "2025-12-01 00:00:00", root)
+    assert sorted(build.retention_table_as_of(spark, sf001, early, root).collect()) == sorted(first)
+    table = str(tmp_path / "moved")
+    build.build_retention_table(spark, sf001, table, early, with_csv=False, report=False)
+    with pytest.raises(ValueError):
+        refresh.refresh_retention_table(spark, sf001, table, "2025-12-01 00:00:00")
+    got, want = refresh.incremental_retention_refresh(spark, sf001, table), build.retention(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
