@@ -49,6 +49,11 @@ def ts_lit(as_of: dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+def day_start(as_of: dt.datetime, days: int) -> Column:
+    """Midnight at the start of the day ``days`` days before the as-of date; a plain bound that scans can use."""
+    return ts_lit(dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time()))
+
+
 def days_ago(c: Column | str, as_of: dt.datetime) -> Column:
     """Whole days from the date of ``c`` to the date of the as-of moment."""
     col = F.col(c) if isinstance(c, str) else c

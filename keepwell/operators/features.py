@@ -23,19 +23,22 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepwell.functions.exprs import NO_DAYS, as_of_literal, days_ago, flag, ts_lit
+from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_start, days_ago, flag, ts_lit
 from keepwell.sources.raw import RawTables
 
 # ---------------------------------------------------------------------------
 # transactions
 
 
-def valid_txns(raw: RawTables, as_of: dt.datetime) -> DataFrame:
+def valid_txns(raw: RawTables, as_of: dt.datetime, days: int | None = None) -> DataFrame:
     """Transactions that count at ``as_of``: amount present and posted before the
-    as-of moment.  Only the columns the features use are kept, so the narrative
-    text never leaves the scan.  Repeated deliveries are still present; the
-    daily grain keeps one copy of each."""
+    as-of moment, at most ``days`` days before its date if that is given.  Only the
+    columns the features use are kept, so the narrative text never leaves the
+    scan.  Repeated deliveries are still present; the daily grain keeps one copy
+    of each."""
     t = raw.account_txns
+    if days is not None:
+        t = t.filter(F.col("posted_at") >= day_start(as_of, days))
     return (t.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(as_of)))
             .select("txn_id", "account_id", "holder_id", "posted_at", "direction", "txn_code",
                     "channel", "initiated_by", "amount"))
@@ -51,7 +54,9 @@ def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
     first keeps one copy per txn_id (copies are identical rows, so they share
     the day key too), the second sums the day.  Map-side combining collapses a
     transaction delivered any number of times, and a holder or day with a
-    huge share of the feed, to one row per map task before anything moves.
+    huge share of the feed, to one row per map task before anything moves.  The
+    first one carries flags and amounts instead of the texts they come from:
+    fixed-width values let Spark aggregate by hash, without sorting the feed.
 
     Columns: holder_id, account_id, posted_date, ago (days before the as-of
     date), own_n (customer-initiated rows), branch_n (branch-channel rows),
@@ -60,15 +65,14 @@ def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
     d = F.col("direction")
     once = (v.withColumn("posted_date", F.to_date("posted_at"))
             .groupBy(*DAY_KEY, "txn_id")
-            .agg(F.first("direction").alias("direction"), F.first("txn_code").alias("txn_code"),
-                 F.first("channel").alias("channel"), F.first("initiated_by").alias("initiated_by"),
-                 F.first("amount").alias("amount")))
+            .agg(F.first(F.col("initiated_by") == "CUSTOMER").alias("own"),
+                 F.first(F.col("channel") == "BRANCH").alias("branch"),
+                 F.first(F.when(d == "CR", F.col("amount"))).alias("credit"),
+                 F.first(F.when(d == "DR", F.col("amount"))).alias("debit"),
+                 F.first((F.col("txn_code") == "SALARY") & (d == "CR")).alias("salary")))
     return (once.groupBy(*DAY_KEY)
-            .agg(F.count(F.when(F.col("initiated_by") == "CUSTOMER", 1)).alias("own_n"),
-                 F.count(F.when(F.col("channel") == "BRANCH", 1)).alias("branch_n"),
-                 F.sum(F.when(d == "CR", F.col("amount"))).alias("credit"),
-                 F.sum(F.when(d == "DR", F.col("amount"))).alias("debit"),
-                 F.count(F.when((F.col("txn_code") == "SALARY") & (d == "CR"), 1)).alias("salary_n"))
+            .agg(F.count_if("own").alias("own_n"), F.count_if("branch").alias("branch_n"),
+                 F.sum("credit").alias("credit"), F.sum("debit").alias("debit"), F.count_if("salary").alias("salary_n"))
             .withColumn("ago", days_ago("posted_date", as_of)))
 
 
@@ -361,7 +365,7 @@ def holder_cash_flows(spark: SparkSession, raw_dir: str, as_of=None) -> DataFram
     """Per holder: average monthly credits and debits over the last twelve months."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
-    daily = daily_activity(valid_txns(raw, a), a)
+    daily = daily_activity(valid_txns(raw, a, days=365), a)
     return finish_cash_flows(_per_holder(raw, holder_txn_agg(daily))).select(
         "holder_id", "avg_monthly_credits", "avg_monthly_debits")
 
@@ -409,7 +413,7 @@ def holder_salary_diversion(spark: SparkSession, raw_dir: str, as_of=None) -> Da
     """Per holder: whether salary credits that used to arrive have stopped (Savings/Current only)."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
-    daily = daily_activity(valid_txns(raw, a), a)
+    daily = daily_activity(valid_txns(raw, a, days=365), a)
     dep = finish_deposits(_per_holder(raw, deposits_agg(raw.deposit_accounts, a)))
     return finish_salary(dep.join(holder_txn_agg(daily), "holder_id", "left")).select("holder_id", "salary_diverted")
 

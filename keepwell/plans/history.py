@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepwell.functions.exprs import NO_DAYS, as_of_literal, ts_lit
+from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_start, ts_lit
 from keepwell.operators.features import profile
 from keepwell.sources.raw import RawTables
 
@@ -131,7 +131,8 @@ def approx_weekly_active_holders(spark: SparkSession, raw_dir: str, as_of=None)
     ago = F.datediff(F.lit(day0), F.to_date("posted_at"))
     week = (F.lit(WEEKS) - F.floor((ago - 1) / 7)).cast("long")
     own = raw.account_txns.filter(F.col("amount").isNotNull() & (F.col("initiated_by") == "CUSTOMER")
-                                  & (F.col("posted_at") < ts_lit(a)) & (ago >= 1) & (ago <= WEEKS * 7))
+                                  & (F.col("posted_at") < ts_lit(a)) & (ago >= 1)
+                                  & (F.col("posted_at") >= day_start(a, WEEKS * 7)))
     pairs = own.select("holder_id", week.alias("week")).distinct()
     branch = profile(raw.holders, raw.branches, a).select("holder_id", "branch")
     return (pairs.join(branch, "holder_id")

@@ -90,7 +90,8 @@ def txn_activity_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkp
     ago = days_ago("posted_at", a)
     own = F.col("initiated_by") == "CUSTOMER"
     branch = F.col("channel") == "BRANCH"
-    v = (src.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(a)))
+    # rows that are neither own nor made in a branch change no column, so they never reach the state
+    v = (src.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(a)) & (own | branch))
          .select("txn_id", "holder_id", ago.alias("ago"), flag(own).alias("own"), flag(branch).alias("branch")))
     counted = (F.col("own") == 1) & (F.col("ago") <= 365)
     # remembered ids only where a copy would be counted twice; other rows fold by (holder, day, kind)

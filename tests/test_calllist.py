@@ -1,5 +1,6 @@
 """Call-list labels, actions, badges and the single-file export."""
 
+import csv
 import os
 
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ def test_export_writes_one_named_file(spark, sf01, tmp_path):
     table = calllist.call_list_export(spark, sf01, out_dir, branch="All")
     files = os.listdir(out_dir)
     assert files == ["action_list_All.csv"]
-    with open(os.path.join(out_dir, files[0]), encoding="utf-8") as fh:
-        lines = fh.read().splitlines()
-    assert lines[0].split(",")[:3] == ["customer_id", "branch", "segment"]
-    assert len(lines) - 1 >= table.count() > 0
+    with open(os.path.join(out_dir, files[0]), encoding="utf-8", newline="") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == table.columns and len(lines) > 1
+    assert lines[1:] == [["" if v is None else str(v) for v in row] for row in table.collect()]
 
 
 def test_export_of_empty_list_writes_nothing(spark, sf01, tmp_path):
