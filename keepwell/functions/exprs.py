@@ -44,8 +44,10 @@ def as_of_literal(as_of: dt.datetime | str | None) -> dt.datetime:
     return as_of
 
 
-def ts_lit(as_of: dt.datetime) -> Column:
-    """The as-of moment as a timestamp without time zone literal."""
+def ts_lit(as_of: dt.datetime | Column) -> Column:
+    """The as-of moment as a timestamp without time zone; a column is returned as it is."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.lit(as_of).cast("timestamp_ntz")
 
 
@@ -54,10 +56,15 @@ def day_start(as_of: dt.datetime, days: int) -> Column:
     return ts_lit(dt.datetime.combine(as_of.date() - dt.timedelta(days=days), dt.time()))
 
 
-def days_ago(c: Column | str, as_of: dt.datetime) -> Column:
+def day_of(as_of: dt.datetime | Column) -> Column:
+    """Date of an as-of moment, which may be a column."""
+    return F.to_date(as_of) if isinstance(as_of, Column) else F.lit(as_of.date())
+
+
+def days_ago(c: Column | str, as_of: dt.datetime | Column) -> Column:
     """Whole days from the date of ``c`` to the date of the as-of moment."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.datediff(F.lit(as_of.date()), F.to_date(col))
+    return F.datediff(day_of(as_of), F.to_date(col))
 
 
 def flag(cond: Column) -> Column:

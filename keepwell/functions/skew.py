@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def hot_keys(spark: SparkSession, df: DataFrame, key: str, share: float = 1e-3) -> DataFrame:
+def hot_keys(spark: SparkSession, df: DataFrame, key: str, share: float | None = None) -> DataFrame:
     """Keys of ``df`` holding more than ``share`` of its rows, as a one-column DataFrame.
 
-    There can be at most ``1 / share`` such keys (1,000 at the default), so
-    the list is collected and can be broadcast: its size is bounded by
-    construction, whatever the data.  The counts read only the key column and
+    By default a key is hot when it has more rows than an average shuffle task of
+    a session with 1,000 partitions or more.  There can be at most ``1 / share``
+    such keys, so the list is collected and can be broadcast: its size is bounded
+    by construction, whatever the data.  The counts read only the key column and
     combine on the map side before their shuffle.
     """
+    share = share or 1 / max(1000, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # per-key counts over the key column alone, pinned while the total and the hot list are read from them
     counts = (df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
               .persist(StorageLevel.MEMORY_AND_DISK))
@@ -27,7 +29,7 @@ def hot_keys(spark: SparkSession, df: DataFrame, key: str, share: float = 1e-3)
 
 
 def split_join(spark: SparkSession, big: DataFrame, small: DataFrame, key: str, how: str = "left",
-               share: float = 1e-3, key_source: DataFrame | None = None) -> DataFrame:
+               share: float | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the hot keys of ``big`` joined through a broadcast.
 
     Rows of hot keys meet the (at most ``1 / share``) matching rows of

@@ -23,15 +23,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_start, days_ago, flag, ts_lit
+from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_of, day_start, days_ago, flag, ts_lit
 from keepwell.sources.raw import RawTables
 
 # ---------------------------------------------------------------------------
 # transactions
 
 
+TXN_COLUMNS = ["txn_id", "account_id", "holder_id", "posted_at", "direction", "txn_code", "channel", "initiated_by", "amount"]
+
+
 def valid_txns(raw: RawTables, as_of: dt.datetime, days: int | None = None) -> DataFrame:
-    """Transactions that count at ``as_of``: amount present and posted before the
+    """Transactions that count as activity at ``as_of``: amount present and posted before the
     as-of moment, at most ``days`` days before its date if that is given.  Only the
     columns the features use are kept, so the narrative text never leaves the
     scan.  Repeated deliveries are still present; the daily grain keeps one copy
@@ -40,15 +43,38 @@ def valid_txns(raw: RawTables, as_of: dt.datetime, days: int | None = None) -> D
     if days is not None:
         t = t.filter(F.col("posted_at") >= day_start(as_of, days))
     return (t.filter(F.col("amount").isNotNull() & (F.col("posted_at") < ts_lit(as_of)))
-            .select("txn_id", "account_id", "holder_id", "posted_at", "direction", "txn_code",
-                    "channel", "initiated_by", "amount"))
+            .select(*TXN_COLUMNS, F.lit(True).alias("settled")))
+
 
+def ledger_txns(raw: RawTables, as_of: dt.datetime) -> DataFrame:
+    """``valid_txns`` and every later transaction that the accounts' extract balances contain.
+
+    Balances are rebuilt backwards from the extract, so postings between the as-of
+    moment and the extract have to be taken off as well.  ``settled`` says whether a
+    row was posted up to the extract of its account.  Accounts extracted in one run
+    share that moment, and a plain comparison does; otherwise the rows from the
+    first extract on, the tail of the feed, look up their account's.
+    """
+    first, last = raw.deposit_accounts.agg(F.min("extracted_at"), F.max("extracted_at")).first()
+    first, last = first or as_of, last or as_of
+    t = raw.account_txns.filter(F.col("amount").isNotNull() & (F.col("posted_at") <= ts_lit(max(last, as_of))))
+    at = F.col("posted_at")
+    if first == last:
+        v = t.select(*TXN_COLUMNS, (at <= ts_lit(last)).alias("settled"))
+    else:
+        accounts = raw.deposit_accounts.select("account_id", "extracted_at")
+        v = (t.filter(at <= ts_lit(first)).select(*TXN_COLUMNS, F.lit(True).alias("settled"))
+             .unionByName(t.filter(at > ts_lit(first)).join(accounts, "account_id", "left")
+                          .select(*TXN_COLUMNS, F.coalesce(at <= F.col("extracted_at"), F.lit(False)).alias("settled"))))
+    return v.filter(F.col("settled") | (at < ts_lit(as_of)))
 
-DAY_KEY = ["holder_id", "account_id", "posted_date"]
+
+DAY_KEY = ["holder_id", "account_id", "posted_date", "known", "settled"]
+GRAIN = [*DAY_KEY, "own_n", "branch_n", "credit", "debit", "salary_n"]
 
 
 def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Daily grain of the valid transactions per (holder, account, posting date), one copy per txn_id.
+    """Daily grain of transactions per (holder, account, posting date), one copy per txn_id.
 
     Two aggregates, each with partial aggregation before its shuffle: the
     first keeps one copy per txn_id (copies are identical rows, so they share
@@ -58,12 +84,14 @@ def daily_activity(v: DataFrame, as_of: dt.datetime) -> DataFrame:
     first one carries flags and amounts instead of the texts they come from:
     fixed-width values let Spark aggregate by hash, without sorting the feed.
 
-    Columns: holder_id, account_id, posted_date, ago (days before the as-of
-    date), own_n (customer-initiated rows), branch_n (branch-channel rows),
-    credit, debit (exact decimal sums) and salary_n (salary credits).
+    Columns: holder_id, account_id, posted_date, known (posted before the as-of
+    moment; only these count as activity), settled (contained in the extract
+    balance), ago (days before the as-of date), own_n (customer-initiated rows),
+    branch_n (branch-channel rows), credit, debit (exact decimal sums) and
+    salary_n (salary credits).
     """
     d = F.col("direction")
-    once = (v.withColumn("posted_date", F.to_date("posted_at"))
+    once = (v.withColumn("posted_date", F.to_date("posted_at")).withColumn("known", F.col("posted_at") < ts_lit(as_of))
             .groupBy(*DAY_KEY, "txn_id")
             .agg(F.first(F.col("initiated_by") == "CUSTOMER").alias("own"),
                  F.first(F.col("channel") == "BRANCH").alias("branch"),
@@ -99,7 +127,7 @@ def finish_cash_flows(df: DataFrame) -> DataFrame:
             .drop("credit_12m", "debit_12m"))
 
 
-def holder_txn_agg(daily: DataFrame) -> DataFrame:
+def holder_txn_agg(daily: DataFrame, *more_keys: str) -> DataFrame:
     """Activity, cash-flow and salary aggregates in one pass (one shuffle) over the daily grain.
 
     Own-transaction recency and 3/6/12-month counts, branch recency, exact
@@ -111,7 +139,7 @@ def holder_txn_agg(daily: DataFrame) -> DataFrame:
     own = F.col("own_n")
     in_year = ago <= 365
     sal = F.col("salary_n") > 0
-    return daily.groupBy("holder_id").agg(
+    return daily.filter("known").groupBy("holder_id", *more_keys).agg(
         F.min(F.when(own > 0, ago)).alias("days_since_txn"),
         F.sum(F.when(ago <= 91, own).otherwise(0)).alias("num_txn_3m"),
         F.sum(F.when(ago <= 182, own).otherwise(0)).alias("num_txn_6m"),
@@ -136,54 +164,61 @@ def finish_salary(df: DataFrame) -> DataFrame:
 # low-balance days, per account
 
 
-def account_low_balance(daily: DataFrame, accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Days of the last year on which an account's end-of-day balance was below its minimum.
+def balance_segments(daily: DataFrame, accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """End-of-day balances of every account from day ``first`` to day ``last``, as runs of days with one balance.
 
     The end-of-day balance of day d is the extract balance minus the signed
-    amounts posted after d.  It is a step function that only changes on
-    posting dates, so instead of expanding 365 days per account the job forms
-    one segment per posting date (plus one for the start of the year) with a
-    running sum over at most ~366 daily rows per account, and adds up the
-    lengths of the segments that are open and under the minimum.
+    amounts posted after d.  It only changes on posting dates, so instead of
+    one row per account and day there is one per posting date, plus one for
+    ``first``, from a running sum over the account's daily rows.
+
+    Columns: account_id, holder_id, min_balance, from_day, to_day, balance,
+    opened_on and last_open (last day that ended with the account open; null
+    while it is open).
     """
-    day0 = as_of.date()
-    start = day0 - dt.timedelta(days=365)
-    # only postings after the first day of the year move any end-of-day balance in it
-    # (several holders may post to one account on one day: the range frame below sums a
-    # whole day at once, and all but the last row of a day get an empty segment)
-    nets = (daily.filter(F.col("posted_date") > F.lit(start))
+    # only postings after the first day move any balance of the range (several holders may post to
+    # one account on one day: the range frame sums a whole day, all but its last row get an empty run)
+    nets = (daily.filter(F.col("settled") & (F.col("posted_date") > F.lit(first)))
             .select("account_id", "posted_date",
                     (F.coalesce("credit", F.lit(0)) - F.coalesce("debit", F.lit(0))).cast("decimal(38,2)")
                     .alias("net")))
-    sentinel = accounts.select("account_id", F.lit(start).alias("posted_date"),
-                               F.lit(0).cast("decimal(38,2)").alias("net"))
-    pts = nets.unionByName(sentinel)
+    start = accounts.select("account_id", F.lit(first).alias("posted_date"), F.lit(0).cast("decimal(38,2)").alias("net"))
     w = Window.partitionBy("account_id").orderBy("posted_date")
-    seg = (pts.withColumn("upto", F.sum("net").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-           .withColumn("total", F.sum("net").over(Window.partitionBy("account_id")))
-           .withColumn("seg_end", F.coalesce(F.date_sub(F.lead("posted_date").over(w), 1),
-                                             F.lit(day0 - dt.timedelta(days=1)))))
-    acc = accounts.select(
-        "account_id", "holder_id", "min_balance", "ledger_balance",
-        F.greatest(F.to_date("opened_at"), F.lit(start)).alias("open_from"),
-        F.least(F.coalesce(F.date_sub(F.to_date("closed_at"), 1), F.lit(day0 - dt.timedelta(days=1))),
-                F.lit(day0 - dt.timedelta(days=1))).alias("open_to"))
-    j = seg.join(acc, "account_id")
-    lo = F.greatest(F.col("posted_date"), F.col("open_from"))
-    hi = F.least(F.col("seg_end"), F.col("open_to"))
-    length = F.greatest(F.datediff(hi, lo) + 1, F.lit(0))
-    # balance through the segment = extract balance - (sum of nets after this point)
-    bal = F.col("ledger_balance") - (F.col("total") - F.col("upto"))
-    below = bal < F.col("min_balance")
-    per_acc = (j.groupBy("account_id")
-               .agg(F.sum(F.when(below, length).otherwise(0)).cast("long").alias("low_balance_days")))
+    runs = (nets.unionByName(start)
+            .withColumn("upto", F.sum("net").over(w.rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("total", F.sum("net").over(Window.partitionBy("account_id")))
+            .withColumn("to_day", F.least(F.date_sub(F.lead("posted_date").over(w), 1), F.lit(last)))
+            .filter(F.col("posted_date") <= F.col("to_day")))
+    acc = accounts.select("account_id", "holder_id", "min_balance", "ledger_balance", F.to_date("opened_at").alias("opened_on"),
+                          F.date_sub(F.to_date("closed_at"), 1).alias("last_open"))
+    return runs.join(acc, "account_id").select(
+        "account_id", "holder_id", "min_balance", F.col("posted_date").alias("from_day"), "to_day",
+        (F.col("ledger_balance") - (F.col("total") - F.col("upto"))).cast("decimal(28,2)").alias("balance"),
+        "opened_on", "last_open")
+
+
+def days_open(first: Column, last: Column) -> Column:
+    """Days from ``first`` to ``last`` in a run of ``balance_segments`` that ended with the account open."""
+    return F.greatest(F.datediff(F.least("to_day", "last_open", last), F.greatest("from_day", "opened_on", first)) + 1, F.lit(0))
+
+
+def days_below(first: Column, last: Column) -> Column:
+    """Those of ``days_open`` with a balance under the account's minimum."""
+    return F.when(F.col("balance") < F.col("min_balance"), days_open(first, last)).otherwise(0)
+
+
+def account_low_balance(daily: DataFrame, accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Days of the last year on which an account's end-of-day balance was below its minimum."""
+    first, last = as_of.date() - dt.timedelta(days=365), as_of.date() - dt.timedelta(days=1)
+    per_acc = (balance_segments(daily, accounts, first, last).groupBy("account_id")
+               .agg(F.sum(days_below(F.lit(first), F.lit(last))).alias("low_balance_days")))
     return accounts.select("account_id", "holder_id").join(per_acc, "account_id", "left").select(
         "account_id", "holder_id", F.coalesce("low_balance_days", F.lit(0)).cast("long").alias("low_balance_days"))
 
 
-def holder_low_balance_agg(per_account: DataFrame) -> DataFrame:
+def holder_low_balance_agg(per_account: DataFrame, *more_keys: str) -> DataFrame:
     """Per holder, the largest low-balance day count over its accounts."""
-    return per_account.groupBy("holder_id").agg(F.max("low_balance_days").alias("low_balance_days"))
+    return per_account.groupBy("holder_id", *more_keys).agg(F.max("low_balance_days").alias("low_balance_days"))
 
 
 def finish_low_balance(df: DataFrame) -> DataFrame:
@@ -195,16 +230,15 @@ def finish_low_balance(df: DataFrame) -> DataFrame:
 # deposits
 
 
-def deposits_agg(accounts: DataFrame, as_of: dt.datetime) -> DataFrame:
+def deposits_agg(accounts: DataFrame, as_of: dt.datetime | Column, *more_keys: str) -> DataFrame:
     """Primary account, open balance and count, closure and maturing-deposit flags."""
     a = ts_lit(as_of)
-    day0 = as_of.date()
     is_open = (F.col("opened_at") <= a) & (F.col("closed_at").isNull() | (F.col("closed_at") > a))
     fixed = F.col("account_type").isin("FD", "RD")
-    maturing = (is_open & fixed & (F.col("maturity_date") >= F.lit(day0))
-                & (F.col("maturity_date") <= F.lit(day0 + dt.timedelta(days=30))))
+    maturing = (is_open & fixed & (F.col("maturity_date") >= day_of(as_of))
+                & (F.col("maturity_date") <= F.date_add(day_of(as_of), 30)))
     neg_id = -F.col("account_id")
-    return accounts.groupBy("holder_id").agg(
+    return accounts.groupBy("holder_id", *more_keys).agg(
         F.max(F.when(is_open, F.struct(F.col("ledger_balance"), neg_id.alias("k"),
                                        F.col("account_type").alias("t")))).alias("open_pick"),
         F.max(F.when(~is_open, F.struct(F.col("closed_at"), neg_id.alias("k"),
@@ -263,10 +297,10 @@ def finish_products(df: DataFrame) -> DataFrame:
 # logins, surveys, complaints
 
 
-def login_agg(logins: DataFrame, as_of: dt.datetime) -> DataFrame:
+def login_agg(logins: DataFrame, as_of: dt.datetime | Column, *more_keys: str) -> DataFrame:
     """Most recent successful login; repeated deliveries cannot change a minimum."""
     ok = (F.col("outcome") == "SUCCESS") & (F.col("login_at") < ts_lit(as_of))
-    return (logins.filter(ok).groupBy("holder_id")
+    return (logins.filter(ok).groupBy("holder_id", *more_keys)
             .agg(F.min(days_ago("login_at", as_of)).alias("days_since_login")))
 
 
@@ -276,19 +310,19 @@ def finish_login(df: DataFrame) -> DataFrame:
     return df.withColumn("days_since_login", d).withColumn("digital_banking_active", flag(d < 60))
 
 
-def nps_agg(surveys: DataFrame, as_of: dt.datetime) -> DataFrame:
+def nps_agg(surveys: DataFrame, as_of: dt.datetime | Column, *more_keys: str) -> DataFrame:
     """Score of the latest answered survey; ties go to the larger response id."""
     ok = F.col("score").isNotNull() & (F.col("answered_at") < ts_lit(as_of))
-    return (surveys.filter(ok).groupBy("holder_id")
+    return (surveys.filter(ok).groupBy("holder_id", *more_keys)
             .agg(F.max(F.struct("answered_at", "response_id", "score")).alias("latest"))
-            .select("holder_id", F.col("latest.score").cast("long").alias("nps_score")))
+            .select("holder_id", *more_keys, F.col("latest.score").cast("long").alias("nps_score")))
 
 
-def complaints_agg(complaints: DataFrame, as_of: dt.datetime) -> DataFrame:
+def complaints_agg(complaints: DataFrame, as_of: dt.datetime | Column, *more_keys: str) -> DataFrame:
     """Complaints open at the as-of moment per holder."""
     a = ts_lit(as_of)
     unresolved = (F.col("opened_at") <= a) & (F.col("resolved_at").isNull() | (F.col("resolved_at") > a))
-    return (complaints.filter(unresolved).groupBy("holder_id")
+    return (complaints.filter(unresolved).groupBy("holder_id", *more_keys)
             .agg(F.count(F.lit(1)).alias("complaint_count")))
 
 
@@ -301,7 +335,7 @@ def finish_complaints(df: DataFrame) -> DataFrame:
 # profile
 
 
-def _completed_years(born: Column, day0: dt.date) -> Column:
+def completed_years(born: Column, day0: dt.date) -> Column:
     """Whole years from ``born`` to ``day0``, counting a birthday once reached."""
     y = F.lit(day0.year) - F.year(born)
     before = (F.lit(day0.month) < F.month(born)) | (
@@ -325,11 +359,11 @@ def profile(holders: DataFrame, branches: DataFrame, as_of: dt.datetime) -> Data
     return (holders.join(F.broadcast(b), "home_branch_id", "left")
             .select("holder_id",
                     F.col("customer_ref").alias("customer_id"),
-                    _completed_years(F.col("birth_date"), day0).alias("age"),
+                    completed_years(F.col("birth_date"), day0).alias("age"),
                     F.when(g.isin("m", "male"), "Male").when(g.isin("f", "female"), "Female").alias("gender"),
                     F.when(s == "retail", "Retail").when(s == "sme", "SME").when(s == "hni", "HNI").alias("segment"),
-                    "branch",
-                    _completed_years(F.to_date("joined_at"), day0).alias("tenure_years")))
+                    "branch", "joined_at",
+                    completed_years(F.to_date("joined_at"), day0).alias("tenure_years")))
 
 
 # ---------------------------------------------------------------------------
@@ -422,7 +456,7 @@ def account_low_balance_days(spark: SparkSession, raw_dir: str, as_of=None) -> D
     """Per deposit account: days of the last year whose rebuilt end-of-day balance was under the minimum."""
     a = as_of_literal(as_of)
     raw = _raw(spark, raw_dir)
-    daily = daily_activity(valid_txns(raw, a), a)
+    daily = daily_activity(ledger_txns(raw, a), a)
     return account_low_balance(daily, raw.deposit_accounts, a)
 
 

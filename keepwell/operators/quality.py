@@ -18,6 +18,7 @@ from keepwell.sources.raw import RawTables, one_copy
 from keepwell.sources.schemas import ACCOUNT_TXNS, RAW_TABLES
 
 TXN_COLUMNS = [f.name for f in ACCOUNT_TXNS.fields]
+CLEAN = "clean"
 
 
 def label_txns(raw: RawTables) -> DataFrame:
@@ -42,22 +43,23 @@ def label_txns(raw: RawTables) -> DataFrame:
 def clean_account_txns(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the good transactions (one copy each) and the quarantined ones with their reason.
 
-    The labelled feed is staged once and both tables are cut from that copy;
-    they go to new version folders under ``out_dir`` (default: under the
-    checkpoint folder).  Returns the clean table as written.
+    The feed is written once, partitioned by reason, to a new version folder under
+    ``out_dir`` (default: under the checkpoint folder): good rows lie in
+    ``reason=clean``, the other partitions are the quarantine.  Returns the clean
+    table as written.
     """
-    labelled = store.stage(spark, label_txns(RawTables(spark, raw_dir)), "labelled-txns")
-    root = out_dir or f"{store.work_root(spark)}/keepwell-clean"
-    version = store.new_version_name()
-    clean_path = f"{root}/clean_txns/{version}"
-    quarantine_path = f"{root}/quarantine_txns/{version}"
-    labelled.filter(F.col("reason").isNull()).select(TXN_COLUMNS).write.parquet(clean_path)
-    labelled.filter(F.col("reason").isNotNull()).write.partitionBy("reason").parquet(quarantine_path)
-    return spark.read.schema(ACCOUNT_TXNS).parquet(clean_path)
+    path = f"{out_dir or store.work_root(spark) + '/keepwell-clean'}/{store.new_version_name()}"
+    labelled = label_txns(RawTables(spark, raw_dir)).withColumn("reason", F.coalesce("reason", F.lit(CLEAN)))
+    labelled.write.partitionBy("reason").parquet(path)
+    return _labelled_txns(spark, path).filter(F.col("reason") == CLEAN).select(TXN_COLUMNS)
 
 
 def quarantined_txns(spark: SparkSession, path: str) -> DataFrame:
-    """Read a quarantine folder written by :func:`clean_account_txns`."""
+    """The quarantined rows of a version folder written by :func:`clean_account_txns`, with their reason."""
+    return _labelled_txns(spark, path).filter(F.col("reason") != CLEAN)
+
+
+def _labelled_txns(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(list(ACCOUNT_TXNS.fields) + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 

@@ -36,7 +36,7 @@ def retention_frame(raw: RawTables, as_of=None, daily: DataFrame | None = None,
     """
     a = as_of_literal(as_of)
     if daily is None:
-        daily = ft.daily_activity(ft.valid_txns(raw, a), a)
+        daily = ft.daily_activity(ft.ledger_txns(raw, a), a)
     per_account_low = ft.account_low_balance(daily, raw.deposit_accounts, a)
     df = (ft.profile(raw.holders, raw.branches, a)
           .join(ft.deposits_agg(raw.deposit_accounts, a), "holder_id", "left")
@@ -56,7 +56,7 @@ def retention_frame(raw: RawTables, as_of=None, daily: DataFrame | None = None,
 
 def staged_daily(spark: SparkSession, raw: RawTables, as_of: dt.datetime) -> DataFrame:
     """The daily transaction grain, written once under the checkpoint folder."""
-    return store.stage(spark, ft.daily_activity(ft.valid_txns(raw, as_of), as_of), "daily-activity")
+    return store.stage(spark, ft.daily_activity(ft.ledger_txns(raw, as_of), as_of), "daily-activity")
 
 
 def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | None = None, as_of=None,
@@ -73,10 +73,14 @@ def build_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | No
     a = as_of_literal(as_of)
     raw = RawTables(spark, raw_dir)
     table_dir = table_dir or default_table_dir(spark, raw_dir, a)
-    daily = staged_daily(spark, raw, a)
+    version = store.new_version_name()
+    if with_state:
+        daily = ft.daily_activity(ft.ledger_txns(raw, a), a).withColumn("as_of", ts_lit(a))
+        daily = store.write_state(spark, daily, table_dir, version).drop("as_of")
+    else:
+        daily = staged_daily(spark, raw, a)
     r = retention_frame(raw, a, daily=daily)
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, 
-                                  state=daily.withColumn("as_of", ts_lit(a)) if with_state else None)
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, version=version)
     stored = store.read_retention_parquet(spark, paths["parquet"])
     if report:
         from keepwell.plans.profile import data_profile_report

@@ -7,6 +7,8 @@ with no Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +52,9 @@ MONITOR = "Monitor — no urgent action"
 RISK_BADGES = {"High": "🔴 High", "Medium": "🟠 Medium", "Low": "🟡 Low", "Safe": "🟢 Safe"}
 
 
-def signals_text() -> Column:
-    """Comma-joined labels of the signals a holder carries, '—' when none."""
-    joined = F.concat_ws(", ", *[F.when(F.col(c) == 1, F.lit(label)) for c, label in SIGNAL_TEXT])
+def signals_text(carried: Callable[[str], Column] = lambda c: F.col(c) == 1) -> Column:
+    """Comma-joined labels of the signals a holder carries (or that ``carried`` is true for), '—' when none."""
+    joined = F.concat_ws(", ", *[F.when(carried(c), F.lit(label)) for c, label in SIGNAL_TEXT])
     return F.when(joined == "", F.lit(NO_SIGNALS)).otherwise(joined)
 
 

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_start, ts_lit
-from keepwell.operators.features import profile
+from keepwell.functions.exprs import NO_DAYS, as_of_literal, day_start, days_ago, ts_lit
+from keepwell.operators.features import completed_years, profile
 from keepwell.sources.raw import RawTables
 
 WEEKS = 52
@@ -93,10 +93,43 @@ def weekly_status_history(spark: SparkSession, raw_dir: str, as_of=None) -> Data
     recency = _last_own_posting_per_week(raw, a)
     j = (grid.join(recency, ["holder_id", "week"], "left")
          .join(_accounts_per_week(raw, a), ["holder_id", "week"], "left"))
-    dst = F.coalesce(F.col("days_since_txn"), F.lit(NO_DAYS))
-    is_closed = (F.coalesce(F.col("n_opened"), F.lit(0)) > 0) & (F.coalesce(F.col("n_open"), F.lit(0)) == 0)
-    status = F.when(is_closed | (dst >= 366), "Churned").when(dst >= 180, "Inactive").otherwise("Active")
-    return j.select("holder_id", "week", status.alias("customer_status"))
+    return j.select("holder_id", "week", _status("days_since_txn", "n_opened", "n_open").alias("customer_status"))
+
+
+def _status(days_since_txn: str, n_opened: str, n_open: str) -> Column:
+    """Status from the last own transaction and the accounts opened by, and open at, a moment (null: none)."""
+    dst = F.coalesce(F.col(days_since_txn), F.lit(NO_DAYS))
+    is_closed = (F.coalesce(F.col(n_opened), F.lit(0)) > 0) & (F.coalesce(F.col(n_open), F.lit(0)) == 0)
+    return F.when(is_closed | (dst >= 366), "Churned").when(dst >= 180, "Inactive").otherwise("Active")
+
+
+def tenure_survival(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    """Churn over the last 52 weeks by completed years with the bank, and the share surviving each year, per segment.
+
+    Counts the holders who were live 52 weeks before ``as_of``.  ``survival`` is the
+    product of the yearly survival rates up to that tenure; years without holders
+    are skipped.
+    """
+    a = as_of_literal(as_of)
+    raw, ends = RawTables(spark, raw_dir), {"then": a - dt.timedelta(weeks=WEEKS), "now": a}
+    own = raw.account_txns.filter(F.col("amount").isNotNull() & (F.col("initiated_by") == "CUSTOMER"))
+    last = own.groupBy("holder_id").agg(*[
+        F.min(F.when(F.col("posted_at") < ts_lit(m), days_ago("posted_at", m))).alias(f"days_{k}") for k, m in ends.items()])
+    opened, closed = F.col("opened_at"), F.col("closed_at")
+    accounts = raw.deposit_accounts.groupBy("holder_id").agg(*[c for k, m in ends.items() for c in (
+        F.count_if(opened <= ts_lit(m)).alias(f"opened_{k}"),
+        F.count_if((opened <= ts_lit(m)) & (closed.isNull() | (closed > ts_lit(m)))).alias(f"open_{k}"))])
+    then, now = [_status(f"days_{k}", f"opened_{k}", f"open_{k}") for k in ends]
+    years = completed_years(F.to_date("joined_at"), ends["then"].date())
+    by_year = (profile(raw.holders, raw.branches, a).filter(F.col("joined_at") < ts_lit(ends["then"]))
+               .join(last, "holder_id", "left").join(accounts, "holder_id", "left").filter(then != "Churned")
+               .groupBy("segment", years.alias("tenure_years"))
+               .agg(F.count(F.lit(1)).alias("holders"), F.count_if(now == "Churned").alias("churned"))
+               .withColumn("churn_rate", F.col("churned") / F.col("holders")))
+    # a few dozen rows per segment: one per year of tenure
+    stayed = F.collect_list(1 - F.col("churn_rate")).over(Window.partitionBy("segment").orderBy("tenure_years"))
+    return (by_year.withColumn("survival", F.aggregate(stayed, F.lit(1.0), lambda x, rate: x * rate))
+            .orderBy(F.col("segment").asc_nulls_last(), "tenure_years"))
 
 
 def weekly_status_transitions(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
@@ -185,3 +218,24 @@ moves AS (
 SELECT week, from_status, to_status, count(*) AS holders FROM moves
 WHERE from_status IS NOT NULL AND from_status <> to_status
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+# Reference SQL (DuckDB, over the raw tables) of tenure survival, with every status counted anew.
+TENURE_SURVIVAL_SQL = """
+WITH m AS (SELECT * FROM (VALUES (0, TIMESTAMP '2025-01-02 00:00:00'), (1, TIMESTAMP '2026-01-01 00:00:00')) t(k, moment)),
+st AS (
+    SELECT h.holder_id, m.k,
+           (SELECT coalesce(min(date_diff('day', CAST(t.posted_at AS DATE), CAST(m.moment AS DATE))), 9999) FROM account_txns t
+            WHERE t.holder_id = h.holder_id AND t.amount IS NOT NULL AND t.initiated_by = 'CUSTOMER' AND t.posted_at < m.moment) >= 366
+           OR (SELECT count(*) > 0 AND count(*) FILTER (WHERE a.closed_at IS NULL OR a.closed_at > m.moment) = 0
+               FROM deposit_accounts a WHERE a.holder_id = h.holder_id AND a.opened_at <= m.moment) AS gone
+    FROM holders h, m),
+g AS (
+    SELECT CASE lower(trim(h.segment)) WHEN 'retail' THEN 'Retail' WHEN 'sme' THEN 'SME' WHEN 'hni' THEN 'HNI' END AS segment,
+           CAST(date_part('year', age(DATE '2025-01-02', CAST(h.joined_at AS DATE))) AS BIGINT) AS tenure_years,
+           count(*) AS holders, count(*) FILTER (WHERE b.gone) AS churned
+    FROM holders h JOIN st a ON a.holder_id = h.holder_id AND a.k = 0 JOIN st b ON b.holder_id = h.holder_id AND b.k = 1
+    WHERE h.joined_at < TIMESTAMP '2025-01-02 00:00:00' AND NOT a.gone GROUP BY 1, 2)
+SELECT segment, tenure_years, holders, churned, churned / holders AS churn_rate,
+       (SELECT product(1 - o.churned / o.holders) FROM g o
+        WHERE o.segment IS NOT DISTINCT FROM g.segment AND o.tenure_years <= g.tenure_years) AS survival
+FROM g ORDER BY segment NULLS LAST, tenure_years"""

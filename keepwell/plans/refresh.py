@@ -3,12 +3,13 @@
 Every build stores, next to the table, the daily transaction grain it was
 derived from (per holder, account and posting day).  A refresh from A0 to A:
 
-1. finds the holders whose transactions changed: postings in [A0, A) and rows
-   booked at or after A0 (late deliveries, copies included);
-2. re-aggregates the daily grain of those holders only, from their raw rows
-   (a semi-join on the changed-holder list before the deduplication shuffle,
-   with holders that own a large share of the feed joined through a
-   broadcast), and merges it into the stored grain by holder;
+1. finds the posting days that changed: days with postings from A0 on, days
+   of rows booked since (late deliveries), and days of postings that the
+   accounts' extract balances did not contain yet;
+2. aggregates these days anew from the raw feed, with the map-side combining
+   of a full build, and takes all other days from the stored grain.  The list
+   of days is as long as the calendar at most, so it is broadcast, and the
+   scan starts at the first of them;
 3. re-derives every holder's row from the merged grain and the small
    dimension tables.  Every row must be re-derived: day counts, windows and
    anniversaries move with A for all holders, not just those with new rows;
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwell.functions.exprs import as_of_literal, days_ago, ts_lit
-from keepwell.functions.skew import split_join
 from keepwell.operators import features as ft
 from keepwell.plans import build
 from keepwell.sources import store
@@ -33,24 +33,22 @@ from keepwell.sources.raw import RawTables
 DEFAULT_PREVIOUS_AS_OF = "2025-12-01 00:00:00"
 
 
-def changed_holders(raw: RawTables, previous_as_of, as_of) -> DataFrame:
-    """Holders with transactions posted in [A0, A) or booked at or after A0."""
-    t = raw.account_txns
-    a0, a = ts_lit(previous_as_of), ts_lit(as_of)
-    touched = ((F.col("posted_at") >= a0) & (F.col("posted_at") < a)) | (F.col("booked_at") >= a0)
-    return t.filter(touched).select("holder_id").distinct()
+def changed_days(raw: RawTables, state: DataFrame, previous_as_of) -> DataFrame:
+    """Posting dates whose stored grain may differ from the feed of now."""
+    a0 = ts_lit(previous_as_of)
+    moved = raw.account_txns.filter((F.col("posted_at") >= a0) | (F.col("booked_at") >= a0))
+    return (moved.select(F.to_date("posted_at").alias("posted_date"))
+            .unionByName(state.filter(~F.col("settled")).select("posted_date")).distinct())
 
 
 def refreshed_daily(spark: SparkSession, raw: RawTables, state: DataFrame, previous_as_of, as_of) -> DataFrame:
-    """The stored daily grain with the changed holders' days re-aggregated at ``as_of``."""
-    changed = changed_holders(raw, previous_as_of, as_of)
-    # a holder owning a large share of the feed is kept through a broadcast, not a hot task
-    v = split_join(spark, ft.valid_txns(raw, as_of), changed, "holder_id", "left_semi",
-                   key_source=raw.account_txns)
-    fresh = ft.daily_activity(v, as_of)
-    kept = state.join(changed, "holder_id", "left_anti")
-    cols = ["holder_id", "account_id", "posted_date", "own_n", "branch_n", "credit", "debit", "salary_n"]
-    merged = kept.select(cols).unionByName(fresh.select(cols))
+    """The stored daily grain with the changed days aggregated anew at ``as_of``."""
+    days = store.stage(spark, changed_days(raw, state, previous_as_of), "changed-days")
+    first = days.agg(F.min("posted_date")).first()[0] or as_of.date()
+    v = ft.ledger_txns(raw, as_of).filter(F.col("posted_at") >= F.lit(first).cast("timestamp_ntz"))
+    v = v.join(F.broadcast(days), F.to_date("posted_at") == F.col("posted_date"), "left_semi")
+    kept = state.join(F.broadcast(days), "posted_date", "left_anti")  # all posted before the previous moment
+    merged = kept.select(ft.GRAIN).unionByName(ft.daily_activity(v, as_of).select(ft.GRAIN))
     return merged.withColumn("ago", days_ago("posted_date", as_of))
 
 
@@ -80,9 +78,11 @@ def refresh_retention_table(spark: SparkSession, raw_dir: str, table_dir: str, p
             raise ValueError(f"no stored state of {wanted or f'a moment before {a}'} under {root}, only of {', '.join(seen)}")
         raise FileNotFoundError(f"no stored transaction state under {root}; run a full build")
     raw = RawTables(spark, raw_dir)
-    daily = store.stage(spark, refreshed_daily(spark, raw, state, a0, a), "refreshed-daily")
+    version = store.new_version_name()
+    daily = refreshed_daily(spark, raw, state, a0 or a, a).withColumn("as_of", ts_lit(a))
+    daily = store.write_state(spark, daily, table_dir, version).drop("as_of")
     r = build.retention_frame(raw, a, daily=daily)
-    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, state=daily.withColumn("as_of", ts_lit(a)))
+    paths = store.write_retention(spark, r, table_dir, with_csv=with_csv, version=version)
     return store.read_retention_parquet(spark, paths["parquet"])
 
 

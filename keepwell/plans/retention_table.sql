@@ -23,9 +23,18 @@ act AS (
            bool_or(txn_code = 'SALARY' AND direction = 'CR' AND ago <= 90) AS sal_recent
     FROM v GROUP BY holder_id
 ),
+daily_net AS (
+    SELECT account_id, CAST(posted_at AS DATE) AS pd,
+           sum(CASE WHEN direction = 'CR' THEN amount ELSE -amount END) AS net
+    FROM (SELECT DISTINCT t.txn_id, t.account_id, t.posted_at, t.direction, t.amount
+          FROM account_txns t JOIN deposit_accounts d ON d.account_id = t.account_id
+          WHERE t.amount IS NOT NULL AND t.posted_at <= d.extracted_at) s
+    GROUP BY 1, 2
+),
+held AS (SELECT * FROM deposit_accounts),
 acc AS (
     SELECT d.*, (d.opened_at <= p.a AND (d.closed_at IS NULL OR d.closed_at > p.a)) AS is_open
-    FROM deposit_accounts d, params p
+    FROM held d, params p
 ),
 prim AS (
     SELECT holder_id, account_type,
@@ -50,11 +59,6 @@ days AS (
     SELECT CAST(x AS DATE) AS d
     FROM params p, range(p.d0 - 365, p.d0, INTERVAL 1 DAY) r(x)
 ),
-daily_net AS (
-    SELECT account_id, CAST(posted_at AS DATE) AS pd,
-           sum(CASE WHEN direction = 'CR' THEN amount ELSE -amount END) AS net
-    FROM v GROUP BY 1, 2
-),
 acct_days AS (
     SELECT a.account_id, a.holder_id, a.min_balance, a.ledger_balance, days.d
     FROM deposit_accounts a, days

@@ -126,19 +126,22 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 STATE = "state"
 
 
-def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv: bool = True,
-                    state: DataFrame | None = None) -> dict:
-    """Store R as a new version partitioned by status, plus a CSV copy with a header.
+def write_state(spark: SparkSession, daily: DataFrame, table_dir: str, version: str) -> DataFrame:
+    """Store the daily transaction grain of a build under its version and read it back.
 
-    ``state`` (the daily transaction grain R was derived from) is stored first
-    under the same version name, so an incremental refresh can start from it;
-    the table version is written last and is what makes the build visible.
+    It is written before the table, which is derived from it; an incremental refresh
+    starts from it.
     """
-    version = new_version_name()
+    path = f"{table_dir}/{STATE}/{version}"
+    daily.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(daily.schema).parquet(path)
+
+
+def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv: bool = True,
+                    version: str | None = None) -> dict:
+    """Store R as a new version partitioned by status, plus a CSV copy with a header."""
+    version = version or new_version_name()
     out = {}
-    if state is not None:
-        out["state"] = f"{table_dir}/{STATE}/{version}"
-        state.write.mode("errorifexists").parquet(out["state"])
     pq = f"{table_dir}/{PARQUET}/{version}"
     r.select(RETENTION_NAMES).write.mode("errorifexists").partitionBy("customer_status").parquet(pq)
     out["parquet"] = pq
@@ -150,6 +153,29 @@ def write_retention(spark: SparkSession, r: DataFrame, table_dir: str, with_csv:
     return out
 
 
+def write_parts(spark: SparkSession, df: DataFrame, table_dir: str, by: str) -> DataFrame:
+    """Add the rows of ``df`` to a table partitioned by ``by`` as a new version; returns these rows as stored."""
+    path = f"{table_dir}/{new_version_name()}"
+    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def read_parts(spark: SparkSession, table_dir: str, by: str, schema) -> DataFrame | None:
+    """The whole table of ``write_parts``: each partition from the newest complete version that has it, so a
+    rerun replaces what it wrote before.  None without any version."""
+    seen, out = set(), None
+    for name in reversed(list_dirs(spark, table_dir)):
+        path = f"{table_dir}/{name}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            continue
+        new = {d.partition("=")[2] for d in list_dirs(spark, path) if d.startswith(f"{by}=")} - seen
+        seen |= new
+        if new or out is None:
+            part = spark.read.schema(schema).parquet(path).filter(F.col(by).cast("string").isin(*new) if new else F.lit(False))
+            out = part if out is None else out.unionByName(part)
+    return out if out is None else out.select(schema.fieldNames())
+
+
 def read_retention_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored retention table version with its declared schema."""
     return spark.read.schema(RETENTION).parquet(path).select(RETENTION_NAMES)

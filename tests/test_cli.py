@@ -24,4 +24,5 @@ def test_validate_and_clean_jobs(spark, odd, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "repeated_id" in out and "account_txns" in out
     main(["clean", odd, str(tmp_path / "clean")])
-    assert sorted(os.listdir(tmp_path / "clean")) == ["clean_txns", "quarantine_txns"]
+    version, = (tmp_path / "clean").iterdir()
+    assert {"reason=clean", "reason=null_amount"} <= set(os.listdir(version))

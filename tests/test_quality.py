@@ -13,8 +13,7 @@ def test_clean_and_quarantine(spark, odd, tmp_path):
         WHERE t.amount IS NOT NULL AND t.holder_id = a.holder_id AND t.booked_at >= t.posted_at""").fetchall()[0][0]
     assert clean.count() == expected == clean.select("txn_id").distinct().count()
     total = con.execute("SELECT count(DISTINCT txn_id) FROM account_txns").fetchall()[0][0]
-    q_root = tmp_path / "clean" / "quarantine_txns"
-    q = quality.quarantined_txns(spark, str(next(q_root.iterdir())))
+    q = quality.quarantined_txns(spark, str(next((tmp_path / "clean").iterdir())))
     assert q.count() + clean.count() == total
     assert q.select("txn_id").distinct().count() == q.count()
     nulls = con.execute("SELECT count(DISTINCT txn_id) FROM account_txns WHERE amount IS NULL").fetchall()[0][0]
