@@ -167,10 +167,11 @@ def similarity_classes(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     def signature(text: pa.Array) -> pa.Array:
         return _signature(text, length, trees, shingle_words)
 
-    signed = stage(spark, rows.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    signed = stage(spark, rows.select("doc_id", F.octet_length("text").alias("bytes"), signature("text").alias("s"))
+                   .select("doc_id", "bytes", "s.*"), "signatures")
     known = signed.filter("doc_id is not null and k1 is not null")
     reps = stage(spark, known.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"),
-                                                      F.min_by("keys", "doc_id").alias("keys")), "representatives")
+                                                      F.max("bytes").alias("bytes"), F.min_by("keys", "doc_id").alias("keys")), "representatives")
     groups = _candidate_groups(spark, reps)
     found = stage(spark, _verified(groups, reps, rows, similarity, shingle_words), "partners")
     classes = connected_components(spark, found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
@@ -195,13 +196,18 @@ def _candidate_groups(spark: SparkSession, reps: DataFrame) -> DataFrame:
 
 
 def _verified(groups: DataFrame, reps: DataFrame, rows: DataFrame, similarity: float, shingle: int) -> DataFrame:
-    """Exact comparison inside candidate groups, which are dealt into blocks of bounded size."""
+    """Exact comparison inside candidate groups, which are dealt into blocks of bounded size.
+
+    Blocks are planned on ids and sizes alone.  Texts join by their own id, and every
+    pair of blocks is dealt out by itself, so a very large group spreads over all tasks.
+    """
     members = (groups.select(F.col("node").alias("rep"), "component")
-               .join(reps.groupBy("rep").agg(F.max("copies").alias("copies")), "rep")
-               .join(rows.withColumnRenamed("doc_id", "rep").filter("text is not null").dropDuplicates(["rep", "text"]), "rep"))
+               .join(reps.groupBy("rep").agg(F.max("copies").alias("copies"), F.sum("bytes").alias("bytes")), "rep"))
     size = members.groupBy("component").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS),
-                                                       F.ceil(F.sum(F.length("text")) / BLOCK_BYTES)).cast("int").alias("blocks"))
+                                                       F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    texts = rows.withColumnRenamed("doc_id", "rep").filter("text is not null").dropDuplicates(["rep", "text"])
     dealt = (members.join(size, "component").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+             .join(texts, "rep")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "block", "rep", "copies", "text"))
@@ -209,7 +215,8 @@ def _verified(groups: DataFrame, reps: DataFrame, rows: DataFrame, similarity: f
     def compare(key, table):
         return _compare(key, table, similarity, shingle)
 
-    return (dealt.groupBy("component", "i", "j")
+    # dealt out explicitly: rows that lie together by component would count as grouped already, and stay in one task
+    return (dealt.repartition("component", "i", "j").groupBy("component", "i", "j")
             .applyInArrow(compare, "rep bigint, texts bigint, rows bigint, root bigint"))
 
 
