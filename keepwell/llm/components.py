@@ -19,8 +19,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     written to the shared checkpoint folder; no edge comes to the driver.
     """
     now = stage(spark, _oriented(edges.select("a", "b")), "components")
-    seen = _digest(now)
-    while True:
+    while not _is_flat(now):
         # larger neighbours of a node move to the smallest node around it
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -30,10 +29,6 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))))
         now = stage(spark, _oriented(small), "components")
-        digest = _digest(now)
-        if digest == seen:
-            break
-        seen = digest
     ends = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return ends.unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
@@ -43,6 +38,9 @@ def _oriented(edges: DataFrame) -> DataFrame:
     return (edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Number of edges and an order-free checksum."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, which has none itself: then it is the component's smallest."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    each = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return each.filter((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).count() == 0
