@@ -1,40 +1,39 @@
 """A hierarchical Pitman-Yor language model over words, fitted and applied with Spark.
 
-The model predicts a word from the word before it:
+The model predicts a word from the word before it, its *context*:
 
-* The most frequent words are *dishes* of their own, all other words share one dish.
-* Every frequent word is a *context* with its own restaurant; other words share one.
-  A restaurant's customers are the words seen after that context.
+* Every context of the training texts has a restaurant of its own.  Its customers are
+  the words seen after that context, its dishes all different words.
 * All context restaurants share one parent, whose customers are their tables.
-* Words that share a dish are told apart by a restaurant of their own.
+* The parent's base holds every word alike, and one more that stands for unseen ones.
 
 Chinese-restaurant seatings are sampled by Gibbs sweeps: context restaurants are
 independent given their parent, so each sweep seats them in parallel, then reseats
-the parent.  Predictive probabilities are averaged over the sweeps after burn-in.
+the parent.  Tables are averaged over the sweeps after burn-in.  A word seen once
+after a context always has one table there, so sweeps only pass over repeated pairs.
 
-Word counts cover all training texts and stay distributed.  Only tables with a
-fixed bound go to every task: ``KNOWN`` word counts, and the probabilities of at
-most (``CONTEXTS`` + 2) x (``DISHES`` + 2) pairs.  Rarer words of a text are joined
-with their counts.  Words are compared by 64-bit fingerprints.
+Word pairs, words and contexts are Spark tables that grow with the corpus.  Every
+task also holds the figures of up to ``KNOWN`` frequent words and ``COMMON`` frequent
+pairs, which spares their rows a join; all others are joined.  Words are compared by
+64-bit fingerprints.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keepwell.llm import words as W
 from keepwell.sources.store import stage
 
-KNOWN = 1 << 19      # words whose counts every task has
-DISHES = 1 << 15     # words that context restaurants tell apart
-CONTEXTS = 1 << 7    # words with a restaurant of their own
+KNOWN = 1 << 19      # words whose figures every task has
+COMMON = 1 << 20     # word pairs whose figures every task has
+START = 1 << 19      # context of the first word of a text
 DISCOUNT, CONCENTRATION = 0.75, 5.0
 BURN_IN, SWEEPS = 2, 4
 EXACT = 128          # customers of a dish whose tables are drawn from the exact conditional
@@ -125,160 +124,215 @@ def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator)
     return tables
 
 
-def predictive(customers: np.ndarray, tables: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Probability of every dish in one restaurant with the given base probabilities."""
-    total, all_tables = customers.sum(), tables.sum()
-    return (np.maximum(customers - DISCOUNT * tables, 0) + (CONCENTRATION + DISCOUNT * all_tables) * base) / (CONCENTRATION + total)
+class Parent(NamedTuple):
+    """The restaurant above all contexts.  Its base is uniform, so a word's probability follows from its customers."""
 
+    customers: np.ndarray   # numbers of customers, ascending
+    tables: np.ndarray      # mean tables of a word with so many
+    scale: float
+    unseen: float           # probability of a word without customers
 
-def _rare_words(histogram: list[tuple[int, int]], rng: np.random.Generator) -> dict[int, float]:
-    """Probability of a word among those that share a dish, by its count; 0 stands for unseen words.
+    def probability(self, customers: np.ndarray) -> np.ndarray:
+        return (customers - DISCOUNT * np.interp(customers, self.customers, self.tables)) / self.scale + self.unseen
 
-    Words with equal counts are exchangeable, so the restaurant is seated by count.
-    """
-    count = np.array([c for c, _ in histogram], np.int64)
-    words = np.array([n for _, n in histogram], np.int64)
-    types, total = int(words.sum()) + 1, float((count * words).sum())
-    tables, seen = words * 1.0, []
+
+def seat_parent(customers: np.ndarray, words: np.ndarray, rng: np.random.Generator) -> Parent:
+    """Seat the parent, given how many ``words`` have each number of ``customers`` (means may lie between whole numbers)."""
+    grid = np.unique(np.concatenate([[0], np.floor(customers), np.ceil(customers)])).astype(np.int64)
+    types, scale = float(words.sum()) + 1, CONCENTRATION + float((customers * words).sum())
+    some = np.minimum(np.interp(grid, customers, words) + 1, 2000).astype(np.int64) if len(words) else np.ones(1, np.int64)
+    all_tables, seen = float(words.sum()), []
     for sweep in range(BURN_IN + SWEEPS):
-        weight = (CONCENTRATION + DISCOUNT * tables.sum()) / types
-        some = np.minimum(words, 2000)  # draws per count; their mean stands for all words of that count
-        drawn = seat(np.repeat(count, some), np.full(int(some.sum()), weight), rng)
-        mean = np.add.reduceat(drawn, np.concatenate([[0], np.cumsum(some)[:-1]])) / some if len(count) else tables
-        tables = mean * words
+        weight = (CONCENTRATION + DISCOUNT * all_tables) / types
+        drawn = seat(np.repeat(grid, some), np.full(int(some.sum()), weight), rng)
+        mean = np.add.reduceat(drawn, np.cumsum(some) - some) / some
+        all_tables = float((np.interp(customers, grid, mean) * words).sum())
         if sweep >= BURN_IN:
-            rest = (CONCENTRATION + DISCOUNT * tables.sum()) / types
-            seen.append(np.concatenate([[rest], count - DISCOUNT * mean + rest]) / (CONCENTRATION + total))
-    return dict(zip([0, *count.tolist()], np.mean(seen, axis=0).tolist()))
+            seen.append(mean)
+    tables = np.mean(seen, axis=0)
+    all_tables = float((np.interp(customers, grid, tables) * words).sum())
+    return Parent(grid, tables, scale, (CONCENTRATION + DISCOUNT * all_tables) / types / scale)
 
 
 @dataclass(frozen=True)
 class Model:
-    """What every task needs; all parts have a fixed bound."""
-
-    known: np.ndarray       # fingerprints of the most frequent words, ascending
-    counts: np.ndarray      # their counts
-    dish: np.ndarray        # their dishes (DISHES stands for all other words, DISHES + 1 for the end)
-    pairs: np.ndarray       # context * 2^32 + dish, ascending
-    direct: np.ndarray      # averaged probability of sitting down at a table of that dish
-    backoff: np.ndarray     # sweep x context: probability of asking the parent
-    parent: np.ndarray      # sweep x dish: the parent's prediction
-    rare: dict              # count -> probability among words without a dish of their own
-    tokens: int             # all training tokens
-    types: int              # different ones
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not among the known words) and dish of every token."""
+    """What every task holds; all parts but the parent's short list of counts have a fixed bound."""
+
+    known: np.ndarray           # fingerprints of frequent words, ascending
+    ids: np.ndarray             # their places in the arrays below
+    tokens: int                 # all training tokens
+    types: int                  # different ones
+    parent: Parent | None = None
+    counts: np.ndarray | None = None        # training count by word
+    customers: np.ndarray | None = None     # customers in the parent by word
+    followers: np.ndarray | None = None     # customers by context
+    tables: np.ndarray | None = None        # tables by context
+    pairs: np.ndarray | None = None         # frequent pairs, ascending
+    excess: np.ndarray | None = None        # their customers less the discount of their tables
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Id of every token: its place if it is a known word, else its fingerprint as a negative number."""
+        other = tokens | np.int64(-1 << 63)
         if not len(self.known):
-            return np.full(len(tokens), -1), np.where(tokens == END, DISHES + 1, DISHES)
+            return other
         at = np.minimum(np.searchsorted(self.known, tokens), len(self.known) - 1)
-        hit = self.known[at] == tokens
-        return np.where(hit, self.counts[at], -1), np.where(tokens == END, DISHES + 1, np.where(hit, self.dish[at], DISHES))
-
-    def contexts(self, dish: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Context of every token: the word before it if that has a restaurant, CONTEXTS for others, CONTEXTS + 1 at the start."""
-        before = np.concatenate([[0], np.minimum(dish[:-1], CONTEXTS)])[:len(dish)]
-        before[first[:-1]] = CONTEXTS + 1
-        return before
-
-    def probability(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
-        """Averaged predictive probability of dishes in contexts."""
-        key, back = np.unique(context.astype(np.int64) << 32 | dish, return_inverse=True)
-        u, w = key >> 32, key & 0xFFFFFFFF
-        out = np.zeros(len(key))
-        for s in range(len(self.backoff)):
-            out += self.backoff[s][u] * self.parent[s][w]
-        out /= len(self.backoff)
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            out += np.where(self.pairs[at] == key, self.direct[at], 0)
-        return out[back]
-
-
-def fit(spark: SparkSession, docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Fit the model to the column ``text`` of ``docs``; also returns the counts of all words (``word``, ``n``)."""
+        return np.where(self.known[at] == tokens, self.ids[at], other)
+
+
+class Tables(NamedTuple):
+    """The whole model by id: all words, all contexts and all pairs seen in training."""
+
+    words: DataFrame        # id, n (training count), at (customers in the parent)
+    contexts: DataFrame     # id, n (customers), at (tables)
+    pairs: DataFrame        # context, word, excess (customers less the discount of their tables)
+
+
+def contexts_of(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Context of every token: the word before it, or ``START``."""
+    before = np.concatenate([[START], words[:-1]])[:len(words)]
+    before[first[:-1]] = START
+    return before
+
+
+def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return W.mix(W.mix(context.view(np.uint64)) + word.view(np.uint64))
+
+
+def _most_frequent(rows: DataFrame, most: int) -> DataFrame:
+    """Rows with the largest ``n``, ``most`` at most; rows with equal ``n`` stay together."""
+    least, total = None, 0
+    for n, size in sorted(((r["n"], r["size"]) for r in rows.groupBy("n").agg(F.count(F.lit(1)).alias("size")).collect()), reverse=True):
+        total += size
+        if total > most:
+            break
+        least = n
+    return rows.filter(F.lit(False) if least is None else F.col("n") >= least)
+
+
+def _joined(rows: DataFrame, words: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``rows`` (``context``, ``word``) with the figures ``word_n``, ``word_at``, ``context_n`` and ``context_at``.
+
+    Figures that every task holds stay null, and so do those of unseen words and contexts.
+    """
+    near = rows.filter("context >= 0 and word >= 0")
+    far = rows.filter("context < 0 or word < 0")
+    for name, table in (("word", words), ("context", contexts)):
+        near = near.withColumns({f"{name}_n": F.lit(None).cast("long"), f"{name}_at": F.lit(None).cast("double")})
+        table = table.filter("id < 0").select(F.col("id").alias("of"), F.col("n").alias(f"{name}_n"), F.col("at").alias(f"{name}_at"))
+        # held ids match nothing: as various positive numbers they don't crowd one task
+        key = F.when(F.col(name) < 0, F.col(name)).otherwise(F.shiftrightunsigned(F.xxhash64("context", "word"), 1))
+        far = far.withColumn("key", key).join(table, F.col("key") == F.col("of"), "left").drop("key", "of")
+    return near.unionByName(far)
+
+
+def fit(spark: SparkSession, docs: DataFrame) -> tuple[Model, Tables]:
+    """Fit the model to the column ``text`` of ``docs``."""
     counts = stage(spark, _counts(docs, "word", lambda text: _tokens(text)[0]), "word_counts")
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.filter(F.col("word") != END).orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+    top = _most_frequent(counts, KNOWN).toArrow()
     word, n = top["word"].to_numpy(), top["n"].to_numpy()
-    rank = np.lexsort((word, -n))
-    dish = np.empty(len(word), np.int64)
-    dish[rank] = np.minimum(np.arange(len(word)), DISHES)
+    ids = np.empty(len(word), np.int64)
+    ids[np.lexsort((word, -n))] = np.arange(len(word))
     order = np.argsort(word)
-    rare = counts.filter(F.col("word") != END).join(F.broadcast(spark.createDataFrame(
-        pd.DataFrame({"word": word[rank[:DISHES]]}), "word bigint")), "word", "left_anti")
-    histogram = [(r["n"], r["words"]) for r in rare.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy("n").collect()]
-    model = Model(word[order], n[order], dish[order], np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)),
-                  _rare_words(histogram, np.random.default_rng(11)), int(total[0] or 0), int(total[1]))
-    ends = counts.filter(F.col("word") == END).collect()
-    known = np.append(model.known, END) if ends else model.known
-    by = np.argsort(known)
-    model = replace(model, known=known[by], counts=np.append(model.counts, [r["n"] for r in ends]).astype(np.int64)[by],
-                    dish=np.append(model.dish, [DISHES + 1] * len(ends)).astype(np.int64)[by])
-    return _seated(spark, docs, model), counts
-
-
-def _seater(sweep: int, above):
-    """Function that seats one context's restaurant below the broadcast predictions of the parent."""
-
-    def restaurant(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("pair")
-        rng = np.random.default_rng([sweep, int(key[0])])
-        n, p = rows["n"].to_numpy(), above.value[(rows["pair"] & 0xFFFFFFFF).to_numpy()]
-        tables = np.ones(len(n))
-        for _ in range(2):  # the weight of a new table depends on all tables of the restaurant
-            tables = seat(n, (CONCENTRATION + DISCOUNT * tables.sum()) * p, rng)
-        return pd.DataFrame({"pair": rows["pair"], "n": n, "tables": tables.astype(np.int64)})
-
-    return restaurant
-
-
-def _seated(spark: SparkSession, docs: DataFrame, model: Model) -> Model:
-    """Sample the seating of all context restaurants and their parent."""
+    model = Model(word[order], ids[order], int(total[0] or 0), int(total[1]))
+    return _seated(spark, _pairs(spark, docs, model), model)
+
+
+def _pairs(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
+    """How often each word follows each context: combined per task first, then over all."""
     shared = spark.sparkContext.broadcast(model)
 
-    def pairs(text: pa.Array) -> np.ndarray:
-        tokens, first = _tokens(text)
-        dish = shared.value.find(tokens)[1]
-        return shared.value.contexts(dish, first) << 32 | dish
-
-    seen = stage(spark, _counts(docs, "pair", pairs), "word_pairs").withColumn("context", F.shiftright("pair", 32))
-    dishes = DISHES + 2
-    # base of the parent: every known word alike, and the share of all words without a dish for theirs
-    base = np.full(dishes, 1.0 / max(model.types, 1))
-    base[DISHES] = max(model.types - DISHES - 1, 1) / max(model.types, 1)
-    base /= base.sum()
-    pairs_seen = np.zeros(0, np.int64)
-    parent, kept = base, {"backoff": [], "parent": [], "direct": []}
+    def counted(held):
+        context, word = (np.concatenate(x) for x in zip(*held))
+        _, at, n = np.unique(_pair_key(context, word), return_index=True, return_counts=True)
+        return pa.record_batch({"context": context[at], "word": word[at], "n": n.astype(np.int64)})
+
+    def count(batches):
+        held, size = [], 0
+        for batch in batches:
+            for part in W.chunks(batch):
+                tokens, first = _tokens(part.column("text"))
+                words = shared.value.find(tokens)
+                held.append((contexts_of(words, first), words))
+                size += len(words)
+                if size > 4_000_000:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    found = docs.select("text").mapInArrow(count, "context bigint, word bigint, n bigint")
+    return stage(spark, found.groupBy("context", "word").agg(F.sum("n").alias("n")), "word_pairs")
+
+
+def _held(table: DataFrame, column: str) -> np.ndarray:
+    """``column`` of the ids that every task holds, as an array by id."""
+    rows = table.filter("id >= 0").select("id", F.col(column).cast("double").alias("x")).toArrow()
+    out = np.zeros(START + 1)
+    out[rows["id"].to_numpy()] = rows["x"].to_numpy()
+    return out
+
+
+def _seater(sweep: int, shared):
+    """Function that draws the tables of repeated pairs, given all tables of their contexts and the parent."""
+
+    def draw(batches):
+        m = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            context, word, n, total = (batch.column(c).to_numpy() for c in ("context", "word", "n", "total"))
+            at = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("word_at", "context_at")}
+            customers = np.where(word >= 0, m.customers[np.maximum(word, 0)], at["word_at"])
+            tables = np.where(context >= 0, m.tables[np.maximum(context, 0)], at["context_at"])
+            rng = np.random.default_rng([sweep, int(np.bitwise_xor.reduce(_pair_key(context, word)))])
+            drawn = seat(n, (CONCENTRATION + DISCOUNT * tables) * m.parent.probability(customers), rng).astype(np.int64)
+            yield pa.record_batch({"context": context, "word": word, "n": n, "tables": drawn,
+                                   "total": total + drawn * (sweep >= BURN_IN)})
+
+    return draw
+
+
+def _seated(spark: SparkSession, pairs: DataFrame, model: Model) -> tuple[Model, Tables]:
+    """Sample the seating of all context restaurants and their parent."""
+    sides = {side: stage(spark, pairs.groupBy(F.col(side).alias("id")).agg(
+        F.sum("n").alias("n"), F.count(F.when(F.col("n") == 1, 1)).alias("single")), f"{side}_figures") for side in ("word", "context")}
+    seated = pairs.filter("n > 1").withColumns({"tables": F.lit(1).cast("long"), "total": F.lit(0).cast("long")})
+
+    def figures(side: str, tables: Column) -> DataFrame:
+        more = seated.groupBy(F.col(side).alias("id")).agg(F.sum(tables).alias("more"))
+        return sides[side].join(more, "id", "left").select("id", "n", (F.col("single") + F.coalesce("more", F.lit(0))).cast("double").alias("at"))
+
+    def above(sweep: int, words: DataFrame, contexts: DataFrame) -> Model:
+        sizes = np.array(sorted(tuple(r) for r in words.groupBy("at").count().collect()), float).reshape(-1, 2)
+        return replace(model, parent=seat_parent(sizes[:, 0], sizes[:, 1], np.random.default_rng([sweep, 1 << 20])),
+                       customers=_held(words, "at"), tables=_held(contexts, "at"))
+
     for sweep in range(BURN_IN + SWEEPS):
-        above = spark.sparkContext.broadcast(parent)
-        seated = seen.groupBy("context").applyInPandas(_seater(sweep, above), "pair bigint, n bigint, tables bigint").toArrow()
-        pair, n, tables = (seated[c].to_numpy() for c in ("pair", "n", "tables"))
-        u, w = pair >> 32, pair & 0xFFFFFFFF
-        customers = np.bincount(w, tables, dishes)
-        rng = np.random.default_rng([sweep, 1 << 20])
-        own = np.minimum(customers, 1)
-        for _ in range(2):
-            own = seat(customers.astype(np.int64), (CONCENTRATION + DISCOUNT * own.sum()) * base, rng)
-        parent = predictive(customers, own, base)
-        if sweep >= BURN_IN:
-            total, all_tables = np.bincount(u, n, CONTEXTS + 2), np.bincount(u, tables, CONTEXTS + 2)
-            kept["backoff"].append((CONCENTRATION + DISCOUNT * all_tables) / (CONCENTRATION + total))
-            kept["parent"].append(parent)
-            order = np.argsort(pair)
-            kept["direct"].append(((n - DISCOUNT * tables) / (CONCENTRATION + total[u]))[order].astype(np.float32))
-            pairs_seen = pair[order]
-    return replace(model, pairs=pairs_seen, direct=np.mean(kept["direct"], axis=0), backoff=np.array(kept["backoff"]),
-                   parent=np.array(kept["parent"]))
+        words, contexts = (figures(side, F.col("tables")).persist() for side in ("word", "context"))
+        shared = spark.sparkContext.broadcast(above(sweep, words, contexts))
+        rows = _joined(seated.drop("tables"), words, contexts)
+        seated = stage(spark, rows.mapInArrow(_seater(sweep, shared), "context bigint, word bigint, n bigint, tables bigint, total bigint"), "seatings")
+        words.unpersist()
+        contexts.unpersist()
+        shared.destroy()
+    mean = F.col("total") / SWEEPS
+    words, contexts = (stage(spark, figures(side, mean), f"{side}_figures") for side in ("word", "context"))
+    model = replace(above(BURN_IN + SWEEPS, words, contexts), counts=_held(words, "n"), followers=_held(contexts, "n"))
+    excess = (F.col("n") - DISCOUNT * mean).alias("excess")
+    common = _most_frequent(seated.filter("context >= 0 and word >= 0"), COMMON).select("context", "word", excess).toArrow()
+    key = _pair_key(common["context"].to_numpy(), common["word"].to_numpy())
+    order = np.argsort(key)
+    every = seated.select("context", "word", excess).unionByName(
+        pairs.filter("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("excess")))
+    return replace(model, pairs=key[order], excess=common["excess"].to_numpy()[order]), Tables(words, contexts, every)
 
 
 # ---------------------------------------------------------------------------
 # scoring
 
-_PARTS = "doc_id bigint, text_key bigint, texts bigint, n_tokens bigint, n_known bigint, base double, score double, word bigint, n bigint"
 
-
-def score_texts(spark: SparkSession, docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def score_texts(spark: SparkSession, docs: DataFrame, model: Model, tables: Tables) -> DataFrame:
     """log10 probability of every text (``doc_id``, ``text``), word by word.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and the end),
@@ -286,72 +340,83 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: Model, counts: Data
     and ``score`` (the model).  A null text is empty and has its end only.
     """
     shared = spark.sparkContext.broadcast(model)
+    smooth = float(model.tokens + model.types + 1)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"row bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base double, score double, context bigint, word bigint, n bigint, backoff double"
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def parts(batches):
         m = shared.value
-        smooth = m.tokens + m.types + 1
-        unseen = np.log10(1 / smooth)
-        rare = {c: np.log10(p) for c, p in m.rare.items()}
-        by_count = np.array([rare.get(c, rare[0]) for c in range(max(rare) + 1)]) if max(rare) < 1 << 20 else None
         for batch in batches:
             for part in W.chunks(batch):
                 tokens, first = _tokens(part.column("text"))
-                count, dish = m.find(tokens)
+                word = m.find(tokens)
+                context = contexts_of(word, first)
                 text = np.repeat(np.arange(part.num_rows), np.diff(first))
-                score = np.log10(m.probability(m.contexts(dish, first), dish))
-                shares = (dish == DISHES) & (count > 0)  # no dish of its own, but its count is here
-                if shares.any():
-                    c = count[shares]
-                    score[shares] += by_count[c] if by_count is not None else np.array([rare[x] for x in c.tolist()])
-                base = np.where(count > 0, np.log10((np.maximum(count, 0) + 1) / smooth), 0)
-                rows, known = part.num_rows, count > 0
-                total = lambda x: np.add.reduceat(x, first[:-1]) if rows else np.zeros(0)
-                place = (np.arange(len(tokens)) - first[text]).astype(np.uint64)
-                key = total(W.mix(tokens.view(np.uint64) + place * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
-                ids = part.column("doc_id")
+                w, u = np.maximum(word, 0), np.maximum(context, 0)
+                near = (word >= 0) & (context >= 0)
+                backoff = (CONCENTRATION + DISCOUNT * m.tables[u]) * m.parent.probability(m.customers[w])
+                score = np.where(near, -np.log10(CONCENTRATION + m.followers[u]), 0)
+                # frequent pairs, and contexts that nothing followed in training, need no join
+                done = near & (m.followers[u] == 0)
+                score[done] += np.log10(backoff[done])
+                if len(m.pairs):
+                    key = _pair_key(context, word)
+                    at = np.minimum(np.searchsorted(m.pairs, key), len(m.pairs) - 1)
+                    hit = near & (m.pairs[at] == key)
+                    score[hit] += np.log10(m.excess[at[hit]] + backoff[hit])
+                    done |= hit
+                base = np.where(word >= 0, np.log10((m.counts[w] + 1) / smooth), 0)
+                total = lambda x: np.add.reduceat(x, first[:-1])
+                rows, ids = part.num_rows, part.column("row")
                 none = pa.nulls(rows, pa.int64())
-                yield pa.record_batch([ids, pa.array(key), pa.array(np.ones(rows, np.int64)), pa.array(np.diff(first)),
-                                       pa.array(total(known.astype(np.int64))), pa.array(total(base)), pa.array(total(score)), none, none],
-                                      names=_names)
-                # words to be joined with their counts
-                at = np.flatnonzero(~known)
-                order = at[np.lexsort((tokens[at], text[at]))]
-                new = np.ones(len(order), bool)
-                new[1:] = (tokens[order[1:]] != tokens[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
-                begin = np.flatnonzero(new)
-                size = np.diff(np.append(begin, len(order)))
-                one = order[begin]
+                yield pa.record_batch([ids, part.column("doc_id"), pa.array(np.diff(first)), pa.array(total((word >= 0).astype(np.int64))),
+                                       pa.array(total(base)), pa.array(total(score)), none, none, none, pa.nulls(rows, pa.float64())], names=names)
+                # pairs to be joined with their figures, once per text
+                at = np.flatnonzero(~done)
+                _, one, n = np.unique(W.mix(_pair_key(context[at], word[at]) + text[at].astype(np.uint64)), return_index=True, return_counts=True)
+                by = np.argsort(one)
+                one, n = at[one[by]], n[by]
                 none, zero = pa.nulls(len(one), pa.int64()), pa.nulls(len(one), pa.float64())
-                yield pa.record_batch([ids.take(pa.array(text[one])), pa.array(key[text[one]]), none, none, none, zero, zero,
-                                       pa.array(tokens[one]), pa.array(size.astype(np.int64))], names=_names)
+                yield pa.record_batch([ids.take(pa.array(text[one])), pa.nulls(len(one), part.column("doc_id").type), none, none, zero, zero,
+                                       pa.array(context[one]), pa.array(word[one]), pa.array(n.astype(np.int64)),
+                                       pa.array(backoff[one], mask=~near[one])], names=names)
 
-    _names = [f.name for f in T._parse_datatype_string(_PARTS).fields]
-    split = stage(spark, docs.select("doc_id", "text").mapInArrow(parts, _PARTS), "text_scores")
-    smooth = float(model.tokens + model.types + 1)
-    chance = F.create_map(*[F.lit(x) for c, p in model.rare.items() for x in (int(c), float(np.log10(p)))]) \
-        if len(model.rare) < 500 else None
-    rare = split.filter("word is not null").select("doc_id", "text_key", "word", "n")
-    seen = rare.join(counts.select("word", F.col("n").alias("count")), "word", "left").withColumn("count", F.coalesce("count", F.lit(0)))
-    if chance is not None:
-        seen = seen.withColumn("chance", chance[F.col("count")])
-    else:
-        table = spark.createDataFrame(list(model.rare.items()), "count bigint, p double")
-        seen = seen.join(F.broadcast(table), "count").withColumn("chance", F.log10("p"))
-    added = seen.select("doc_id", "text_key", F.when(F.col("count") > 0, F.col("n")).otherwise(0).alias("n_known"),
-                        (F.col("n") * F.log10((F.col("count") + 1) / smooth)).alias("base"), (F.col("n") * F.col("chance")).alias("score"))
-    added = added.groupBy("doc_id", "text_key").agg(*[F.sum(c).alias(f"more_{c}") for c in ("n_known", "base", "score")])
-    whole = split.filter("texts is not null").drop("word", "n")
-    # rows that repeat a document each brought its words: their sums are shared again
-    whole = whole.groupBy("doc_id", "text_key").agg(F.sum("texts").alias("texts"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
-    joined = whole.alias("a").join(added.alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.text_key") == F.col("b.text_key")), "left")
-    plus = lambda c: F.col(f"a.{c}") + F.coalesce(F.col(f"b.more_{c}") / F.col("a.texts"), F.lit(0))
-    return joined.select("a.doc_id", "a.n_tokens", plus("n_known").cast("long").alias("n_known"), plus("base").alias("base_score"),
-                         plus("score").alias("score"), F.explode(F.sequence(F.lit(1), "a.texts")).alias("copy")).drop("copy")
+    split = stage(spark, docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(parts, schema), "text_scores")
+    pairs = _joined(split.filter("word is not null").select("row", "context", "word", "n", "backoff"), tables.words, tables.contexts)
+    rare = pairs.filter("backoff is null")
+
+    def backoffs(batches):  # of a pair's two figures one may be held here
+        m = shared.value
+        for batch in batches:
+            word, context = batch.column("word").to_numpy(), batch.column("context").to_numpy()
+            given = lambda c: np.nan_to_num(batch.column(c).to_numpy(zero_copy_only=False).astype(float))
+            w, u = np.maximum(word, 0), np.maximum(context, 0)
+            customers = np.where(word >= 0, m.customers[w], given("word_at"))
+            seated = np.where(context >= 0, m.tables[u], given("context_at"))
+            followers = np.where(context >= 0, m.followers[u], given("context_n"))
+            n, count = batch.column("n").to_numpy(), given("word_n")
+            yield pa.record_batch([batch.column("row"), batch.column("context"), batch.column("word"), batch.column("n"),
+                                   pa.array((CONCENTRATION + DISCOUNT * seated) * m.parent.probability(customers)),
+                                   pa.array(np.where((word < 0) & (count > 0), n, 0)),
+                                   pa.array(np.where(word < 0, n * np.log10((count + 1) / smooth), 0)),
+                                   pa.array(-n * np.log10(CONCENTRATION + followers))],
+                                  names=["row", "context", "word", "n", "backoff", "n_known", "base", "less"])
+
+    rare = rare.mapInArrow(backoffs, "row bigint, context bigint, word bigint, n bigint, backoff double, n_known bigint, base double, less double")
+    near = pairs.filter("backoff is not null").select("row", "context", "word", "n", "backoff", F.lit(0).cast("long").alias("n_known"),
+                                                      F.lit(0.0).alias("base"), F.lit(0.0).alias("less"))
+    added = near.unionByName(rare).join(tables.pairs, ["context", "word"], "left").select(
+        "row", "n_known", "base", (F.col("less") + F.col("n") * F.log10(F.coalesce("excess", F.lit(0.0)) + F.col("backoff"))).alias("score"))
+    whole = split.filter("word is null").select("row", "doc_id", "n_tokens", "n_known", "base", "score")
+    return (whole.unionByName(added, allowMissingColumns=True).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                 F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of every row of ``documents`` by a model that has not seen the held-out seventh."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    model, counts = fit(spark, docs.filter(~held_out()))
-    return score_texts(spark, docs, model, counts).select(
+    model, tables = fit(spark, docs.filter(~held_out()))
+    return score_texts(spark, docs, model, tables).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

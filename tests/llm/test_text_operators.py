@@ -181,12 +181,51 @@ def test_language_model_base_and_gain(spark, docs):
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
 
 
-def test_language_model_is_a_distribution(spark, docs):
-    import numpy as np
-    model, _ = language_model.fit(spark, docs)
-    dishes = np.arange(language_model.DISHES + 2)
-    for context in (0, 5, language_model.CONTEXTS, language_model.CONTEXTS + 1):
-        assert abs(model.probability(np.full(len(dishes), context), dishes).sum() - 1) < 1e-3
+def _predictions(model, tables):
+    """Probability of a word after a context, by id, from the whole tables of the model."""
+    theta, d = language_model.CONCENTRATION, language_model.DISCOUNT
+    words = {r["id"]: r["at"] for r in tables.words.collect()}
+    contexts = {r["id"]: (r["n"], r["at"]) for r in tables.contexts.collect()}
+    pairs = {(r["context"], r["word"]): r["excess"] for r in tables.pairs.collect()}
+
+    def probability(context, word):
+        n, seated = contexts.get(context, (0, 0))
+        return (pairs.get((context, word), 0) + (theta + d * seated) * model.parent.probability(words.get(word, 0))) / (theta + n)
+
+    return probability, words, contexts
+
+
+def test_language_model_is_a_distribution(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN", 20)
+    model, tables = language_model.fit(spark, docs)
+    probability, words, contexts = _predictions(model, tables)
+    assert len(contexts) > 300 and min(contexts) < 0
+    for context in [*contexts, 12345]:
+        assert abs(sum(probability(context, w) for w in [*words, "unseen"]) - 1) < 1e-6
+
+
+@pytest.mark.parametrize("known, common", [(1 << 19, 1 << 20), (20, 30), (0, 0)])
+def test_language_model_scores_with_all_pairs(spark, docs, monkeypatch, known, common):
+    monkeypatch.setattr(language_model, "KNOWN", known)
+    monkeypatch.setattr(language_model, "COMMON", common)
+    model, tables = language_model.fit(spark, docs)
+    probability, *_ = _predictions(model, tables)
+    texts = [t for _, t, *_ in made_up()] + ["never seen", "w1 never w2 w2 w2 w2", "the of the of the of"]
+    new = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark, new, model, tables).collect()}
+    for i, text in enumerate(texts):
+        tokens, first = language_model._tokens(pa.array([text], pa.string()))
+        ids = model.find(tokens)
+        pairs = zip(language_model.contexts_of(ids, first).tolist(), ids.tolist())
+        assert math.isclose(got[i], sum(math.log10(probability(*p)) for p in pairs), rel_tol=1e-9)
+
+
+def test_language_model_learns_what_follows_rare_words(spark):
+    rows = [(i, f"first{i % 400} second{i % 400}") for i in range(2000)]
+    model, tables = language_model.fit(spark, spark.createDataFrame(rows, "doc_id bigint, text string"))
+    asked = spark.createDataFrame([(1, "first390 second390"), (2, "first390 second391")], "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(spark, asked, model, tables).collect()}
+    assert score[1] > score[2] + 1.5
 
 
 def test_license_notices(spark):
