@@ -100,6 +100,13 @@ def _times() -> Column:
     return F.when(F.col("size") == 0, 0).otherwise(F.greatest(F.least(passes, F.lit(MOST_REPEATS)), F.lit(0))).cast("int")
 
 
+def _positions() -> Column:
+    """Positions in the run (0 to 1) at which a document is taken, one for each pass that takes it."""
+    passes = F.filter(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda k: k < _times())
+    demand = lambda k: F.least(F.col("before") + k * F.col("source_size") + F.col("size") / 2, F.col("target"))
+    return F.transform(passes, lambda k: progress(demand(k), F.col("start_rate"), F.col("end_rate")))
+
+
 def mix_by_curriculum(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` in training order, each row as often as the mix takes it, with all its columns.
 
@@ -107,16 +114,19 @@ def mix_by_curriculum(docs: DataFrame, id_col: str = "doc_id", source_col: str =
     Null and repeated ids are allowed; rows that agree in id, source and size may
     swap places.
     """
-    placed = _placed(docs, id_col, source_col, n_words(F.col(text_col))).withColumn("times", _times()).filter("times > 0")
-    taken = placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
-    demand = F.least(F.col("before") + F.col("pass") * F.col("source_size") + F.col("size") / 2, F.col("target"))
-    position = progress(demand, F.col("start_rate"), F.col("end_rate"))
-    return taken.select("row", position.alias("position"), "id", "pass").orderBy("position", "id", "pass").select("row.*")
+    placed = _placed(docs, id_col, source_col, n_words(F.col(text_col)))
+    taken = placed.select("row", "id", F.posexplode(_positions()).alias("pass", "position"))
+    return taken.orderBy("position", "id", "pass").select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that the mix takes of every row of ``documents``, with its size and its source's size and target."""
+    """Every row of ``documents`` in the order in which the run first takes it, those that it never takes last.
+
+    ``taken`` counts the words that the run takes of it over all passes, ``position`` is where
+    it first does (0 to 1, null for never); its size and its source's size and target stand beside them.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", n_words(F.col("text")).alias("size"))
-    placed = _placed(docs, "doc_id", "source", F.col("size"))
+    placed = _placed(docs, "doc_id", "source", F.col("size")).withColumn("positions", _positions())
     return placed.select("row.doc_id", "size", "source_size", F.col("target").cast("double").alias("target"),
-                         (F.col("size") * _times()).alias("taken"))
+                         (F.col("size") * F.size("positions")).alias("taken"), F.get("positions", F.lit(0)).alias("position")
+                         ).orderBy(F.asc_nulls_last("position"), "doc_id")

@@ -181,6 +181,18 @@ def test_language_model_base_and_gain(spark, docs):
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
 
 
+def test_document_mix_follows_the_run(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.randint(0, 40), rng.choice("aaab"), 0) for i in range(400)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    run = [r["doc_id"] for r in mixing.mix_by_curriculum(spark.createDataFrame(rows, SCHEMA)).collect()]
+    got = mixing.document_mix(spark, str(tmp_path)).collect()
+    times = collections.Counter(run)
+    assert len(got) == len(rows) and all(r["taken"] == r["size"] * times[r["doc_id"]] for r in got)
+    assert [r["doc_id"] for r in got if r["position"] is not None] == list(dict.fromkeys(run))
+    assert all((r["position"] is None) == (r["taken"] == 0) for r in got)
+
+
 def _predictions(model, tables):
     """Probability of a word after a context, by id, from the whole tables of the model."""
     theta, d = language_model.CONCENTRATION, language_model.DISCOUNT
