@@ -8,33 +8,74 @@ place are aligned with the template inside a narrow band.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from keepwell.llm import words as W
 
-#: Notices by the licence they stand for, as their licences word them.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction"""
+_MIT_REST = """, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+{The above copyright notice and this permission notice shall be included in all} copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met"""
+_BSD_TWO = """: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_THIRD = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+{endorse or promote products derived} from this software without specific prior written permission."""
+_BSD_END = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [f"licensed under the {{{name}}}, {{version {version}}}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"{{{name}}} as published by the Free Software Foundation, either {{version {version}}} of the License"]
+
+
+def _commons(short: str, name: str) -> list[str]:
+    return [f"Licensed under {{CC {short} 4.0}}", f"licensed under a Creative {{Commons {name} 4.0}} International License"]
+
+
+#: Notices by the licence they stand for, as their licences word them.  Words in braces tell
+#: a licence from its siblings: they have to be there, all of them and next to each other.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+    "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "MIT": ["Released under the {MIT License}", _MIT_GRANT, _MIT_GRANT + _MIT_REST],
+    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
+    "BSD-3-Clause": [_BSD_GRANT, _BSD_GRANT + _BSD_TWO + _BSD_THIRD + _BSD_END],
+    "BSD-2-Clause": [_BSD_GRANT + _BSD_TWO + _BSD_END],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"],
+    "CC-BY-4.0": _commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 RUN = 2           # words in a fingerprinted run
 WINDOW = 3        # of so many consecutive runs one fingerprint is kept
 BAND = 4          # words that an alignment may drift
 COVERED = 0.8     # least part of a notice that counts as found
+SHARED = 8        # a notice is aligned where one in so many of its fingerprints is in line
 
 
 def _normal(data: np.ndarray) -> np.ndarray:
@@ -83,6 +124,11 @@ def align(template: np.ndarray, text: np.ndarray, shift: int, band: int = BAND)
     return matches, -start - 1, end
 
 
+def _has_run(words: np.ndarray, run: np.ndarray) -> bool:
+    """Whether ``run`` stands in ``words`` without a gap."""
+    return len(words) >= len(run) and bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(1).any())
+
+
 class Scanner:
     """The inverted index of template fingerprints."""
 
@@ -91,9 +137,11 @@ class Scanner:
         for name, notices in templates.items():
             for notice in notices:
                 words = W.word_hashes(*_texts([notice]))[0]
-                for place in winnow(_runs(words)):
+                telling = [W.word_hashes(*_texts([run]))[0] for run in re.findall(r"{(.*?)}", notice, re.DOTALL)]
+                places = winnow(_runs(words))
+                for place in places:
                     entries.append((int(_runs(words)[place]), len(self.templates), int(place)))
-                self.templates.append((name, words))
+                self.templates.append((name, words, telling, max(1, len(places) // SHARED)))
         self.index: dict[int, list[tuple[int, int]]] = {}
         for key, template, place in entries:
             self.index.setdefault(key, []).append((template, place))
@@ -107,15 +155,23 @@ class Scanner:
         words, _ = W.word_hashes(data, at)
         runs = _runs(words)
         places = np.flatnonzero(np.isin(runs, self.keys)) if len(self.keys) else np.zeros(0, np.int64)
-        found: dict[int, set] = {}
+        shifts: dict[tuple[int, int], list[int]] = {}  # by text and template: where the template would begin
         for place in places.tolist():
             text = int(np.searchsorted(first, place, side="right")) - 1
-            own = words[first[text]:first[text + 1]]
             for template, offset in self.index[int(runs[place])]:
-                name, notice = self.templates[template]
-                matches, start, end = align(notice, own, place - int(first[text]) - offset)
-                if matches >= COVERED * len(notice):
-                    found.setdefault(text, set()).add((matches, matches / len(notice), name, start, end))
+                shifts.setdefault((text, template), []).append(place - int(first[text]) - offset)
+        found: dict[int, set] = {}
+        for (text, template), begins in shifts.items():
+            name, notice, telling, least = self.templates[template]
+            if len(begins) < least:
+                continue
+            own, begins = words[first[text]:first[text + 1]], np.sort(begins)
+            in_line = np.searchsorted(begins, begins + BAND, side="right") - np.searchsorted(begins, begins - BAND)
+            for shift in np.unique(begins[in_line >= least]).tolist():
+                matches, start, end = align(notice, own, shift)
+                covered = matches / (len(notice) + end - start + 1 - matches)  # words in between count against it
+                if covered >= COVERED and all(_has_run(own[start:end + 1], run) for run in telling):
+                    found.setdefault(text, set()).add((matches, covered, name, start, end))
         out = []
         for text, hits in found.items():
             taken = []
@@ -136,8 +192,8 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                   templates: dict[str, list[str]] | None = None) -> DataFrame:
     """Every licence notice in the texts of ``docs``: one row for each place where one stands.
 
-    Returns ``doc_id``, ``license``, ``coverage`` (part of the notice's words that is
-    there in order), ``start`` and ``end`` (bytes of the UTF-8 text) and ``matched``, the
+    Returns ``doc_id``, ``license``, ``coverage`` (the notice's words that are there in
+    order, as part of all its words and those that stand in between), ``start`` and ``end`` (bytes of the UTF-8 text) and ``matched``, the
     text between them.  Texts without a notice, null and empty ones have no row; a
     row that repeats has its notices again.
     """

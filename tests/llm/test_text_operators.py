@@ -245,5 +245,26 @@ def test_license_notices(spark):
             (5, "Released under the MIT License. Licensed under CC BY-NC 4.0.")]
     got = licenses.scan_licenses(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert [(r["doc_id"], r["license"], r["coverage"]) for r in sorted(got, key=lambda r: (r["doc_id"], r["start"]))] == [
-        (1, "Apache-2.0", 1.0), (2, "MIT", 0.8), (5, "MIT", 1.0), (5, "CC-BY-NC-4.0", 1.0)]
+        (1, "Apache-2.0", 1.0), (5, "MIT", 1.0), (5, "CC-BY-NC-4.0", 1.0)]
     assert next(r["matched"] for r in got if r["doc_id"] == 1) == "licensed under the  Apache License, version 2.0"
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Released under the BSD License", []),
+    ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+    ("Licensed under CC BY-NC-ND 4.0", ["CC-BY-NC-ND-4.0"]),
+    ("Licensed under CC BY-XY 4.0", []),
+    ("licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("licensed under the GNU General Public License, version 1", []),
+])
+def test_sibling_licenses_are_told_apart(text, found):
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    assert [h[1] for h in scanner.scan(pa.array(["Some words first. " + text + " and more."]))] == found
+
+
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+def test_whole_license_texts(name):
+    text = licenses.TEMPLATES[name][-1].replace("{", "").replace("}", "")
+    (_, license, coverage, start, end), = licenses.Scanner(licenses.TEMPLATES).scan(pa.array(["Copyright 2020 A. Holder\n\n" + text]))
+    assert (license, coverage, start) == (name, 1.0, 26) and end >= 25 + len(text)
