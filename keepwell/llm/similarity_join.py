@@ -1,11 +1,10 @@
 """Similarity join of texts on the Jaccard similarity of their word shingles.
 
 1. Texts with the same words in the same order collapse to one representative.
-2. Every representative gets a MinHash signature that is cut into trees of an
-   LSH forest.  In each tree texts are matched on the longest prefixes first and
-   prefixes are shortened until the expected recall at the similarity asked for
-   reaches the target; longer matches lie inside the groups of that prefix.
-3. Texts that share a prefix form candidate groups.  Inside a group the shingle
+2. Every representative gets a MinHash signature that is cut into equally long
+   bands, one key each.  The length is the same for all texts: the longest at which
+   the expected recall at the similarity asked for reaches the target.
+3. Texts that share a key form candidate groups.  Inside a group the shingle
    sets of all members are compared exactly, in pairs of bounded blocks.
 
 No pair leaves a task: a task returns, per text, its number of partners and the
