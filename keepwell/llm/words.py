@@ -64,13 +64,18 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint of every word, and the index of each text's first word (one more entry for the end)."""
-    starts, ends, first = word_spans(data, at)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of runs of bytes."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", len(data)), out=total[1:])
     value = (total[ends] - total[starts]) * _power("down", len(data) + 1)[starts]
-    return mix(value + (ends - starts).astype(np.uint64)), first
+    return mix(value + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint of every word, and the index of each text's first word (one more entry for the end)."""
+    starts, ends, first = word_spans(data, at)
+    return span_hashes(data, starts, ends), first
 
 
 def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
