@@ -8,8 +8,8 @@ frequencies, and only the dictionary is searched for phrases: one found in a chu
 often as the chunk occurs.  Neighbouring chunks share two words; phrases that begin there
 belong to the later chunk, so none is counted twice or lost.
 
-Phrases are counted by 64-bit fingerprints with the place of one occurrence, from which the
-frequent ones get their text back.
+Most phrases are rare.  They are sorted out by counts of shorter phrases before any text moves
+(see ``frequent_phrases``).
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from keepwell.sources.store import stage
 LONGEST = 3
 SHARED = LONGEST - 1  # words that neighbouring chunks have in common
 CHUNK_WORDS = 32  # mean distance of two cuts
+COUNTED = 2  # longest phrases that are counted by fingerprint first
+FILTER_BITS = 1 << 27  # works best with eight or more for every frequent phrase
 LEAST_COUNT = 10
 COVERED_PCT = 50
 TOP = 2000
@@ -88,11 +90,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def parse(spark: SparkSession, docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """Dictionary of the chunks of all texts: ``id``, ``lang``, ``chunk``, ``last``, ``words`` and its frequency ``n``; a stored table."""
+    """Dictionary of the chunks of all texts: ``lang``, ``chunk``, ``last``, ``words`` and its frequency ``n``; a stored table."""
     texts = docs.select(F.coalesce(F.col(f"`{lang_col}`"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     found = texts.mapInArrow(_chunks, "lang string, chunk string, last boolean, words long")
     each = found.groupBy("lang", "chunk", "last", "words").agg(F.count(F.lit(1)).alias("n"))
-    return stage(spark, each.select(F.monotonically_increasing_id().alias("id"), "*"), "chunks")
+    return stage(spark, each, "chunks")
 
 
 def _seed(lang: str) -> int:
@@ -100,51 +102,100 @@ def _seed(lang: str) -> int:
     return int(wd.span_hashes(data, np.array([0]), np.array([len(data)]))[0])
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of dictionary chunks, added up as far as they are in memory: ``key``, ``n`` and one place (``id`` of the chunk, ``span``)."""
-    held, size, seeds = [], 0, {}
+def _phrases(part: pa.RecordBatch) -> tuple[_Words, Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]]:
+    """Words of dictionary chunks, and for 1 to ``LONGEST`` words: their number, first words and fingerprints of all phrases,
+    and which of them the chunk counts."""
+    w = _Words(part.column("chunk"))
+    langs = part.column("lang").dictionary_encode()
+    seed = np.array([_seed(x) for x in langs.dictionary.to_pylist()], np.uint64)[np.asarray(langs.indices)]
+    own = w.first[1:] - np.where(np.asarray(part.column("last")), 0, SHARED)  # the rest begins in the next chunk as well
+
+    def found():
+        for length, begin, key in w.runs(seed):
+            ok = w.piece[begin] == w.piece[begin + length - 1]
+            begin, key = begin[ok], key[ok]
+            yield length, begin, key, begin < own[w.text[begin]]
+
+    return w, found()
+
+
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts ``key``, and where each different value begins in it."""
+    order = np.argsort(key)
+    key = key[order]
+    return order, np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+
+
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of phrases of up to ``COUNTED`` words with their counts, added up as far as they are in memory."""
+    held = []
     for batch in batches:
         for part in wd.chunks(batch, "chunk"):
-            w = _Words(part.column("chunk"))
-            langs = part.column("lang").dictionary_encode()
-            names = langs.dictionary.to_pylist()
-            seeds.update({x: _seed(x) for x in names if x not in seeds})
-            seed = np.array([seeds[x] for x in names], np.uint64)[np.asarray(langs.indices)]
-            own = w.first[1:] - np.where(np.asarray(part.column("last")), 0, SHARED)  # the rest begins in the next chunk as well
-            ids, n = np.asarray(part.column("id")), np.asarray(part.column("n"))
-            for length, begin, key in w.runs(seed):
-                end = begin + length - 1
-                ok = (begin < own[w.text[begin]]) & (w.piece[begin] == w.piece[end])
-                begin, end, chunk = begin[ok], end[ok], w.text[begin[ok]]
-                span = (w.start[begin] - w.at[chunk] << 32) + w.end[end] - w.start[begin]
-                held.append((key[ok], n[chunk], ids[chunk], span))
-                size += len(begin)
-            if size >= _HELD:
+            n = np.asarray(part.column("n"))
+            w, phrases = _phrases(part)
+            held += [(key[own], n[w.text[begin[own]]]) for length, begin, key, own in phrases if length <= COUNTED]
+            if sum(len(key) for key, _ in held) >= _HELD:
                 yield _added_up(held)
-                held, size = [], 0
-    if size:
+                held = []
+    if held:
         yield _added_up(held)
 
 
-def _added_up(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    key, n, ids, span = (np.concatenate(x) for x in zip(*held))
-    order = np.argsort(key)
-    key = key[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    one = order[first]
-    return pa.record_batch({"key": pa.array(key[first].view(np.int64)), "n": pa.array(np.add.reduceat(n[order], first)),
-                            "id": pa.array(ids[one]), "span": pa.array(span[one])})
+def _added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    key, n = (np.concatenate(x) for x in zip(*held))
+    order, first = _groups(key)
+    return pa.record_batch({"key": pa.array(key[order[first]].view(np.int64)),
+                            "n": pa.array(np.add.reduceat(n[order], first) if len(key) else n)})
+
+
+def _frequent_bits(chunks: DataFrame, least: int) -> np.ndarray:
+    """Bits of a filter of fixed size that every phrase of up to ``COUNTED`` words with ``least`` occurrences passes."""
+    counts = (chunks.select("lang", "chunk", "last", "n").mapInArrow(_short_counts, "key long, n long")
+              .repartition("key").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = counts.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 AS int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[np.asarray(found["at"])] = np.asarray(found["bits"])
+    return bits.view(np.uint64)
+
+
+def _texts(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Phrases whose parts all pass the filter, with their counts inside each slice of the dictionary."""
+    for batch in batches:
+        for part in wd.chunks(batch, "chunk"):
+            n, langs = np.asarray(part.column("n")), part.column("lang")
+            w, phrases = _phrases(part)
+            lower, start, end, passed = w.data.tobytes(), w.start, w.end, np.zeros(len(w.start) + 1, bool)
+            for length, begin, key, own in phrases:
+                if length <= COUNTED:
+                    ok = (bits[(key & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (key & np.uint64(63)) & np.uint64(1)).astype(bool)
+                else:
+                    ok = passed[begin] & passed[begin + 1]
+                passed = np.zeros(len(w.start) + 1, bool)
+                passed[begin[ok]] = True
+                begin, key = begin[ok & own], key[ok & own]
+                if not len(begin):
+                    continue
+                order, first = _groups(key)
+                one = begin[order[first]]
+                spans = [zip(start[one + k].tolist(), end[one + k].tolist()) for k in range(length)]
+                text = [b" ".join([lower[a:b] for a, b in words]) for words in zip(*spans)]
+                yield pa.record_batch({"lang": langs.take(pa.array(w.text[one])), "phrase": pa.array(text, pa.binary()).cast(pa.string()),
+                                       "n": pa.array(np.add.reduceat(n[w.text[begin[order]]], first))})
 
 
 def frequent_phrases(spark: SparkSession, chunks: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
-    """Phrases of 1 to ``LONGEST`` words that occur ``least`` times or more: ``lang``, ``phrase`` (an array of words) and ``a``; a stored table."""
-    found = chunks.select("id", "lang", "chunk", "last", "n").mapInArrow(_phrases, "key long, n long, id long, span long")
-    # tasks have added up what they could, so rows are dealt out before they are added up again
-    counts = (found.repartition("key").groupBy("key").agg(F.sum("n").alias("a"), F.first("id").alias("id"), F.first("span").alias("span"))
-              .filter(F.col("a") >= least).select("id", "span", "a"))
-    start, size = F.shiftright("span", 32).cast("int") + 1, F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-    text = F.col("chunk").cast("binary").substr(start, size).cast("string")
-    return stage(spark, counts.join(chunks.select("id", "lang", "chunk"), "id").select("lang", F.split(text, "[ \t]+").alias("phrase"), "a"), "phrases")
+    """Phrases of 1 to ``LONGEST`` words that occur ``least`` times or more: ``lang``, ``phrase`` (an array of words) and ``a``; a stored table.
+
+    A phrase is as rare as its rarest part at least.  So short phrases are counted by
+    fingerprint first, and the frequent ones go into a filter that all tasks get.  Only phrases
+    whose parts pass it are then counted by their text.  What passes by chance costs a row in the
+    shuffle and is dropped by its exact count.
+    """
+    bits = spark.sparkContext.broadcast(_frequent_bits(chunks, least))
+    found = chunks.select("lang", "chunk", "last", "n").mapInArrow(lambda b: _texts(b, bits.value), "lang string, phrase string, n long")
+    counts = found.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
+    return stage(spark, counts.withColumn("phrase", F.split("phrase", " ")), "phrases")
 
 
 def _parts(least: int, most: Column) -> Column:
