@@ -33,6 +33,7 @@ FILTER_BITS = 1 << 27  # works best with eight or more for every frequent phrase
 LEAST_COUNT = 10
 COVERED_PCT = 50
 TOP = 2000
+RANK_PARTS = 64
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
 
@@ -229,8 +230,12 @@ def collocations(spark: SparkSession, docs: DataFrame, lang_col: str = "lang", t
     score = F.call_function("div", (exact["a"] * exact["a"]).cast("decimal(32,0)") * F.lit(1000000), exact["l"] * exact["r"])
     best = (cut.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .select("lang", F.array_join("phrase", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score"))
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (best.withColumn("rank", rank.cast("long")).filter(F.col("rank") <= top).join(totals, "lang")
+    # ranked in parts first, so that the task that ranks a large language gets a fixed number of rows
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = best.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS)))
+    best = best.withColumn("rank", F.row_number().over(W.partitionBy("lang", "part").orderBy(*order))).filter(F.col("rank") <= top)
+    best = best.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(*order)).cast("long")).filter(F.col("rank") <= top)
+    return (best.join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
