@@ -15,8 +15,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from keepwell.sources.schemas import RETENTION, RETENTION_NAMES
 
@@ -176,6 +177,86 @@ def read_parts(spark: SparkSession, table_dir: str, by: str, schema) -> DataFram
     return out if out is None else out.select(schema.fieldNames())
 
 
+# ---------------------------------------------------------------------------
+# tables that change by buckets of holders
+
+BUCKETS = 64
+ROWS, RECORD = "rows", "record"
+_RECORD = "version string, as_of timestamp_ntz, bucket int"
+
+
+def holder_bucket() -> Column:
+    """Bucket of a row's holder."""
+    return F.pmod(F.xxhash64("holder_id"), F.lit(BUCKETS)).cast("int")
+
+
+def changed_buckets(new: DataFrame, old: DataFrame) -> list[int]:
+    """Buckets in which two tables with equal columns hold different rows, told by counts and sums of row hashes."""
+    def sums(df: DataFrame, name: str) -> DataFrame:
+        marks = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*new.columns).cast("decimal(20,0)")))
+        return df.select(new.columns).groupBy(holder_bucket().alias("bucket")).agg(marks.alias(name))
+
+    both = sums(new, "new").join(sums(old, "old"), "bucket", "full")
+    return sorted(r[0] for r in both.filter(~F.col("new").eqNullSafe(F.col("old"))).select("bucket").collect())
+
+
+class BucketTable:
+    """A stored table whose rows are replaced bucket by bucket, a bucket being a fixed share of the holders.
+
+    The newest full build under ``base_root`` is its base.  A change rewrites whole
+    buckets: their rows go to a folder of their own, and a record written last says
+    which buckets it replaced.  Readers take every bucket from the newest change that
+    replaced it and the rest from the base, so the files of untouched buckets stay as they
+    are, and a change that was stopped halfway is never seen.  A later full build starts anew.
+    """
+
+    def __init__(self, spark: SparkSession, base_root: str):
+        self.spark, self.root = spark, f"{base_root}-changes"
+        self.base = latest_version(spark, base_root)
+        since = self.base.rpartition("/")[2] if self.base else ""
+        records = [f"{self.root}/{v}/{RECORD}" for v in list_dirs(spark, self.root) if v > since]
+        records = [r for r in records if path_exists(spark, f"{r}/_SUCCESS")]
+        #: (version, moment, replaced buckets) of every complete change, newest first
+        self.changes: list[tuple[str, dt.datetime, set[int]]] = []
+        if records:
+            found: dict[str, tuple[dt.datetime, set[int]]] = {}
+            for r in spark.read.schema(_RECORD).parquet(*records).collect():
+                found.setdefault(r["version"], (r["as_of"], set()))[1].add(r["bucket"])
+            self.changes = [(v, moment, b - {None}) for v, (moment, b) in sorted(found.items(), reverse=True)]
+
+    def rows(self, schema=None) -> DataFrame:
+        """All rows as they stand now."""
+        if self.base is None:
+            raise FileNotFoundError(f"no complete build under {self.root.removesuffix('-changes')}")
+        schema = schema or self.spark.read.parquet(self.base).schema
+        columns, seen, parts = schema.fieldNames(), set(), []
+        for version, _, replaced in self.changes:
+            if replaced - seen and path_exists(self.spark, f"{self.root}/{version}/{ROWS}/_SUCCESS"):
+                rows = self.spark.read.schema(StructType([*schema, StructField("bucket", IntegerType())])).parquet(f"{self.root}/{version}/{ROWS}")
+                parts.append((rows if replaced.isdisjoint(seen) else rows.filter(~F.col("bucket").isin(*(replaced & seen)))).select(columns))
+            seen |= replaced
+        if len(seen) < BUCKETS:
+            base = self.spark.read.schema(schema).parquet(self.base).select(columns)
+            parts.append(base.filter(~holder_bucket().isin(*seen)) if seen else base)
+        whole = parts[0]
+        for part in parts[1:]:
+            whole = whole.unionByName(part)
+        return whole
+
+    def replace(self, rows: DataFrame, replaced: list[int], as_of: dt.datetime, partition_by: list[str] | None = None) -> None:
+        """Let ``rows`` stand for everything in the buckets ``replaced``; rows of other buckets are left out."""
+        version = new_version_name()
+        if replaced:
+            (rows.withColumn("bucket", holder_bucket()).filter(F.col("bucket").isin(*replaced)).hint("rebalance", "bucket")
+             .write.partitionBy("bucket", *(partition_by or [])).parquet(f"{self.root}/{version}/{ROWS}"))
+        record = self.spark.createDataFrame([(version, as_of, b) for b in replaced or [None]], _RECORD)
+        record.coalesce(1).write.parquet(f"{self.root}/{version}/{RECORD}")
+        self.changes.insert(0, (version, as_of, set(replaced)))
+
+
+# ---------------------------------------------------------------------------
+# reading and writing the table
+
 def read_retention_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored retention table version with its declared schema."""
     return spark.read.schema(RETENTION).parquet(path).select(RETENTION_NAMES)
@@ -206,9 +287,9 @@ def load_retention(spark: SparkSession, table_dir: str, view_name: str | None =
     holds a complete build.  The rows are registered as a temp view for ad-hoc
     SQL when ``view_name`` is given.
     """
-    pq = latest_version(spark, f"{table_dir}/{PARQUET}")
-    if pq is not None:
-        df = read_retention_parquet(spark, pq)
+    table = BucketTable(spark, f"{table_dir}/{PARQUET}")
+    if table.base is not None:
+        df = table.rows(RETENTION).select(RETENTION_NAMES)
     else:
         cp = latest_version(spark, f"{table_dir}/{CSV}")
         if cp is None:
