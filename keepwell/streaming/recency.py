@@ -37,7 +37,7 @@ from keepwell.sources.raw import RawTables
 from keepwell.sources.schemas import ACCOUNT_TXNS, LOGINS
 
 
-def _upsert_log(out_dir: str):
+def upsert_log(out_dir: str):
     """foreachBatch sink: append the batch's changed holder rows under ``out_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{out_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
@@ -109,7 +109,7 @@ def txn_activity_stream(spark: SparkSession, feed_dir: str, out_dir: str, checkp
         F.min(F.when(F.col("branch") == 1, F.col("ago"))).alias("last_branch_visit_days"),
     )
     w = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_upsert_log(out_dir)))
+         .foreachBatch(upsert_log(out_dir)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -141,7 +141,7 @@ def login_recency_stream(spark: SparkSession, feed_dir: str, out_dir: str, check
     agg = (src.filter(ok).groupBy("holder_id")
            .agg(F.min(days_ago("login_at", a)).alias("days_since_login")))
     w = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_upsert_log(out_dir)))
+         .foreachBatch(upsert_log(out_dir)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 

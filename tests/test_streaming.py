@@ -1,5 +1,6 @@
 """Streaming feeds: two batches with a restart in between equal the batch features."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from keepwell.operators import features
 from keepwell.sources.raw import raw_path
-from keepwell.streaming import recency
+from keepwell.streaming import recency, status
+
+from .conftest import duck
 
 
 def _land(spark, df, feed_dir, tag):
@@ -21,6 +24,7 @@ def _land(spark, df, feed_dir, tag):
 
 @pytest.mark.parametrize("table,start,read,batch", [
     ("account_txns", recency.txn_activity_stream, recency.current_txn_activity, features.holder_txn_activity),
+    ("account_txns", status.status_stream, status.logged_changes, status.daily_status_changes),
     ("logins", recency.login_recency_stream, recency.current_login_recency, features.holder_digital_engagement),
 ])
 def test_stream_with_restart_equals_batch(spark, odd, tmp_path, table, start, read, batch):
@@ -57,3 +61,32 @@ def test_compaction_keeps_the_result(spark, odd, tmp_path):
     recency.login_recency_stream(spark, feed, out, ckpt).awaitTermination()
     got, expected = recency.current_login_recency(spark, odd, out), features.holder_digital_engagement(spark, odd)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_status_changes_equal_every_day_looked_at(spark, data_root, folder):
+    expected = duck(f"{data_root}/{folder}").execute(status.STATUS_CHANGES_SQL).fetchall()
+    got = [tuple(r) for r in status.daily_status_changes(spark, f"{data_root}/{folder}").collect()]
+    assert len(got) == len(expected) > 100 and set(got) == set(expected)
+
+
+def test_quiet_holders_move_without_new_rows(spark, sf001, tmp_path):
+    feed, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(feed)
+    txns = spark.read.parquet(raw_path(sf001, "account_txns"))
+    mine = txns.filter("holder_id = 2 AND amount IS NOT NULL").limit(1).withColumn("initiated_by", F.lit("CUSTOMER"))
+
+    def post(day, tag):  # made-up postings
+        _land(spark, mine.withColumn("posted_at", F.lit(f"{day} 12:00:00").cast("timestamp_ntz")), feed, tag)
+        status.status_stream(spark, feed, out, ckpt).awaitTermination()
+
+    def log(today):
+        rows = status.logged_changes(spark, sf001, out, today=dt.date.fromisoformat(today)).filter("holder_id = 2").orderBy("changed_on").collect()
+        return [(str(r.changed_on), r.customer_status) for r in rows]
+
+    post("2025-02-01", "a")
+    assert log("2025-07-30") == [("2025-02-02", "Active")]
+    assert log("2025-07-31") == [("2025-02-02", "Active"), ("2025-07-31", "Inactive")]
+    post("2025-06-01", "b")  # a late posting takes the move back
+    assert log("2025-11-27") == [("2025-02-02", "Active")]
+    assert log("2025-11-28") == [("2025-02-02", "Active"), ("2025-11-28", "Inactive")]
