@@ -3,7 +3,8 @@
 The merges are compiled into a finite-state transducer over tokens: from the state
 "last token was A" an arc reads the bytes of a token B and emits B if A and B stay
 apart when their texts are merged together.  Arcs are determined when a text first
-needs them and dropped when there are too many.  Every prefix of a text has one
+needs them, from the steps in which both tokens are merged, and dropped when there are
+too many.  Every prefix of a text has one
 encoding, so at every byte one state is right; which of the tokens that go on there
 is right shows after the bytes of the longest token at most.  Tokens that lie further
 back than that are emitted while a long text is still being read.
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 #: How texts are split before merging; the pattern belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_ARCS = 1_000_000
-MAX_PIECES = 800_000
+#: What a process remembers, about 100 and 200 bytes each; of pieces, up to twice as many.
+MAX_ARCS = 300_000
+MAX_PIECES = 300_000
+_NEVER = 1 << 62
 
 
 class Transducer:
@@ -35,35 +38,76 @@ class Transducer:
         self.longer = {token[:k] for token in ranks for k in range(1, len(token))}  # what some token goes on from
         self.lookahead = max(map(len, ranks), default=1)
         self.spelling = {rank: token for token, rank in ranks.items()}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
+        self.edges: dict[int, tuple[list, list] | None] = {}
 
-    def merge(self, text: bytes) -> list[int]:
-        """Tokens of a short text, by the definition."""
+    def merge(self, text: bytes, made: dict[bytes, tuple[bytes, bytes]] | None = None) -> list[int]:
+        """Tokens of a short text, by the definition; ``made`` takes down both halves of every token merged on the way."""
         rank = self.ranks.get
-        none = 1 << 62
         parts = [text[i:i + 1] for i in range(len(text))]
-        pairs = [rank(parts[i] + parts[i + 1], none) for i in range(len(parts) - 1)]
-        while pairs and (least := min(pairs)) < none:
+        pairs = [rank(parts[i] + parts[i + 1], _NEVER) for i in range(len(parts) - 1)]
+        while pairs and (least := min(pairs)) < _NEVER:
             at = pairs.index(least)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            whole = parts[at] + parts[at + 1]
+            if made is not None:
+                made[whole] = parts[at], parts[at + 1]
+            parts[at:at + 2] = [whole]
             del pairs[at]
             if at:
-                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], _NEVER)
             if at < len(pairs):
-                pairs[at] = rank(parts[at] + parts[at + 1], none)
+                pairs[at] = rank(parts[at] + parts[at + 1], _NEVER)
         return [self.ranks[p] for p in parts]
 
+    def _edges(self, token: int) -> tuple[list, list] | None:
+        """What stands at the start and at the end of a token while it is merged: (text, rank of the merge that takes it in).
+
+        None if some merge has a lower rank than one before it, so that ranks don't tell their order.
+        """
+        if token not in self.edges:
+            text, made, rank = self.spelling[token], {}, self.ranks
+            regular = self.merge(text, made) == [token] and all(rank[w] > max(rank[a], rank[b]) for w, (a, b) in made.items())
+            both = []
+            for side in (0, 1):
+                part, then, steps = text, _NEVER, []
+                while regular:
+                    steps.append((part, then))
+                    if part not in made:
+                        break
+                    part, then = made[part][side], rank[part]
+                both.append(steps[::-1])
+            self.edges[token] = (both[0], both[1]) if regular else None
+        return self.edges[token]
+
+    def _apart(self, left: int, right: int) -> bool:
+        """Whether no merge crosses from one token into the next while both are merged side by side."""
+        before, after = self._edges(left), self._edges(right)
+        if before is None or after is None:
+            return self.merge(self.spelling[left] + self.spelling[right]) == [left, right]
+        ends, starts, rank, i, j = before[1], after[0], self.ranks.get, 0, 0
+        while True:
+            (a, a_goes), (b, b_goes) = ends[i], starts[j]
+            crossing = rank(a + b, _NEVER)
+            if crossing < a_goes and crossing <= b_goes:  # of equal ranks, the merge further left comes first
+                return False
+            if a_goes <= b_goes:
+                if a_goes == _NEVER:
+                    return True
+                i += 1
+            else:
+                j += 1
+
     def _arc(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left``; -1 on the left is the start."""
         if len(self.arcs) > MAX_ARCS:
             self.arcs.clear()
-        text = self.spelling.get(left, b"") + self.spelling[right]
-        known = self.arcs[left, right] = self.merge(text) == ([right] if left < 0 else [left, right])
+        known = self._apart(left, right) if left >= 0 else self.merge(self.spelling[right]) == [right]
+        self.arcs[left << 32 | right] = known
         return known
 
     def encode(self, piece: bytes) -> list[int]:
         """Tokens of one piece."""
-        ranks, longer, arcs = self.ranks, self.longer, self.arcs
+        ranks, rank, longer, arcs = self.ranks, self.ranks.get, self.longer, self.arcs
         if piece in ranks:
             return [ranks[piece]]
         out: list[int] = []
@@ -73,9 +117,8 @@ class Transducer:
             before = state[at]
             for end in range(at + 1, n + 1):
                 text = piece[at:end]
-                if state[end] == -2 and text in ranks:
-                    token = ranks[text]
-                    known = arcs.get((before, token))
+                if state[end] == -2 and (token := rank(text)) is not None:
+                    known = arcs.get(before << 32 | token)
                     if known or known is None and self._arc(before, token):
                         state[end], start[end] = token, at
                 if text not in longer:
@@ -119,18 +162,19 @@ class Codec:
         self.spelling = self.transducer.spelling
         self.coded = {rank: rank.to_bytes(4, "little") for rank in self.spelling}
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        ids = b"".join([self.coded[i] for i in self.transducer.encode(piece.encode())])
+        """Ids of a piece that isn't among the latest ones; those in use outlive the others when there are too many."""
+        ids = self.older.get(piece) or b"".join([self.coded[i] for i in self.transducer.encode(piece.encode())])
         if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
+            self.older, self.pieces = self.pieces, {}
         if len(piece) < 40:
             self.pieces[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        known = self.pieces
-        return b"".join([known.get(p) or self._piece(p) for p in self.split(text)])
+        return b"".join([self.pieces.get(p) or self._piece(p) for p in self.split(text)])
 
     def decode(self, ids: bytes, step: int = 1 << 16) -> str:
         """Text of the ids, through a UTF-8 decoder that keeps its state between steps; broken bytes become U+FFFD."""
