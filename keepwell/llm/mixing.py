@@ -83,13 +83,13 @@ def _placed(docs: DataFrame, id_col: str, source_col: str, size: Column, targets
     rows = (rows.withColumn("rank", F.when(large, -F.col("size")).otherwise(0)).withColumn("shuffled", shuffled)
             .withColumn("bucket", F.when(large, -1).otherwise(F.pmod("shuffled", F.lit(BUCKETS))).cast("int")))
     # words before a bucket, then words before a document inside its bucket: no task holds a whole source
-    sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("sum"))
-    ahead = W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
-    sums = sums.select(F.col("source").alias("of"), F.col("bucket").alias("in"), F.coalesce(F.sum("sum").over(ahead), F.lit(0)).alias("ahead"))
-    inside = (W.partitionBy("source", "bucket").orderBy("rank", "shuffled", "id", "size")
-              .rowsBetween(W.unboundedPreceding, -1))
-    return (rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
+    rows = rows.withColumn("of", F.coalesce("source", F.lit(""))).withColumn("none", F.col("source").isNull())
+    place = ["of", "none", "bucket"]  # never null, so that rows stay where the window has put them when the sums join them
+    sums = rows.groupBy(place).agg(F.sum("size").alias("sum"))
+    ahead = W.partitionBy("of", "none").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
+    sums = sums.select(*place, F.coalesce(F.sum("sum").over(ahead), F.lit(0)).alias("ahead"))
+    inside = W.partitionBy(place).orderBy("rank", "shuffled", "id", "size").rowsBetween(W.unboundedPreceding, -1)
+    return (rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(sums, place)
             .withColumn("before", F.col("ahead") + F.col("inside"))
             .select("row", "id", "size", "source_size", "target", "start_rate", "end_rate", "before"))
 
