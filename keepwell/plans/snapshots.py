@@ -211,13 +211,13 @@ def _states_sql(moment: dt.datetime) -> str:
             f"JOIN holders USING (holder_id) WHERE joined_at < TIMESTAMP '{moment}'")
 
 
-_STATES = "WITH h AS (" + "\nUNION ALL\n".join(_states_sql(m) for m in month_starts(as_of_literal(None), range(MONTHS))) + ")\n"
+STATES_SQL = "WITH h AS (" + "\nUNION ALL\n".join(_states_sql(m) for m in month_starts(as_of_literal(None), range(MONTHS))) + ")\n"
 _LIVE = "customer_status IN (" + ", ".join(f"'{s}'" for s in LIVE_STATUSES) + ")"
 _RISKY = "risk_level IN (" + ", ".join(f"'{s}'" for s in AT_RISK_LEVELS) + ")"
 
-MONTHLY_RETENTION_SNAPSHOTS_SQL = _STATES + "SELECT " + ", ".join(SNAPSHOT_COLUMNS) + " FROM h"
+MONTHLY_RETENTION_SNAPSHOTS_SQL = STATES_SQL + "SELECT " + ", ".join(SNAPSHOT_COLUMNS) + " FROM h"
 
-SIGNAL_BACKTEST_SQL = _STATES + ", marked AS (" + " UNION ALL ".join(
+SIGNAL_BACKTEST_SQL = STATES_SQL + ", marked AS (" + " UNION ALL ".join(
     f"SELECT as_of, holder_id, '{name}' AS marker, {has} AS has FROM h WHERE {_LIVE}" for name, has in
     [(c, f"{c} = 1") for c in SIGNAL_COLUMNS] + [(v, f"risk_level = '{v}'") for v in ("High", "Medium", "Low", "Safe")]) + """),
 sums AS (
@@ -229,7 +229,7 @@ SELECT as_of, marker, n AS holders, c AS churned,
        CASE WHEN n2 > 0 THEN ((2000 * c2 + n2) // (2 * n2)) / 10.0 END AS other_churn_pct
 FROM sums ORDER BY as_of, marker"""
 
-BRANCH_RISK_TREND_SQL = _STATES + f""", m AS (
+BRANCH_RISK_TREND_SQL = STATES_SQL + f""", m AS (
     SELECT as_of, branch, count(*) AS total, count(*) FILTER (WHERE {_RISKY}) AS at_risk,
            CAST(round(coalesce(sum(CAST(balance AS DECIMAL(28, 2))) FILTER (WHERE {_RISKY}), 0), 0) AS DOUBLE) AS exposed
     FROM h WHERE {_LIVE} GROUP BY 1, 2)

@@ -180,7 +180,7 @@ def read_parts(spark: SparkSession, table_dir: str, by: str, schema) -> DataFram
 # ---------------------------------------------------------------------------
 # tables that change by buckets of holders
 
-BUCKETS = 64
+BUCKETS = 64  # fixed for tables that have been changed already
 ROWS, RECORD = "rows", "record"
 _RECORD = "version string, as_of timestamp_ntz, bucket int"
 
@@ -247,7 +247,7 @@ class BucketTable:
         """Let ``rows`` stand for everything in the buckets ``replaced``; rows of other buckets are left out."""
         version = new_version_name()
         if replaced:
-            (rows.withColumn("bucket", holder_bucket()).filter(F.col("bucket").isin(*replaced)).hint("rebalance", "bucket")
+            (rows.withColumn("bucket", holder_bucket()).filter(F.col("bucket").isin(*replaced)).repartition(BUCKETS, "bucket")
              .write.partitionBy("bucket", *(partition_by or [])).parquet(f"{self.root}/{version}/{ROWS}"))
         record = self.spark.createDataFrame([(version, as_of, b) for b in replaced or [None]], _RECORD)
         record.coalesce(1).write.parquet(f"{self.root}/{version}/{RECORD}")
