@@ -109,13 +109,13 @@ def load_retention_table(spark: SparkSession, raw_dir: str, table_dir: str | Non
 
 def export_retention_csv(spark: SparkSession, source, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Write R as a CSV folder with a header, read it back with the declared schema
-    and confirm both hold the same rows; returns the rows read back."""
+    and confirm both hold the same rows, by counts and row hashes; returns the rows read back."""
     r = retention(spark, source, as_of)
     out_dir = out_dir or f"{store.work_root(spark)}/keepwell-exports"
     path = f"{out_dir}/{store.new_version_name()}"
     store.write_csv(r, path)
     back = store.read_retention_csv(spark, path)
-    if not back.exceptAll(r).isEmpty() or not r.exceptAll(back).isEmpty():
+    if store.changed_buckets(back, r):
         raise AssertionError(f"CSV export at {path} does not read back to the same rows")
     return back
 

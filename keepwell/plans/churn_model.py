@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from keepwell.functions.exprs import as_of_literal, is_live
 from keepwell.plans import build
 from keepwell.sources.raw import RawTables
+from keepwell.sources.store import stage
 
 FEATURES = ["tenure_years", "has_investment", "has_credit_card",
             "num_txn_3m", "num_txn_6m", "num_txn_12m", "days_since_txn", "days_since_login",
@@ -43,13 +44,13 @@ def model_inputs(df: DataFrame) -> DataFrame:
 
 
 def training_set(spark: SparkSession, raw_dir: str, train_as_of, as_of) -> DataFrame:
-    """Holders live at ``train_as_of`` with their features then and label = Churned at ``as_of``."""
+    """Holders live at ``train_as_of`` with their features then and label = Churned at ``as_of``; a stored table, as fitting reads it often."""
     raw = RawTables(spark, raw_dir)
     t = as_of_literal(train_as_of)
     then = build.retention_frame(raw, t, daily=build.staged_daily(spark, raw, t)).filter(is_live())
     now = build.retention(spark, raw_dir, as_of).select(
         "holder_id", (F.col("customer_status") == "Churned").cast("double").alias("label"))
-    return model_inputs(then).join(now, "holder_id")
+    return stage(spark, model_inputs(then).join(now, "holder_id"), "training")
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -91,9 +92,8 @@ def churn_model_evaluation(spark: SparkSession, raw_dir: str, as_of=None) -> Dat
     start = a - dt.timedelta(days=2 * HORIZON_DAYS)
     model = fit(training_set(spark, raw_dir, start, mid))
     test = training_set(spark, raw_dir, mid, a)
-    scored = model.transform(test).withColumn("p", vector_to_array("probability")[1]).select("label", "p",
-                                                                                              "rawPrediction")
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    scored = stage(spark, model.transform(test).select("label", vector_to_array("probability")[1].alias("p")), "scored")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p", metricName="areaUnderROC").evaluate(scored)
     cut = scored.approxQuantile("p", [0.9], 0.001)[0]
     return scored.agg(
         F.lit(start.isoformat(sep=" ")).alias("train_as_of"),

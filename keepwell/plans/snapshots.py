@@ -64,9 +64,12 @@ def holder_states(spark: SparkSession, raw: RawTables, moments: list[dt.datetime
         F.max(F.when(eve.between(F.col("from_day"), F.col("to_day")), F.col("balance"))).alias("ledger_balance"))
     held = (at_each(accounts.drop("ledger_balance")).filter(F.col("opened_at") <= at)
             .join(then.select("account_id", "as_of", "ledger_balance"), ["account_id", "as_of"]))
+    # moments are starts of days, so a holder's last login of a day stands for all of them
+    logins = (raw.logins.filter("outcome = 'SUCCESS'").groupBy("holder_id", F.to_date("login_at").alias("day"))
+              .agg(F.max("login_at").alias("login_at")).withColumn("outcome", F.lit("SUCCESS")))
     df = at_each(ft.profile(raw.holders, raw.branches, now)).filter(F.col("joined_at") < at)
     for part in (ft.deposits_agg(held, at, "as_of"), ft.holder_txn_agg(activity, "as_of"), ft.holder_low_balance_agg(then, "as_of"),
-                 ft.login_agg(at_each(raw.logins), at, "as_of"), ft.nps_agg(at_each(raw.surveys), at, "as_of"),
+                 ft.login_agg(at_each(logins), at, "as_of"), ft.nps_agg(at_each(raw.surveys), at, "as_of"),
                  ft.complaints_agg(at_each(raw.complaints), at, "as_of")):
         df = df.join(part, _MOMENT, "left")
     for finish in (ft.finish_deposits, ft.finish_txn_activity, ft.finish_salary, ft.finish_login, ft.finish_low_balance,
