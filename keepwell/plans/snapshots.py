@@ -58,12 +58,16 @@ def holder_states(spark: SparkSession, raw: RawTables, moments: list[dt.datetime
 
     activity = at_each(daily.drop("ago")).withColumn("ago", days_ago("posted_date", at)).filter("ago > 0")
     runs = ft.balance_segments(daily, accounts, min(moments).date() - dt.timedelta(days=365), now.date() - dt.timedelta(days=1))
-    eve = F.date_sub(F.to_date(at), 1)
-    then = at_each(runs).groupBy("account_id", *_MOMENT).agg(
-        F.sum(ft.days_below(F.date_sub(F.to_date(at), 365), eve)).alias("low_balance_days"),
-        F.max(F.when(eve.between(F.col("from_day"), F.col("to_day")), F.col("balance"))).alias("ledger_balance"))
-    held = (at_each(accounts.drop("ledger_balance")).filter(F.col("opened_at") <= at)
-            .join(then.select("account_id", "as_of", "ledger_balance"), ["account_id", "as_of"]))
+    # one row per account until its runs are summed: only then it is repeated per moment
+    each = [F.struct(ts_lit(m).alias("as_of"),
+                     F.sum(ft.days_below(F.lit(m.date() - dt.timedelta(days=365)), F.lit(eve))).alias("low_balance_days"),
+                     F.max(F.when(F.lit(eve).between(F.col("from_day"), F.col("to_day")), F.col("balance"))).alias("ledger_balance"))
+            for m in moments for eve in [m.date() - dt.timedelta(days=1)]]
+    with raw.small_tasks():
+        then = store.stage(spark, runs.groupBy("account_id", "holder_id").agg(F.array(*each).alias("each")), "account-states")
+    held = (accounts.drop("ledger_balance").join(then.select("account_id", "each"), "account_id")
+            .select(*[c for c in accounts.columns if c != "ledger_balance"], F.inline("each")).filter(F.col("opened_at") <= at))
+    then = then.select("account_id", "holder_id", F.inline("each"))
     # moments are starts of days, so a holder's last login of a day stands for all of them
     logins = (raw.logins.filter("outcome = 'SUCCESS'").groupBy("holder_id", F.to_date("login_at").alias("day"))
               .agg(F.max("login_at").alias("login_at")).withColumn("outcome", F.lit("SUCCESS")))
@@ -89,8 +93,10 @@ def monthly_retention_snapshots(spark: SparkSession, raw_dir: str, as_of=None, t
     under the checkpoint folder); ``store.read_parts`` reads all months stored so far.
     """
     a = as_of_literal(as_of)
-    states = holder_states(spark, RawTables(spark, raw_dir), month_starts(a, range(MONTHS))).select(SNAPSHOT_COLUMNS)
-    return store.write_parts(spark, states, table_dir or _folder(spark, raw_dir, a, "snapshots"), "as_of")
+    raw = RawTables(spark, raw_dir)
+    states = holder_states(spark, raw, month_starts(a, range(MONTHS))).select(SNAPSHOT_COLUMNS)
+    with raw.small_tasks():
+        return store.write_parts(spark, states, table_dir or _folder(spark, raw_dir, a, "snapshots"), "as_of")
 
 
 def snapshots(spark: SparkSession, source, as_of=None) -> DataFrame:
@@ -110,7 +116,10 @@ def retention_changes(spark: SparkSession, raw_dir: str, as_of=None, previous_as
     a, p = as_of_literal(as_of), as_of_literal(previous_as_of)
     if p >= a:
         raise ValueError(f"previous as-of {p} must be before {a}")
-    states = store.stage(spark, holder_states(spark, RawTables(spark, raw_dir), [p, a]), "states")
+    raw = RawTables(spark, raw_dir)
+    states = holder_states(spark, raw, [p, a])
+    with raw.small_tasks():
+        states = store.stage(spark, states, "states")
     now = states.filter(F.col("as_of") == F.lit(a.date()))
     before = states.filter(F.col("as_of") == F.lit(p.date())).select(
         "holder_id", F.col("risk_level").alias("previous_risk_level"), F.col("balance").alias("previous_balance"),
@@ -190,7 +199,8 @@ def monthly_account_balances(spark: SparkSession, raw_dir: str, as_of=None, tabl
         "account_id", "month", "holder_id", (F.col("closing") - credits + debits).cast(money).alias("opening_balance"),
         credits.alias("credits"), debits.alias("debits"), F.col("closing").alias("closing_balance"),
         F.round(F.col("total") / F.col("days"), 2).cast(money).alias("average_balance"), "lowest_balance", "days_below_minimum")
-    return store.write_parts(spark, out, table_dir or _folder(spark, raw_dir, a, "balances"), "month")
+    with raw.small_tasks():
+        return store.write_parts(spark, out, table_dir or _folder(spark, raw_dir, a, "balances"), "month")
 
 
 # ---------------------------------------------------------------------------

@@ -1,5 +1,5 @@
 from keepwell.functions.exprs import as_of_literal
-from keepwell.plans import build
+from keepwell.plans import build, snapshots
 from keepwell.sources import raw as raw_tables
 
 SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -18,6 +18,17 @@ def test_a_larger_feed_gets_more_tasks(spark, sf001, monkeypatch):
     assert spark.conf.get(SIZE) == before
 
 
+def test_a_larger_feed_gets_more_tasks_for_the_monthly_states(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_tables, "PART_BYTES", 4096)
+    spark.conf.set(LEAST, "1k")
+    try:
+        files = snapshots.monthly_retention_snapshots(spark, sf001, table_dir=str(tmp_path / "months")).inputFiles()
+    finally:
+        spark.conf.unset(LEAST)
+    january = [f for f in files if "as_of=2026-01-01" in f]
+    assert len(january) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_settings_return_after_an_error_and_smaller_parts_stay(spark, sf001):
     raw = raw_tables.RawTables(spark, sf001)
     spark.conf.set(SIZE, "1m")
