@@ -1,6 +1,10 @@
 """Byte-level BPE encoding and decoding with the ranks of a public tokenizer.
 
-The merges are compiled into a finite-state transducer over tokens: from the state
+Texts are cut at single blanks, where the split pattern always starts a new piece, and
+the ids of the words between them are remembered.  The pieces of new words are merged
+together, one merge of every piece at a time.
+
+Pieces too long for that go another way.  The merges are compiled into a finite-state transducer over tokens: from the state
 "last token was A" an arc reads the bytes of a token B and emits B if A and B stay
 apart when their texts are merged together.  Arcs are determined when a text first
 needs them, from the steps in which both tokens are merged, and dropped when there are
@@ -24,9 +28,14 @@ from pyspark.sql import functions as F
 
 #: How texts are split before merging; the pattern belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: What a process remembers, about 100 and 200 bytes each; of pieces, up to twice as many.
+#: Blanks that the pattern makes one piece of: all of a longer run but the last one, or all at the end of a text.
+BLANKS = r"(\s{2,}(?=\s\S|\Z))"
+#: What a process remembers, about 100 and 200 bytes each; of words, up to twice as many.
 MAX_ARCS = 300_000
-MAX_PIECES = 300_000
+MAX_WORDS = 300_000
+LONG_WORD = 40
+LONG_PIECE = 32
+STEP_CHARS = 1 << 20
 _NEVER = 1 << 62
 
 
@@ -152,35 +161,135 @@ class Transducer:
         return sure
 
 
+class Merger:
+    """Merges many short pieces side by side, by the definition: in each the leftmost pair of lowest rank, until none is left."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = sorted((ranks[token[:k]] << 32 | ranks[token[k:]], rank) for token, rank in ranks.items()
+                       for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks)
+        self.pairs, self.merged = np.array([*pairs, (_NEVER, _NEVER)], np.int64).T.copy()
+        self.single = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges to, which is also the rank of the merge."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], _NEVER)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of every piece; none may be empty."""
+        if not pieces:
+            return []
+        token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        if token.min() < 0:
+            raise KeyError("a byte without a rank")
+        goes = np.full(len(token), _NEVER)  # rank of each token's merge with the next one
+        inside = np.flatnonzero(piece[1:] == piece[:-1])
+        goes[inside] = self._merged(token[inside], token[inside + 1])
+        done = []
+        while len(token):
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(goes, first), np.diff(first, append=len(piece)))
+            going = least < _NEVER
+            done.append((piece[~going], token[~going]))
+            piece, token, goes, least = piece[going], token[going], goes[going], least[going]
+            at = np.flatnonzero(goes == least)
+            at = at[np.diff(piece[at], prepend=-1) > 0]
+            token[at] = goes[at]
+            stay = np.ones(len(token), bool)
+            stay[at + 1] = False
+            piece, token, goes = piece[stay], token[stay], goes[stay]
+            at -= np.arange(len(at))  # one token less for every merge further left
+            for left in (at, at[at > 0] - 1):
+                last = left + 1 >= len(piece)
+                right = np.where(last, left, left + 1)
+                goes[left] = np.where(last | (piece[left] != piece[right]), _NEVER, self._merged(token[left], token[right]))
+        piece, token = (np.concatenate(x) for x in zip(*done))
+        ids = token[np.argsort(piece, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(piece, minlength=len(pieces)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class Codec:
     """Encodes whole texts to little-endian 32-bit ids and decodes them again."""
 
     def __init__(self, lines: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.transducer = Transducer(ranks)
-        self.spelling = self.transducer.spelling
-        self.coded = {rank: rank.to_bytes(4, "little") for rank in self.spelling}
-        self.pieces: dict[str, bytes] = {}
+        self.blanks = regex.compile(BLANKS).split
+        self.transducer, self.merger = Transducer(ranks), Merger(ranks)
+        by_id = [self.transducer.spelling.get(i, b"") for i in range(max(ranks.values(), default=-1) + 1)]
+        self.letters, self.sizes = np.frombuffer(b"".join(by_id), np.uint8), np.array([len(t) for t in by_id], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.coded = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of a piece that isn't among the latest ones; those in use outlive the others when there are too many."""
-        ids = self.older.get(piece) or b"".join([self.coded[i] for i in self.transducer.encode(piece.encode())])
-        if len(self.pieces) > MAX_PIECES:
-            self.older, self.pieces = self.pieces, {}
-        if len(piece) < 40:
-            self.pieces[piece] = ids
-        return ids
+    def _cut(self, text: str) -> list[str]:
+        """Words of a text that can be encoded one by one.
+
+        A word stands for itself and the blank before it.  What has no blank before it is marked by one at its end.
+        """
+        out = []
+        for i, part in enumerate(self.blanks(text)):
+            words = [part] if i % 2 else part.split(" ")
+            words[0] += " "
+            out += words
+        return out
+
+    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of every piece."""
+        new = {p for p in pieces if p not in self.coded}
+        short = [p for p in new if len(p) <= LONG_PIECE]
+        ids = dict(zip(short, self.merger.merge(short)))
+        ids.update((p, np.array(self.transducer.encode(p), "<u4").tobytes()) for p in new if len(p) > LONG_PIECE)
+        return [self.coded.get(p) or ids[p] for p in pieces]
+
+    def _learn(self, new: set[str]) -> None:
+        """Take in the ids of words that aren't among the latest ones."""
+        known = {w: self.older[w] for w in new if w in self.older}
+        self.words.update(known)
+        new = new - known.keys()
+        odd = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
+        # the others are split in one go: each piece with a blank in front starts a word
+        words = list(new.difference(odd))
+        pieces = self.split("".join([" " + w for w in words]))
+        first = [i for i, p in enumerate(pieces) if p[0] == " "]
+        for w in odd:
+            first.append(len(pieces))
+            pieces += self.split(w[:-1] if w.endswith(" ") else " " + w)
+        ids = self._pieces([p.encode() for p in pieces])
+        at = np.cumsum([0, *map(len, ids)])[[*first, len(pieces)]].tolist()
+        ids = b"".join(ids)
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words + odd, at, at[1:]))
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self.pieces.get(p) or self._piece(p) for p in self.split(text)])
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text; words in use are remembered longer than others when there are too many."""
+        if len(self.words) > MAX_WORDS:
+            self.older, self.words = self.words, {}
+        cut = [self._cut(t) for t in texts]
+        new = {w for words in cut for w in words if w not in self.words}
+        if new:
+            self._learn(new)
+        ids = self.words.__getitem__
+        out = [b"".join(map(ids, words)) for words in cut]
+        for w in new:
+            if len(w) >= LONG_WORD:
+                del self.words[w]
+        return out
 
     def decode(self, ids: bytes, step: int = 1 << 16) -> str:
         """Text of the ids, through a UTF-8 decoder that keeps its state between steps; broken bytes become U+FFFD."""
-        decoder, spell = codecs.getincrementaldecoder("utf-8")("replace"), self.spelling.__getitem__
-        numbers = np.frombuffer(ids, "<u4")
-        out = [decoder.decode(b"".join(map(spell, numbers[i:i + step].tolist()))) for i in range(0, len(numbers), step)]
+        decoder, numbers, out = codecs.getincrementaldecoder("utf-8")("replace"), np.frombuffer(ids, "<u4"), []
+        for i in range(0, len(numbers), step):
+            some = numbers[i:i + step]
+            size = self.sizes[some]
+            ends = np.cumsum(size)
+            out.append(decoder.decode(self.letters[np.repeat(self.starts[some] - ends + size, size) + np.arange(ends[-1])].tobytes()))
         return "".join([*out, decoder.decode(b"", True)])
 
 
@@ -196,6 +305,18 @@ def _codec(lines: bytes) -> Codec:
     return _codecs[key]
 
 
+def _encoded(codec: Codec, texts: pa.Array) -> list[bytes]:
+    """Ids of every text of a batch, taken in steps that bound the number of words held at once."""
+    out, some, size = [], [], 0
+    for t in texts:
+        some.append(t.as_py() or "")
+        size += len(some[-1])
+        if size >= STEP_CHARS:
+            out += codec.encode_all(some)
+            some, size = [], 0
+    return out + codec.encode_all(some)
+
+
 class Tokenizer:
     """Column functions for the ranks in a file that the driver can read (default: the 50k file of ``TOKENIZER_DIR``).
 
@@ -213,8 +334,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def ids(texts: pa.Array) -> pa.Array:
-            encode = _codec(lines.value).encode
-            return pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
+            return pa.array(_encoded(_codec(lines.value), texts), pa.binary())
 
         return ids(text)
 
@@ -229,11 +349,30 @@ class Tokenizer:
 
         return text(ids)
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """Ids as ``encode`` makes them and the text decoded from them, in a struct (``token_ids``, ``decoded``).
+
+        ``decode`` on top of ``encode`` would encode every text twice where the ids are also wanted.
+        """
+        lines = self.lines
+
+        @F.arrow_udf("struct<token_ids binary, decoded string>")
+        def both(texts: pa.Array) -> pa.Array:
+            codec = _codec(lines.value)
+            ids = _encoded(codec, texts)
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())],
+                                              names=["token_ids", "decoded"])
+
+        return both(text)
+
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, text_col: str = "text", ranks_file: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids`` (see ``Tokenizer.encode``) and ``n_tokens``; columns of these names are replaced."""
-    return (docs.withColumn("token_ids", Tokenizer(spark, ranks_file).encode(F.col(text_col)))
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))
+    return docs.withColumn("token_ids", Tokenizer(spark, ranks_file).encode(F.col(text_col))).withColumn("n_tokens", _count("token_ids"))
+
+
+def _count(ids: Column | str) -> Column:
+    return (F.octet_length(ids) / 4).cast("long")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, text_col: str = "text", ranks_file: str | None = None) -> DataFrame:
@@ -241,8 +380,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, text_col: str = "text
 
     Columns of these names are replaced, all others stay.
     """
-    return (with_token_ids(spark, docs, text_col, ranks_file)
-            .withColumn("decoded", Tokenizer(spark, ranks_file).decode(F.col("token_ids"))))
+    both = Tokenizer(spark, ranks_file).encode_and_decode(F.col(text_col))
+    return docs.withColumns({"token_ids": both["token_ids"], "n_tokens": _count(both["token_ids"]), "decoded": both["decoded"]})
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

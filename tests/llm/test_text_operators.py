@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -144,12 +145,36 @@ def test_bpe_equals_the_library():
         assert codec.decode(ids, step=3) == text
 
 
+def test_bpe_of_many_texts_at_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        codec = bpe.Codec(f.read())
+    some = ["", " ", "  ", "\n", "\t \n", "\xa0", "\x1c", "it's", "'ll", "Wörter", "ab12", "...", "日本語", "xyz" * 30]  # made up
+    rng = random.Random(3)
+    texts = ["".join(rng.choices([*some, " ", " ", "   "], k=rng.randrange(25))) for _ in range(2000)]
+    merge = codec.transducer.merge
+
+    def by_definition(text):
+        return [i for piece in codec.split(text) for i in merge(piece.encode())]
+
+    ids = codec.encode_all(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [by_definition(t) for t in texts]
+    assert [codec.decode(i) for i in ids] == texts
+    codec.split = None  # known words aren't split or merged again
+    assert codec.encode_all([t for t in texts if len(t) < 30]) == [i for t, i in zip(texts, ids) if len(t) < 30]
+
+
 def test_token_digests(spark):
     rows = bpe.token_digests(bpe.encode_documents(spark, spark.createDataFrame([(1, None), (2, "ok é")], "doc_id bigint, text string"))).collect()
     assert rows[0]["n_tokens"] == 0 and rows[0]["ids_sha256"] == hashlib.sha256(b"").hexdigest()
     assert rows[1]["decoded_sha256"] == hashlib.sha256("ok é".encode()).hexdigest()
 
 
+def test_texts_are_encoded_once(spark):
+    coded = bpe.token_digests(bpe.encode_documents(spark, spark.createDataFrame([(1, "ok")], "doc_id bigint, text string")))
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+
+
 def test_mix_takes_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(1, 40), s, 0) for i, s in enumerate(["a"] * 900 + ["b"] * 60 + ["c"] * 500 + [None] * 300)]
