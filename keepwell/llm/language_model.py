@@ -20,12 +20,13 @@ pairs, which spares their rows a join; all others are joined.  Words are compare
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepwell.llm import words as W
@@ -209,6 +210,11 @@ def _most_frequent(rows: DataFrame, most: int) -> DataFrame:
     return rows.filter(F.lit(False) if least is None else F.col("n") >= least)
 
 
+def _rare_key(side: str) -> Column:
+    """Id of a pair's rare word or context.  Held ids need no company: as various positive numbers they don't crowd one task."""
+    return F.when(F.col(side) < 0, F.col(side)).otherwise(F.shiftrightunsigned(F.xxhash64("context", "word"), 1))
+
+
 def _joined(rows: DataFrame, words: DataFrame, contexts: DataFrame) -> DataFrame:
     """``rows`` (``context``, ``word``) with the figures ``word_n``, ``word_at``, ``context_n`` and ``context_at``.
 
@@ -219,9 +225,7 @@ def _joined(rows: DataFrame, words: DataFrame, contexts: DataFrame) -> DataFrame
     for name, table in (("word", words), ("context", contexts)):
         near = near.withColumns({f"{name}_n": F.lit(None).cast("long"), f"{name}_at": F.lit(None).cast("double")})
         table = table.filter("id < 0").select(F.col("id").alias("of"), F.col("n").alias(f"{name}_n"), F.col("at").alias(f"{name}_at"))
-        # held ids match nothing: as various positive numbers they don't crowd one task
-        key = F.when(F.col(name) < 0, F.col(name)).otherwise(F.shiftrightunsigned(F.xxhash64("context", "word"), 1))
-        far = far.withColumn("key", key).join(table, F.col("key") == F.col("of"), "left").drop("key", "of")
+        far = far.withColumn("key", _rare_key(name)).join(table, F.col("key") == F.col("of"), "left").drop("key", "of")
     return near.unionByName(far)
 
 
@@ -287,38 +291,51 @@ def _seater(sweep: int, shared):
             tables = np.where(context >= 0, m.tables[np.maximum(context, 0)], at["context_at"])
             rng = np.random.default_rng([sweep, int(np.bitwise_xor.reduce(_pair_key(context, word)))])
             drawn = seat(n, (CONCENTRATION + DISCOUNT * tables) * m.parent.probability(customers), rng).astype(np.int64)
-            yield pa.record_batch({"context": context, "word": word, "n": n, "tables": drawn,
-                                   "total": total + drawn * (sweep >= BURN_IN)})
+            yield pa.record_batch({"context": context, "word": word, "n": n, "word_single": batch.column("word_single"),
+                                   "context_single": batch.column("context_single"), "tables": drawn, "total": total + drawn * (sweep >= BURN_IN)})
 
     return draw
 
 
 def _seated(spark: SparkSession, pairs: DataFrame, model: Model) -> tuple[Model, Tables]:
-    """Sample the seating of all context restaurants and their parent."""
+    """Sample the seating of all context restaurants and their parent.
+
+    Only repeated pairs take part in the sweeps.  Those with a rare word or context carry
+    its number of single pairs along, so no sweep has to join the tables of all words.
+    """
     sides = {side: stage(spark, pairs.groupBy(F.col(side).alias("id")).agg(
         F.sum("n").alias("n"), F.count(F.when(F.col("n") == 1, 1)).alias("single")), f"{side}_figures") for side in ("word", "context")}
-    seated = pairs.filter("n > 1").withColumns({"tables": F.lit(1).cast("long"), "total": F.lit(0).cast("long")})
-
-    def figures(side: str, tables: Column) -> DataFrame:
-        more = seated.groupBy(F.col(side).alias("id")).agg(F.sum(tables).alias("more"))
-        return sides[side].join(more, "id", "left").select("id", "n", (F.col("single") + F.coalesce("more", F.lit(0))).cast("double").alias("at"))
-
-    def above(sweep: int, words: DataFrame, contexts: DataFrame) -> Model:
-        sizes = np.array(sorted(tuple(r) for r in words.groupBy("at").count().collect()), float).reshape(-1, 2)
-        return replace(model, parent=seat_parent(sizes[:, 0], sizes[:, 1], np.random.default_rng([sweep, 1 << 20])),
-                       customers=_held(words, "at"), tables=_held(contexts, "at"))
+    single = {side: _held(table, "single") for side, table in sides.items()}
+    rare = {r["single"]: r["count"] for r in sides["word"].filter("id < 0").groupBy("single").count().collect()}
+    seated = _joined(pairs.filter("n > 1"), *(table.withColumn("at", F.col("single").cast("double")) for table in sides.values()))
+    seated = stage(spark, seated.select("context", "word", "n", F.col("word_at").alias("word_single"), F.col("context_at").alias("context_single"),
+                                        F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("total")), "seatings")
+
+    def more(side: str, tables: Column) -> DataFrame:
+        return seated.groupBy(F.col(side).alias("id")).agg(F.sum(tables).alias("more"), F.first(f"{side}_single").alias("single"))
+
+    def above(sweep: int, tables: Column) -> Model:
+        customers, seats = (single[side] + _held(more(side, tables), "more") for side in sides)
+        words = Counter(rare)  # how many have each number of customers
+        for had, new, n in more("word", tables).filter("id < 0").groupBy("single", "more").count().collect():
+            words[had] -= n
+            words[had + new] += n
+        words.update(customers[:len(model.known)].tolist())
+        sizes = np.array(sorted(x for x in words.items() if x[1]), float).reshape(-1, 2)
+        return replace(model, parent=seat_parent(sizes[:, 0], sizes[:, 1], np.random.default_rng([sweep, 1 << 20])), customers=customers, tables=seats)
 
     for sweep in range(BURN_IN + SWEEPS):
-        words, contexts = (figures(side, F.col("tables")).persist() for side in ("word", "context"))
-        shared = spark.sparkContext.broadcast(above(sweep, words, contexts))
-        rows = _joined(seated.drop("tables"), words, contexts)
-        seated = stage(spark, rows.mapInArrow(_seater(sweep, shared), "context bigint, word bigint, n bigint, tables bigint, total bigint"), "seatings")
-        words.unpersist()
-        contexts.unpersist()
+        shared = spark.sparkContext.broadcast(above(sweep, F.col("tables")))
+        near = seated.filter("context >= 0 and word >= 0").withColumns({f"{side}_at": F.lit(None).cast("double") for side in sides})
+        far = seated.filter("context < 0 or word < 0")
+        for side in sides:
+            far = far.withColumn(f"{side}_at", F.col(f"{side}_single") + F.sum("tables").over(Window.partitionBy(_rare_key(side))))
+        seated = stage(spark, near.unionByName(far).mapInArrow(_seater(sweep, shared), seated.schema), "seatings")
         shared.destroy()
     mean = F.col("total") / SWEEPS
-    words, contexts = (stage(spark, figures(side, mean), f"{side}_figures") for side in ("word", "context"))
-    model = replace(above(BURN_IN + SWEEPS, words, contexts), counts=_held(words, "n"), followers=_held(contexts, "n"))
+    words, contexts = (sides[side].join(more(side, mean).drop("single"), "id", "left").select(
+        "id", "n", (F.col("single") + F.coalesce("more", F.lit(0))).cast("double").alias("at")) for side in sides)
+    model = replace(above(BURN_IN + SWEEPS, mean), counts=_held(sides["word"], "n"), followers=_held(sides["context"], "n"))
     excess = (F.col("n") - DISCOUNT * mean).alias("excess")
     common = _most_frequent(seated.filter("context >= 0 and word >= 0"), COMMON).select("context", "word", excess).toArrow()
     key = _pair_key(common["context"].to_numpy(), common["word"].to_numpy())
@@ -383,8 +400,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: Model, tables: Tabl
                                        pa.array(backoff[one], mask=~near[one])], names=names)
 
     split = stage(spark, docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(parts, schema), "text_scores")
-    pairs = _joined(split.filter("word is not null").select("row", "context", "word", "n", "backoff"), tables.words, tables.contexts)
-    rare = pairs.filter("backoff is null")
+    pairs = split.filter("word is not null")
+    rare = _joined(pairs.filter("backoff is null").select("row", "context", "word", "n"), tables.words, tables.contexts)
 
     def backoffs(batches):  # of a pair's two figures one may be held here
         m = shared.value
