@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keepwell.llm import bpe, language_model, licenses, mixing, quality_rules, similarity_join, toxicity
 from keepwell.llm import words as W
+from keepwell.sources import store
 
 SCHEMA = "doc_id bigint, text string, source string, kept int"
 
@@ -265,6 +266,27 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert score[1] > score[2] + 1.5
 
 
+def test_language_model_stores_pairs_of_texts_in_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 0)
+    rng = random.Random(3)
+    texts = [" ".join("w%d" % (3000 * rng.random() ** 2) for _ in range(500)) for _ in range(200)]  # made up for this test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    model, tables = language_model.fit(spark, docs)
+    folder = f"{store.work_root(spark)}/keepwell-stage/text_scores"
+    before = store.bytes_in(spark, folder) if store.path_exists(spark, folder) else 0
+    assert language_model.score_texts(spark, docs, model, tables).count() == 200
+    assert store.bytes_in(spark, folder) - before < 8 * 200 * 501
+
+
+@pytest.mark.parametrize("width", [5, 8])
+def test_packed_numbers_come_back(width):
+    numbers = np.array([0, 1, 1, 255, 256, (1 << 40) - 1])
+    pack, unpack = language_model.pack, language_model.unpack
+    assert unpack(pa.scalar(pack(numbers, width), pa.binary()), width).tolist() == numbers.tolist()
+    assert language_model.unpack_keys(pa.scalar(language_model.pack_keys(numbers), pa.binary())).tolist() == numbers.tolist()
+    assert unpack(pa.scalar(pack(numbers[:0], width), pa.binary()), width).tolist() == []
+
+
 def test_license_notices(spark):
     rows = [(1, "Intro.\nlicensed under the  Apache License, version 2.0!"), (2, "Released under the NIT License"), (3, None), (4, ""),
             (5, "Released under the MIT License. Licensed under CC BY-NC 4.0.")]
