@@ -45,7 +45,7 @@ EXACT = 128          # customers of a dish whose tables are drawn from the exact
 END = 0x7E0D0C5EED     # fingerprint of the end of a text
 ID_BITS, PAIR_BITS = 20, 40
 BLOCK = 1 << 21      # training tokens for each block of pairs
-GATHER = 1 << 22     # tokens whose pairs a task gathers before it hands them on
+GATHER = 1 << 20     # tokens whose pairs a task gathers before it hands them on
 SLICES = 64          # parts of the sums by id, added up apart from each other
 
 
